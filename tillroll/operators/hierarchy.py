@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import code_suffix
+from tillroll.functions.columns import as_of_date, code_suffix, col, key_token
 from tillroll.functions.predicates import not_false
 from tillroll.operators.joins import bounded_broadcast
 from tillroll.rules import COMPOSITE, DEFAULT_COUNTRIES, NUMERIC, SUFFIX, CountryRule
@@ -112,3 +112,60 @@ def multi_row_scope(scope: DataFrame) -> DataFrame:
     return (scope.groupBy("country", "prd_sku_unique_code")
             .agg(F.count(F.lit(1)).alias("scope_rows"))
             .where(F.col("scope_rows") >= 2))
+
+
+def active_items(items: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Distinct items never discontinued, or discontinued on or after ``as_of``."""
+    end = F.col("item_discontinuation_date")
+    return (items.where(end.isNull() | (F.to_date(end) >= as_of_date(as_of)))
+            .select("prd_item_code", "prd_item_unique_code", "prd_sku_unique_code").distinct())
+
+
+def active_item_scope(scope: DataFrame, items: DataFrame, skus: DataFrame,
+                      as_of: str | None = None) -> DataFrame:
+    """The scope extended with each SKU's active items.
+
+    SKU keys embed their country, so items, SKUs and scope meet on the key
+    alone.  A SKU without an active item drops out; one with several active
+    items gives several rows.
+    """
+    live = active_items(items, as_of).select(
+        F.col("prd_item_code").alias("product_id"), "prd_item_unique_code", "prd_sku_unique_code")
+    codes = skus.select("prd_sku_unique_code", "prd_sku_code")
+    return (scope.join(live, "prd_sku_unique_code").join(codes, "prd_sku_unique_code")
+            .select(*SCOPE_COLUMNS, "product_id", "prd_item_unique_code", "prd_sku_code")
+            .distinct())
+
+
+def repaired_sku_key(key: str | Column, created: str | Column, integrated: str | Column,
+                     old_tag: str, new_tag: str) -> Column:
+    """An item's SKU key rewritten to the SKU table's form.
+
+    Three replacements of every occurrence, in order: the old source tag by
+    the new one; the key's token 3 by its integer value without leading
+    zeros (a token that is not an integer is an error); the creation date
+    text by the integration date text.
+    """
+    token = key_token(key, 3)
+    step1 = F.replace(col(key), F.lit(old_tag), F.lit(new_tag))
+    step2 = F.replace(step1, token, token.cast("long").cast("string"))
+    return F.replace(step2, col(created).cast("string"), col(integrated).cast("string"))
+
+
+def repaired_item_skus(items: DataFrame, skus: DataFrame, old_tag: str, new_tag: str,
+                       as_of: str | None = None) -> DataFrame:
+    """Active items matched to SKUs through their repaired SKU keys."""
+    end = F.col("item_discontinuation_date")
+    live = (items.where(end.isNull() | (F.to_date(end) >= as_of_date(as_of)))
+            .select("prd_item_code", "prd_item_unique_code",
+                    F.col("prd_sku_unique_code").alias("item_sku_unique_code"),
+                    "item_creation_date", "item_int_date").distinct())
+    repaired = live.select(
+        "prd_item_code", "prd_item_unique_code", "item_sku_unique_code",
+        repaired_sku_key("item_sku_unique_code", "item_creation_date", "item_int_date",
+                         old_tag, new_tag).alias("repaired_sku_unique_code"))
+    codes = skus.select(F.col("prd_sku_unique_code").alias("repaired_sku_unique_code"),
+                        "prd_sku_code")
+    return repaired.join(codes, "repaired_sku_unique_code").select(
+        "prd_item_code", "prd_item_unique_code", "item_sku_unique_code",
+        "repaired_sku_unique_code", "prd_sku_code")

@@ -64,6 +64,7 @@ class RunInputs:
     sizes: DataFrame | None = None
     since: str = DEFAULT_SINCE
     as_of: str | None = None
+    site_since: str | None = None
 
 
 def table_name(family: str, rule: CountryRule) -> str:
@@ -93,8 +94,8 @@ def family_result(family: str, inputs: RunInputs, rule: CountryRule,
     if family == "sites":
         if inputs.site_tables is None:
             raise ValueError("the sites family needs the site tables")
-        return (store_master(**inputs.site_tables.as_kwargs(), since=inputs.since,
-                             as_of=inputs.as_of)
+        return (store_master(**inputs.site_tables.as_kwargs(),
+                             since=inputs.site_since or inputs.since, as_of=inputs.as_of)
                 .where(F.col("ctry_code") == code))
     if family == "magasins_typologie":
         if inputs.sizes is None:

@@ -311,3 +311,29 @@ def input_schema_check(spark: SparkSession, root: str) -> DataFrame:
     schema = T.StructType([T.StructField(n, T.StringType()) for n in
                            ("table_name", "column_name", "expected_type", "found_type", "problem")])
     return spark.createDataFrame(rows, schema)
+
+
+# --- exports -----------------------------------------------------------------------
+
+def _fresh(spark: SparkSession, root: str, job: str) -> str:
+    import uuid
+    return join_path(output_root(spark, root, job), uuid.uuid4().hex[:12])
+
+
+def export_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The product margin as headerless gzip shards, decoded back."""
+    from tillroll.sources.sinks import read_delimited, write_shards
+    df = product_margin(spark, root)
+    path = _fresh(spark, root, "export_shards")
+    write_shards(df, path)
+    return read_delimited(spark, path, df.schema, header=False)
+
+
+def export_single_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The suppliers table as one gzip file with one header line, decoded back."""
+    from tillroll.sources.sinks import read_delimited, write_single_file
+    df = _x(spark, root).suppliers.select(
+        "sid_activity_department", "id_activity_department", "ds_activity_department")
+    target = join_path(_fresh(spark, root, "export_single_csv"), "suppliers.csv.gz")
+    write_single_file(df, target)
+    return read_delimited(spark, target, df.schema, header=True)

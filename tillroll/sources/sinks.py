@@ -129,13 +129,22 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def replace_countries(df: DataFrame, path: str, countries: Iterable[str],
-                      column: str = "country") -> None:
-    """Replace exactly the chosen countries' partitions of a country-partitioned table.
-
-    Each chosen country is overwritten as a static partition, so a country
-    whose new result is empty is cleared instead of keeping its old rows;
-    partitions of other countries stay untouched.
+def _sql_literal(value) -> str:
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return "'" + str(value).replace("'", "''") + "'"
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable) -> None:
+    """Replace exactly the chosen partitions of a table partitioned by ``column``.
+
+    Each chosen value is overwritten as a static partition, so a value whose
+    new result is empty is cleared instead of keeping its old rows, while
+    partitions of other values stay untouched.  The table is addressed
+    through a temporary catalog entry over ``path``; dropping that entry
+    leaves the files in place.
     """
     spark = df.sparkSession
     view = f"tillroll_target_{uuid.uuid4().hex[:12]}"
@@ -151,14 +160,37 @@ def replace_countries(df: DataFrame, path: str, countries: Iterable[str],
     df.createOrReplaceTempView(source)
     try:
         cols = ", ".join(f"`{c}`" for c in data_cols)
-        for code in countries:
-            spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION (`{column}` = '{code}') "
-                      f"SELECT {cols} FROM {source} WHERE `{column}` = '{code}'")
+        for value in values:
+            lit = _sql_literal(value)
+            spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION (`{column}` = {lit}) "
+                      f"SELECT {cols} FROM {source} WHERE `{column}` = {lit}")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {view}")
         spark.catalog.dropTempView(source)
 
 
+def replace_countries(df: DataFrame, path: str, countries: Iterable[str],
+                      column: str = "country") -> None:
+    """Replace exactly the chosen countries' partitions of a country-partitioned
+    table, clearing chosen countries whose new result is empty."""
+    replace_partitions(df, path, column, countries)
+
+
+def overwrite_partitions(df: DataFrame, path: str, columns: list[str]) -> None:
+    """Replace the partitions that ``df`` has rows for, leaving all others.
+
+    ``df`` is first written to a staging folder inside the table (hidden from
+    readers by its leading underscore), so that it may be computed from the
+    table's own current rows; the staging folder is removed afterwards.
+    """
+    spark = df.sparkSession
+    staging = join_path(path, f"_staging-{uuid.uuid4().hex[:12]}")
+    df.write.mode("overwrite").parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
+    FileSystem(spark, staging).delete(staging)
+
+
 # --- delimited exports -----------------------------------------------------
 
 def write_shards(df: DataFrame, path: str) -> None:
