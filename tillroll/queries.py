@@ -242,6 +242,15 @@ def segment_basket_spend(spark: SparkSession, root: str) -> DataFrame:
     return R.segment_spend(lines_plan(spark, root), customer_segments(spark, root))
 
 
+def segment_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Churn and price-sensitivity propensity of every identified customer,
+    learnt from published segments and basket behaviour before the run date."""
+    from tillroll.plans.propensity import segment_propensity
+    features = join_path(_fresh(spark, root, "segment_propensity"), "features")
+    return segment_propensity(lines_plan(spark, root), customer_segments(spark, root),
+                              RUN_DATE, features)
+
+
 def fmcg_sales_by_group_category(spark: SparkSession, root: str) -> DataFrame:
     return R.group_category_sales(lines_plan(spark, root), scope_plan(spark, root))
 
