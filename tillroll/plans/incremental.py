@@ -23,7 +23,9 @@ from pyspark.sql.types import StructType
 from tillroll.operators.baskets import BASKET_KEY, LINE_COLUMNS, basket_lines
 from tillroll.plans.purchasing import MARGIN_COLUMNS, product_margin
 from tillroll.rules import DEFAULT_COUNTRIES, DEFAULT_SINCE, CountryRule
-from tillroll.sources.sinks import FileSystem, overwrite_partitions, replace_partitions
+from tillroll.sources.sinks import (
+    FileSystem, clear_partitions, publish_staged, replace_partitions, stage_rows,
+)
 
 LINE_PARTITIONS = ["country", "transaction_date"]
 
@@ -66,12 +68,21 @@ def merge_basket_increment(table: str, loaded_detail: DataFrame, loaded_header:
     if not _exists(spark, table):
         fresh.write.partitionBy(*LINE_PARTITIONS).parquet(table)
         return
-    days = fresh.select(*LINE_PARTITIONS).distinct()
     baskets = touched.withColumnRenamed("basket_unique_code", "transaction_id")
-    kept = (read_lines_table(spark, table)
-            .join(days, LINE_PARTITIONS, "left_semi")
+    current = read_lines_table(spark, table)
+    # Days to rewrite: those of the recomputed lines and those the touched
+    # baskets occupy now, in case a basket left a day.
+    old_days = (current.join(baskets, ["country", "transaction_id"], "left_semi")
+                .select(*LINE_PARTITIONS).distinct())
+    days = fresh.select(*LINE_PARTITIONS).distinct().unionByName(old_days).distinct()
+    kept = (current.join(days, LINE_PARTITIONS, "left_semi")
             .join(baskets, ["country", "transaction_id"], "left_anti"))
-    overwrite_partitions(kept.unionByName(fresh), table, LINE_PARTITIONS)
+    staging, merged = stage_rows(kept.unionByName(fresh), table)
+    # Days left with no line at all (few: only days a touched basket left).
+    emptied = [tuple(r) for r in old_days.join(merged.select(*LINE_PARTITIONS).distinct(),
+                                               LINE_PARTITIONS, "left_anti").collect()]
+    publish_staged(merged, staging, table, LINE_PARTITIONS)
+    clear_partitions(spark, table, current, LINE_PARTITIONS, emptied)
 
 
 def upsert_margin_months(table: str, loaded_sales: DataFrame, months: Iterable[int],

@@ -176,6 +176,33 @@ def replace_countries(df: DataFrame, path: str, countries: Iterable[str],
     replace_partitions(df, path, column, countries)
 
 
+def clear_partitions(spark: SparkSession, path: str, schema_of: DataFrame, columns: list[str],
+                     partitions: Iterable[tuple]) -> None:
+    """Empty the named partitions (value tuples over ``columns``) of a table
+    laid out like ``schema_of``, through static-partition overwrites with no
+    rows; other partitions stay untouched."""
+    partitions = list(partitions)
+    if not partitions:
+        return
+    view = f"tillroll_target_{uuid.uuid4().hex[:12]}"
+    source = f"tillroll_source_{uuid.uuid4().hex[:12]}"
+    data_cols = [c for c in schema_of.columns if c not in columns]
+    schema_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in
+                           schema_of.select(*data_cols, *columns).schema.fields)
+    parts = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"CREATE TABLE {view} ({schema_ddl}) USING parquet "
+              f"PARTITIONED BY ({parts}) LOCATION '{path}'")
+    schema_of.where(F.lit(False)).createOrReplaceTempView(source)
+    try:
+        cols = ", ".join(f"`{c}`" for c in data_cols)
+        for values in partitions:
+            spec = ", ".join(f"`{c}` = {_sql_literal(str(v))}" for c, v in zip(columns, values))
+            spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION ({spec}) SELECT {cols} FROM {source}")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {view}")
+        spark.catalog.dropTempView(source)
+
+
 def overwrite_partitions(df: DataFrame, path: str, columns: list[str]) -> None:
     """Replace the partitions that ``df`` has rows for, leaving all others.
 
@@ -183,12 +210,28 @@ def overwrite_partitions(df: DataFrame, path: str, columns: list[str]) -> None:
     readers by its leading underscore), so that it may be computed from the
     table's own current rows; the staging folder is removed afterwards.
     """
-    spark = df.sparkSession
+    staging, staged = stage_rows(df, path)
+    publish_staged(staged, staging, path, columns)
+
+
+def stage_rows(df: DataFrame, path: str) -> tuple[str, DataFrame]:
+    """Write ``df`` to a new staging folder inside the table at ``path``
+    (hidden from readers by its leading underscore) and read it back."""
     staging = join_path(path, f"_staging-{uuid.uuid4().hex[:12]}")
     df.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
+    return staging, df.sparkSession.read.parquet(staging)
+
+
+def publish_staged(staged: DataFrame, staging: str, path: str, columns: list[str]) -> None:
+    """Replace the partitions the staged rows fall in, then remove the staging
+    folder made by :func:`stage_rows`.
+
+    Rows are rebalanced on the partition columns first, so each partition is
+    written by few tasks (few files) while adaptive execution still splits a
+    hot partition across several tasks."""
+    (staged.hint("rebalance", *columns).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
-    FileSystem(spark, staging).delete(staging)
+    FileSystem(staged.sparkSession, staging).delete(staging)
 
 
 # --- delimited exports -----------------------------------------------------
