@@ -30,6 +30,9 @@ CSV_OPTIONS = {
     "lineSep": "\n",
 }
 
+# Text the reader gives an unquoted empty field (never found in data).
+NULL_MARKER = "\u0000null\u0000"
+
 
 # --- file system ---------------------------------------------------------
 
@@ -192,7 +195,7 @@ def clear_partitions(spark: SparkSession, path: str, schema_of: DataFrame, colum
     parts = ", ".join(f"`{c}`" for c in columns)
     spark.sql(f"CREATE TABLE {view} ({schema_ddl}) USING parquet "
               f"PARTITIONED BY ({parts}) LOCATION '{path}'")
-    schema_of.where(F.lit(False)).createOrReplaceTempView(source)
+    spark.createDataFrame([], schema_of.schema).createOrReplaceTempView(source)
     try:
         cols = ", ".join(f"`{c}`" for c in data_cols)
         for values in partitions:
@@ -283,6 +286,10 @@ def write_single_file(df: DataFrame, target: str, staging: str | None = None) ->
 
 def read_delimited(spark: SparkSession, path: str, schema, header: bool) -> DataFrame:
     """Decode an export with the table's schema."""
-    return (spark.read.options(**CSV_OPTIONS).option("header", str(header).lower())
+    # A quoted empty field is the empty string; an unquoted empty field is
+    # NULL.  The parser gives an unquoted empty field the ``nullValue`` text,
+    # so a marker that no data holds keeps the two apart.
+    return (spark.read.options(**{**CSV_OPTIONS, "emptyValue": "", "nullValue": NULL_MARKER})
+            .option("header", str(header).lower())
             .option("multiLine", "true").option("enforceSchema", "true")
             .schema(schema).csv(path))
