@@ -4,8 +4,9 @@ Basket lines are pseudonymised sales per basket, item and promotion flag.
 Lines, headers and statuses all meet on (country, basket code), so the three
 inputs are shuffled once on that key and the final grouping (which contains
 the basket code) reuses the same partitioning.  The SKU scope is joined
-first with a broadcast when its size is known to be small, and last, through
-a shuffle join that adaptive execution may split for hot SKUs, otherwise.
+first: with a broadcast when its size is known to be small, otherwise through
+a shuffle join whose hot-SKU partitions adaptive execution may split, since
+the basket-key shuffle follows it anyway.
 """
 
 from __future__ import annotations
@@ -82,13 +83,13 @@ def scoped_lines(detail: DataFrame, header: DataFrame, status: DataFrame, scope:
     h = header_facts(header)
     s = status_facts(status, countries)
     keys = ["country", "prd_sku_unique_code"]
-    if is_small(scope):
-        lines = (d.join(F.broadcast(scope), keys)
-                 .join(h, list(BASKET_KEY)).join(s, list(BASKET_KEY)))
-    else:
-        lines = (d.join(h, list(BASKET_KEY)).join(s, list(BASKET_KEY))
-                 .join(scope, keys))
-    return lines
+    # The scope is joined first.  When it is not known to be small this is a
+    # shuffle join on (country, SKU), where a hot SKU makes one large
+    # partition; the basket-key joins after it shuffle again, so adaptive
+    # execution may split that partition without adding an exchange, and the
+    # final grouping (keyed by basket) reuses the basket-key partitioning.
+    scoped = d.join(F.broadcast(scope) if is_small(scope) else scope, keys)
+    return scoped.join(h, list(BASKET_KEY)).join(s, list(BASKET_KEY))
 
 
 def aggregate_lines(lines: DataFrame, countries: Iterable[CountryRule] = DEFAULT_COUNTRIES) -> DataFrame:
