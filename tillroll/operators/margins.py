@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import market_currency
+from tillroll.operators.joins import bounded_broadcast
 from tillroll.rules import MARKET_CURRENCY
 
 LADDER = ("marge_2net", "marge_3net", "marge_4net", "marge_5net")
@@ -80,12 +81,12 @@ def with_rates(sales: DataFrame, rates: DataFrame,
     """Attach the same month's euro rate for the market's currency.
 
     Euro markets get NULL; there is no carry-forward from earlier months, and
-    each matching rate row repeats the sales row.  The rate table holds one
-    row per month and currency, a bounded size whatever the data volume, so
-    it is broadcast.
+    each matching rate row repeats the sales row.  The rate table holds about
+    one row per month and currency, so it is broadcast once its scan size is
+    checked against the broadcast limit.
     """
     r = month_rates(rates).where(F.col("rate_currency").isin(sorted(set(currencies.values()))))
     s = sales.withColumn("_currency", market_currency("sid_country", currencies))
     cond = (s["id_month_sld"] == r["rate_month"]) & (s["_currency"] == r["rate_currency"])
-    return (s.join(F.broadcast(r), cond, "left")
+    return (s.join(bounded_broadcast(r), cond, "left")
             .drop("_currency", "rate_month", "rate_currency"))

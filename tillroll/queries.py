@@ -16,6 +16,7 @@ from tillroll.functions.predicates import months_since
 from tillroll.operators import baskets as B
 from tillroll.operators import hierarchy as H
 from tillroll.operators import margins as M
+from tillroll.operators.joins import bounded_broadcast
 from tillroll.operators import products as P
 from tillroll.operators import stores as S
 from tillroll.operators.customers import customer_segments as segments_of
@@ -123,7 +124,7 @@ def missing_exchange_rates(spark: SparkSession, root: str) -> DataFrame:
     rates = M.month_rates(x.exchange_rates).select("rate_month", "rate_currency").distinct()
     cond = ((sales["id_month_sld"] == rates["rate_month"])
             & (sales["currency"] == rates["rate_currency"]))
-    return (sales.join(F.broadcast(rates), cond, "left_anti")
+    return (sales.join(bounded_broadcast(rates), cond, "left_anti")
             .groupBy("sid_country", "id_month_sld", "currency")
             .agg(F.count(F.lit(1)).alias("sales_rows"),
                  F.sum("f_sal_amt_wo_tax").alias("turnover")))

@@ -143,33 +143,25 @@ def _sql_literal(value) -> str:
 def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable) -> None:
     """Replace exactly the chosen partitions of a table partitioned by ``column``.
 
-    Each chosen value is overwritten as a static partition, so a value whose
-    new result is empty is cleared instead of keeping its old rows, while
-    partitions of other values stay untouched.  The table is addressed
-    through a temporary catalog entry over ``path``; dropping that entry
-    leaves the files in place.
+    The chosen values' rows are written in one pass with a dynamic partition
+    overwrite, which replaces the partitions that receive rows and leaves all
+    others.  Rows per value are counted during that write, and a chosen value
+    with no new rows is then cleared, so its old rows do not survive.
     """
     spark = df.sparkSession
-    view = f"tillroll_target_{uuid.uuid4().hex[:12]}"
-    source = f"tillroll_source_{uuid.uuid4().hex[:12]}"
-    data_cols = [c for c in df.columns if c != column]
-    fs = FileSystem(spark, path)
-    if not fs.exists(path):
+    values = list(dict.fromkeys(values))
+    if not FileSystem(spark, path).exists(path):
         df.where(F.lit(False)).write.partitionBy(column).parquet(path)
-    schema_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in
-                           df.select(*data_cols, column).schema.fields)
-    spark.sql(f"CREATE TABLE {view} ({schema_ddl}) USING parquet "
-              f"PARTITIONED BY (`{column}`) LOCATION '{path}'")
-    df.createOrReplaceTempView(source)
-    try:
-        cols = ", ".join(f"`{c}`" for c in data_cols)
-        for value in values:
-            lit = _sql_literal(value)
-            spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION (`{column}` = {lit}) "
-                      f"SELECT {cols} FROM {source} WHERE `{column}` = {lit}")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {view}")
-        spark.catalog.dropTempView(source)
+    if not values:
+        return
+    seen = Observation(f"replace_{uuid.uuid4().hex[:12]}")
+    counts = [F.count_if(F.col(column) == F.lit(v)).alias(f"n{i}") for i, v in enumerate(values)]
+    (df.where(F.col(column).isin(values)).observe(seen, *counts)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
+    got = seen.get
+    empty = [(v,) for i, v in enumerate(values) if not got.get(f"n{i}")]
+    clear_partitions(spark, path, df, [column], empty)
 
 
 def replace_countries(df: DataFrame, path: str, countries: Iterable[str],
