@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -119,18 +119,31 @@ def score_target(features: DataFrame, segments: DataFrame, target: Target,
                 .withColumn("held_out", holdout_flag()))
     train = labelled.where(F.col("label").isNotNull() & ~F.col("held_out"))
     model = _pipeline(reg).fit(train)
-    scored = model.transform(labelled).withColumn(
-        "probability", vector_to_array("probability")[1])
+    prepared = PipelineModel(model.stages[:-1]).transform(labelled)
+    scored = prepared.withColumn("probability", _probability(model.stages[-1], "features"))
     test = scored.where(F.col("label").isNotNull() & F.col("held_out"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
                                         metricName="areaUnderROC").evaluate(test)
     return scored.select(
         "country", "client_id", F.lit(target.name).alias("target"), "probability",
-        F.col("prediction").cast("int").alias("predicted"),
+        (F.col("probability") > 0.5).cast("int").alias("predicted"),
         F.col("label").cast("int").alias("label"), "held_out",
         F.lit(float(auc)).alias("holdout_auc"))
 
 
+def _probability(model, features: str) -> F.Column:
+    """The fitted model's probability of the positive class, as a column
+    expression over the feature vector (the logistic of its linear score).
+
+    Scoring this way ships only the coefficients to executors, never the
+    fitted model object with its training summary.
+    """
+    weights = F.array(*[F.lit(float(w)) for w in model.coefficients.toArray()])
+    terms = F.zip_with(vector_to_array(features), weights, lambda x, w: x * w)
+    score = F.aggregate(terms, F.lit(float(model.intercept)), lambda acc, t: acc + t)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-score))
+
+
 def segment_propensity(lines: DataFrame, segments: DataFrame, as_of: str,
                        features_path: str | None = None,
                        targets: tuple[Target, ...] = TARGETS, reg: float = 0.01) -> DataFrame:
