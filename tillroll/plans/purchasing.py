@@ -177,6 +177,14 @@ def country_month_totals(report: DataFrame) -> DataFrame:
             .agg(*[F.sum(m).alias(m) for m in REPORT_MEASURES]))
 
 
+def category_margin_rates(report: DataFrame) -> DataFrame:
+    """Turnover, 3-net margin and their ratio per month, country and group
+    level-4 category (the rate is NULL for a zero or NULL turnover)."""
+    return (report.groupBy("id_month_sld", "country", "ds_nom_lv4_intl")
+            .agg(F.sum("turnover").alias("turnover"), F.sum("marge_3net").alias("marge_3net"))
+            .withColumn("margin_rate", F.try_divide(F.col("marge_3net"), F.col("turnover"))))
+
+
 def holding_summary(report: DataFrame) -> DataFrame:
     """Yearly euro turnover and 3- and 5-net euro margins per holding and country."""
     return (report.groupBy((F.col("id_month_sld") / 100).cast("int").alias("year"),

@@ -86,6 +86,10 @@ def top_brands_by_margin(spark: SparkSession, root: str) -> DataFrame:
     return PR.top_brands(purchasing_report(spark, root))
 
 
+def category_margin_rates(spark: SparkSession, root: str) -> DataFrame:
+    return PR.category_margin_rates(purchasing_report(spark, root))
+
+
 def conformed_products(spark: SparkSession, root: str) -> DataFrame:
     x = _x(spark, root)
     return P.conform_products(x.products, x.lu_sku, all_markets())
@@ -239,6 +243,10 @@ def customer_rfm_features(spark: SparkSession, root: str) -> DataFrame:
     return R.rfm_features(lines_plan(spark, root), RUN_DATE)
 
 
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return R.cohort_retention(lines_plan(spark, root))
+
+
 def segment_basket_spend(spark: SparkSession, root: str) -> DataFrame:
     return R.segment_spend(lines_plan(spark, root), customer_segments(spark, root))
 
