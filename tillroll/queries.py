@@ -273,11 +273,13 @@ def approx_basket_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frequent_sku_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return R.frequent_pairs(lines_plan(spark, root), 0.01, RULED)
+    baskets = join_path(_fresh(spark, root, "frequent_sku_pairs"), "baskets")
+    return R.frequent_pairs(lines_plan(spark, root), 0.01, RULED, work_path=baskets)
 
 
 def frequent_sku_itemsets(spark: SparkSession, root: str) -> DataFrame:
-    return R.frequent_itemsets(lines_plan(spark, root), 0.02, RULED)
+    baskets = join_path(_fresh(spark, root, "frequent_sku_itemsets"), "baskets")
+    return R.frequent_itemsets(lines_plan(spark, root), 0.02, RULED, work_path=baskets)
 
 
 # --- customers and stores ----------------------------------------------------------

@@ -31,7 +31,11 @@ def extract_tag(root: str) -> str:
     return f"{name}-{digest}"
 
 
-def materialise(df: DataFrame, path: str) -> DataFrame:
-    """Write a result once and read it back, cutting the plan's lineage."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def materialise(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a result once and read it back, cutting the plan's lineage
+    (optionally partitioned, so later filters on those columns prune files)."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
