@@ -165,12 +165,15 @@ def country_run(inputs: RunInputs, out_root: str, run: str,
     A country is recorded as finished once all its tables are written; a
     restart of the same ``run`` skips finished countries.  With
     ``scope_from_table`` the transaction family reads the country's
-    ``nom_FMCG`` table when the run has just written it.  Returns the
-    manifest: one row per written table.
+    ``nom_FMCG`` table when the run has just written it.  A failing country
+    does not stop the others; afterwards the run raises, naming the failed
+    countries, unless ``on_error`` takes the failures.  Returns the manifest:
+    one row per written table.
     """
     spark = inputs.extract.spark
     families = tuple(families)
     done = {r["country"] for r in finished(spark, out_root, run).select("country").distinct().collect()}
+    failed: list[str] = []
     for rule in countries:
         if rule.code in done:
             continue
@@ -185,8 +188,12 @@ def country_run(inputs: RunInputs, out_root: str, run: str,
             _record(spark, out_root, run, rows)
         except Exception as exc:
             log.warning("country %s failed: %s", rule.code, exc)
+            failed.append(rule.code)
             if on_error is not None:
                 on_error(rule, exc)
+    if failed and on_error is None:
+        raise RuntimeError(f"run {run!r}: countries {', '.join(failed)} failed; the others are "
+                           "recorded, so a restart of the same run computes only these")
     return finished(spark, out_root, run)
 
 
