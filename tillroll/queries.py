@@ -239,6 +239,10 @@ def promotion_share_by_sku_month(spark: SparkSession, root: str) -> DataFrame:
     return R.promotion_share(lines_plan(spark, root))
 
 
+def promotion_uplift_by_sku(spark: SparkSession, root: str) -> DataFrame:
+    return R.promotion_uplift(lines_plan(spark, root))
+
+
 def customer_rfm_features(spark: SparkSession, root: str) -> DataFrame:
     return R.rfm_features(lines_plan(spark, root), RUN_DATE)
 
