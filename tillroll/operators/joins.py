@@ -32,3 +32,38 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> Data
     execution may still turn into a broadcast once real sizes are known.
     """
     return F.broadcast(df) if is_small(df, limit) else df
+
+
+# Rows from which a join key counts as hot, and the buckets a hot key is
+# spread over.  At most (rows of the big side) / HOT_KEY_ROWS keys can be hot,
+# so the hot-key list that is broadcast stays small: under a million keys
+# even for ten trillion rows.
+HOT_KEY_ROWS = 10_000_000
+SALT_BUCKETS = 64
+
+
+def salt_hot_keys(big: DataFrame, small: DataFrame, keys: list[str],
+                  hot_rows: int = HOT_KEY_ROWS, buckets: int = SALT_BUCKETS,
+                  ) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a shuffle join with a ``_salt`` column to join on too.
+
+    Keys with at least ``hot_rows`` rows on the big side are hot: their big
+    rows are spread over ``buckets`` salts by a hash of the whole row (so a
+    recomputed task assigns the same salts), and their small rows are
+    repeated once per salt.  Other keys get salt 0 on both sides.  Joining
+    on ``keys`` plus ``_salt`` then pairs exactly the rows a join on ``keys``
+    pairs, while no task receives more than a bucket's share of a hot key.
+    """
+    counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = F.broadcast(counts.where(F.col("_rows") >= hot_rows)
+                      .select(*keys, F.lit(True).alias("_hot")))
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    salted_big = (big.join(hot, keys, "left")
+                  .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets)))
+                              .otherwise(F.lit(0)).cast("int"))
+                  .drop("_hot"))
+    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = (small.join(hot, keys, "left")
+                    .withColumn("_salt", F.explode(salts))
+                    .drop("_hot"))
+    return salted_big, salted_small
