@@ -67,3 +67,13 @@ def salt_hot_keys(big: DataFrame, small: DataFrame, keys: list[str],
                     .withColumn("_salt", F.explode(salts))
                     .drop("_hot"))
     return salted_big, salted_small
+
+
+def dimension_join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str = "inner",
+                   hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Join a fact table to a dimension: a broadcast when the dimension is
+    known to be small, otherwise a shuffle join whose hot keys are salted."""
+    if is_small(dim):
+        return fact.join(F.broadcast(dim), keys, how)
+    salted_fact, salted_dim = salt_hot_keys(fact, dim, keys, hot_rows)
+    return salted_fact.join(salted_dim, [*keys, "_salt"], how).drop("_salt")

@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from tillroll.functions.columns import barcode, first_of_month, market_country
 from tillroll.functions.predicates import in_categories, is_true, months_since
-from tillroll.operators.joins import bounded_broadcast
+from tillroll.operators.joins import HOT_KEY_ROWS, bounded_broadcast, dimension_join
 from tillroll.operators.margins import (
     LADDER, eligible_sum, extrapolated, ladder_sums, with_rates,
 )
@@ -59,7 +59,8 @@ def product_dimension(products: DataFrame, hierarchy: DataFrame) -> DataFrame:
 def purchasing_report(sales: DataFrame, products: DataFrame, sku_lookup: DataFrame,
                       suppliers: DataFrame, rates: DataFrame, hierarchy: DataFrame,
                       markets: Iterable[str] | None = None, since: str = DEFAULT_SINCE,
-                      categories: Iterable[int] = PURCHASING_CATEGORIES) -> DataFrame:
+                      categories: Iterable[int] = PURCHASING_CATEGORIES,
+                      hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Monthly turnover, quantity and 2- to 5-net margins per product, in local
     currency and euros, for the chosen group level-4 categories.
 
@@ -67,6 +68,8 @@ def purchasing_report(sales: DataFrame, products: DataFrame, sku_lookup: DataFra
     joins and both are joined to each other before meeting the sales fact.
     The supplier list depends only on (SKU, barcode), both stage-1 keys, so
     it is attached to the stage-1 result instead of to every sales row.
+    When the product dimension is not known to be small, SKUs with at least
+    ``hot_rows`` sales rows are salted in the product join.
     """
     markets = all_markets(DEFAULT_COUNTRIES) if markets is None else tuple(markets)
     nodes = hierarchy.where(in_categories("id_nom_lv4_intl", categories)).select(
@@ -75,8 +78,8 @@ def purchasing_report(sales: DataFrame, products: DataFrame, sku_lookup: DataFra
         "sid_sku", F.col("id_sku").alias("prd_sku_code"),
         "id_supplier_holding", "ds_supplier_holding", "ds_supplier_brand",
         barcode("id_code_ean", "id_key_ean").alias("ean"), "ds_ean", *_CTY, *_INTL)
-    fact = (sales.where(months_since("id_month_sld", since))
-            .join(bounded_broadcast(dim), "sid_sku"))
+    fact = dimension_join(sales.where(months_since("id_month_sld", since)), dim, ["sid_sku"],
+                          hot_rows=hot_rows)
     fact = with_rates(fact, rates)
 
     stage1_keys = ("sid_country", "prd_sku_code", "id_month_sld", "sid_sku", "sid_ean", "sid_site",
@@ -122,13 +125,15 @@ def purchasing_report(sales: DataFrame, products: DataFrame, sku_lookup: DataFra
 def product_margin(sales: DataFrame, products: DataFrame, sku_lookup: DataFrame,
                    hierarchy: DataFrame, markets: Iterable[str] | None = None,
                    since: str = DEFAULT_SINCE, sector_code: str = MARGIN_SECTOR_CODE,
-                   known_sku: bool = False) -> DataFrame:
+                   known_sku: bool = False, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Monthly 3-net margin per country, SKU code and barcode for one group
     level-6 code, extrapolated from margin-eligible to all sales.
 
     Stage 1 groups by market, SKU code, month, SKU, barcode, site, barcode
     text and label; stage 2 by month, country, SKU code and barcode text.
-    ``known_sku`` drops products without an authoritative SKU code.
+    ``known_sku`` drops products without an authoritative SKU code.  SKUs
+    with at least ``hot_rows`` sales rows are salted in the product join when
+    the dimension is not known to be small.
     """
     markets = all_markets(DEFAULT_COUNTRIES) if markets is None else tuple(markets)
     nodes = (hierarchy.where(F.col("id_nom_lv6_intl") == F.lit(sector_code))
@@ -137,8 +142,8 @@ def product_margin(sales: DataFrame, products: DataFrame, sku_lookup: DataFrame,
         "sid_sku", "id_sku", barcode("id_code_ean", "id_key_ean").alias("ean"), "ds_ean")
     if known_sku:
         dim = dim.where(F.col("id_sku").isNotNull())
-    fact = (sales.where(months_since("id_month_sld", since))
-            .join(bounded_broadcast(dim), "sid_sku"))
+    fact = dimension_join(sales.where(months_since("id_month_sld", since)), dim, ["sid_sku"],
+                          hot_rows=hot_rows)
     stage1 = (fact.groupBy("sid_country", "id_sku", "id_month_sld", "sid_sku", "sid_ean",
                            "sid_site", "ean", "ds_ean")
               .agg(F.sum("f_sal_amt_wo_tax").alias("turnover"),
