@@ -3,8 +3,9 @@
 * Basket lines are merged by basket: an ingestion increment touches some
   baskets; their lines are recomputed from everything loaded so far and
   replace the baskets' previous lines.  The table is partitioned by country
-  and sale date, so a daily increment rewrites only the few days its baskets
-  were sold on.
+  and sale date, and the days come from the touched baskets' headers, so a
+  daily increment reads and rewrites only the few days its baskets were
+  sold on.
 * The product margin is upserted by month: the months an increment of sales
   touches are recomputed from all loaded sales and replace those months'
   partitions; other months stay.
@@ -68,21 +69,29 @@ def merge_basket_increment(table: str, loaded_detail: DataFrame, loaded_header:
     if not _exists(spark, table):
         fresh.write.partitionBy(*LINE_PARTITIONS).parquet(table)
         return
+    # The table holds a basket's lines under the sale dates of its loaded
+    # headers, so only those (country, day) partitions are read: a handful
+    # for a daily increment, found without scanning the table.
+    day_rows = (loaded_header.join(touched, list(BASKET_KEY), "left_semi")
+                .select("country", F.col("basket_sales_date").alias("transaction_date"))
+                .distinct().collect())
+    if not day_rows:
+        return
+    days = spark.createDataFrame(day_rows, "country string, transaction_date date")
+    current = (read_lines_table(spark, table)
+               .where(F.col("country").isin(sorted({r[0] for r in day_rows}))
+                      & F.col("transaction_date").isin(sorted({r[1] for r in day_rows})))
+               .join(days, LINE_PARTITIONS, "left_semi"))
     baskets = touched.withColumnRenamed("basket_unique_code", "transaction_id")
-    current = read_lines_table(spark, table)
-    # Days to rewrite: those of the recomputed lines and those the touched
-    # baskets occupy now, in case a basket left a day.
     old_days = (current.join(baskets, ["country", "transaction_id"], "left_semi")
                 .select(*LINE_PARTITIONS).distinct())
-    days = fresh.select(*LINE_PARTITIONS).distinct().unionByName(old_days).distinct()
-    kept = (current.join(days, LINE_PARTITIONS, "left_semi")
-            .join(baskets, ["country", "transaction_id"], "left_anti"))
+    kept = current.join(baskets, ["country", "transaction_id"], "left_anti")
     staging, merged = stage_rows(kept.unionByName(fresh), table)
     # Days left with no line at all (few: only days a touched basket left).
     emptied = [tuple(r) for r in old_days.join(merged.select(*LINE_PARTITIONS).distinct(),
                                                LINE_PARTITIONS, "left_anti").collect()]
     publish_staged(merged, staging, table, LINE_PARTITIONS)
-    clear_partitions(spark, table, current, LINE_PARTITIONS, emptied)
+    clear_partitions(spark, table, read_lines_table(spark, table), LINE_PARTITIONS, emptied)
 
 
 def upsert_margin_months(table: str, loaded_sales: DataFrame, months: Iterable[int],
