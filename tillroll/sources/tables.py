@@ -15,13 +15,28 @@ from pyspark.sql import functions as F
 from tillroll.functions.predicates import timestamp_on_or_after
 
 
+# An extract named ``catalog:<database>`` (or ``catalog:`` for the current
+# database) is read from the session catalog by table name instead of from
+# Parquet files in a folder.
+CATALOG_PREFIX = "catalog:"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table of the extract, with lower-case column names."""
-    df = spark.read.parquet(table_path(root, name))
+    """Scan one table of the extract, with lower-case column names.
+
+    ``root`` is a folder holding ``<name>.parquet``, or ``catalog:<database>``
+    to read the catalog table ``<database>.<name>`` (``catalog:`` alone reads
+    ``<name>`` from the current database or the session's temporary views).
+    """
+    if root.startswith(CATALOG_PREFIX):
+        database = root[len(CATALOG_PREFIX):].strip(".")
+        df = spark.table(f"{database}.{name}" if database else name)
+    else:
+        df = spark.read.parquet(table_path(root, name))
     renamed = [c for c in df.columns if c != c.lower()]
     if renamed:
         df = df.toDF(*[c.lower() for c in df.columns])

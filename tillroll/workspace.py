@@ -8,6 +8,7 @@ a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +27,7 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def extract_tag(root: str) -> str:
     """Short stable name of an extract folder, to keep results of different
     extracts apart."""
-    name = root.rstrip("/").rsplit("/", 1)[-1]
+    name = re.sub(r"[^A-Za-z0-9_.-]", "-", root.rstrip("/").rsplit("/", 1)[-1])
     digest = hashlib.sha1(root.encode("utf-8")).hexdigest()[:8]
     return f"{name}-{digest}"
 
