@@ -104,3 +104,20 @@ def test_export_selects_by_name_and_resumes(spark, tmp_path):
         back = S.read_delimited(spark, f"{dest}/{name}.csv.gz", src.schema, header=True)
         assert_same_rows(spark_rows(back), spark_rows(src), name)
     assert not (tmp_path / "export" / "_staging" / "transaction_prt").exists()
+
+
+def test_export_from_the_session_catalog(spark, tmp_path):
+    # Made-up result tables registered as temporary views.
+    names = {"marge_fra": 2, "marge_all": 1, "sites_fra": 3}
+    for name, n in names.items():
+        spark.range(n).selectExpr("id", "concat('r', id) AS label").createOrReplaceTempView(name)
+    try:
+        dest = str(tmp_path / "export")
+        manifest = E.export_tables(spark, "catalog:", dest, E.MARGIN_ONLY)
+        assert [tuple(r) for r in manifest.collect()] == [("marge_fra", "marge_fra.csv.gz", 2)]
+        back = S.read_delimited(spark, f"{dest}/marge_fra.csv.gz",
+                                spark.table("marge_fra").schema, header=True)
+        assert_same_rows(spark_rows(back), spark_rows(spark.table("marge_fra")), "catalog export")
+    finally:
+        for name in names:
+            spark.catalog.dropTempView(name)

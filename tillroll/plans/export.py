@@ -1,7 +1,8 @@
 """Export of result tables as gzip, pipe-delimited files with one header line.
 
-Tables are selected by name: a name is exported when it contains one of the
-``include`` words and none of the ``exclude`` words.  Each table is written as
+The catalog is a folder of result tables or a database of the session
+catalog.  Tables are selected by name: a name is exported when it contains
+one of the ``include`` words and none of the ``exclude`` words.  Each table is written as
 shards by the executors in parallel, then published as one file whose first
 gzip member is the header.  A file already delivered is kept as it is, so a
 restarted export only finishes the tables still missing.
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 
 from tillroll.rules import FAMILIES
 from tillroll.sources.sinks import FileSystem, join_path, write_single_file
+from tillroll.sources.tables import CATALOG_PREFIX
 
 MARGIN_ONLY = ("marge",)
 ALL_FAMILIES = (*FAMILIES, "produits")
@@ -36,11 +38,22 @@ def select_tables(names: Iterable[str], include: Iterable[str] = MARGIN_ONLY,
 
 
 def catalog_tables(spark: SparkSession, catalog: str) -> list[str]:
-    """Result tables of a catalog folder (one sub-folder per table)."""
+    """Result tables of a catalog: one sub-folder per table of a folder, or
+    the tables of ``catalog:<database>`` in the session catalog."""
+    if catalog.startswith(CATALOG_PREFIX):
+        database = catalog[len(CATALOG_PREFIX):].strip(".") or None
+        return sorted(t.name for t in spark.catalog.listTables(database))
     return [n for n in FileSystem(spark, catalog).list_dirs(catalog)
             if not n.startswith(("_", "."))]
 
 
+def result_table(spark: SparkSession, catalog: str, name: str) -> DataFrame:
+    if catalog.startswith(CATALOG_PREFIX):
+        database = catalog[len(CATALOG_PREFIX):].strip(".")
+        return spark.table(f"{database}.{name}" if database else name)
+    return spark.read.parquet(join_path(catalog, name))
+
+
 def staging_path(dest: str, table: str) -> str:
     return join_path(dest, "_staging", table)
 
@@ -55,7 +68,7 @@ def export_tables(spark: SparkSession, catalog: str, dest: str,
     fs = FileSystem(spark, dest)
     rows = []
     for name in select_tables(catalog_tables(spark, catalog), include, exclude):
-        table = spark.read.parquet(join_path(catalog, name))
+        table = result_table(spark, catalog, name)
         file_name = f"{name}.csv.gz"
         target = join_path(dest, file_name)
         if fs.exists(target):
