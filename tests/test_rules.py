@@ -94,3 +94,14 @@ def test_market_currency_and_barcode(spark):
     df = spark.createDataFrame(rows, "m string, b string, k string")
     got = [tuple(r) for r in df.select(C.market_currency("m"), C.barcode("b", "k")).collect()]
     assert got == [("RON", "123"), (None, None), ("RUB", None)]
+
+
+def test_countries_without_rules_are_reported(caplog):
+    from tillroll.rules import DEFAULT_COUNTRIES, warn_unruled
+    with caplog.at_level("WARNING", logger="tillroll.rules"):
+        warn_unruled(DEFAULT_COUNTRIES, "valid_statuses", "basket lines")
+        warn_unruled(DEFAULT_COUNTRIES, "hierarchy_rule", "product scope")
+    assert [r.getMessage() for r in caplog.records] == [
+        "basket lines: no valid statuses for FR, so their rows are empty",
+        "product scope: no hierarchy rule for FR, so their rows are empty",
+    ]

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import client_id, key_token, product_id, promotion_flag
 from tillroll.functions.predicates import timestamp_on_or_after, valid_status
 from tillroll.operators.joins import is_small
-from tillroll.rules import ANONYMOUS_CLIENT, DEFAULT_COUNTRIES, DEFAULT_SINCE, CountryRule
+from tillroll.rules import (
+    ANONYMOUS_CLIENT, DEFAULT_COUNTRIES, DEFAULT_SINCE, CountryRule, warn_unruled,
+)
 
 BASKET_KEY = ("country", "basket_unique_code")
 
@@ -126,6 +128,7 @@ def basket_lines(detail: DataFrame, header: DataFrame, status: DataFrame, scope:
     counts once.
     """
     countries = tuple(countries)
+    warn_unruled(countries, "valid_statuses", "basket lines")
     codes = [c.code for c in countries]
     keys = scope.select("country", "prd_sku_unique_code").where(F.col("country").isin(codes))
     if dedupe_scope:

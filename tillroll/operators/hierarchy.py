@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import as_of_date, code_suffix, col, key_token
 from tillroll.functions.predicates import not_false
 from tillroll.operators.joins import bounded_broadcast
-from tillroll.rules import COMPOSITE, DEFAULT_COUNTRIES, NUMERIC, SUFFIX, CountryRule
+from tillroll.rules import (
+    COMPOSITE, DEFAULT_COUNTRIES, NUMERIC, SUFFIX, CountryRule, warn_unruled,
+)
 
 LOCAL_COLUMNS = tuple(f"nomenclature_lvl{i}_{p}" for i in range(1, 7) for p in ("code", "sde"))
 GROUP_COLUMNS = tuple(f"{p}_nom_lv{i}_intl" for i in range(1, 7) for p in ("id", "ds"))
@@ -80,6 +82,8 @@ def product_scope(local: DataFrame, hierarchy: DataFrame,
     Distinct over the SKU, its local levels and its group levels: a SKU keeps
     several rows when any of these differ.
     """
+    countries = tuple(countries)
+    warn_unruled(countries, "hierarchy_rule", "product scope")
     current = local.where(not_false("nomenclature_current_flg"))
     nodes = hierarchy.where(F.col("ds_nom_lv6_intl") == F.lit(sector))
     return match_hierarchy(current, nodes, countries).select(*SCOPE_COLUMNS).distinct()

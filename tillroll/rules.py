@@ -10,8 +10,12 @@ without touching code.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+log = logging.getLogger(__name__)
+
 # Rules that link a local hierarchy row to a group hierarchy node.
 NUMERIC = "numeric"      # level-4 code, read as an integer, equals the node
 SUFFIX = "suffix"        # last 9 characters of level-6 code equal the node's
@@ -85,3 +89,12 @@ def country(code: str, countries: tuple[CountryRule, ...] = DEFAULT_COUNTRIES) -
         if c.code == code:
             return c
     raise KeyError(f"no rule for country {code!r}")
+
+
+def warn_unruled(countries: Iterable[CountryRule], attribute: str, result: str) -> None:
+    """Log the countries that lack a rule, so that their empty share of a
+    result is not mistaken for missing data."""
+    missing = [c.code for c in countries if not getattr(c, attribute)]
+    if missing:
+        log.warning("%s: no %s for %s, so their rows are empty", result,
+                    attribute.replace("_", " "), ", ".join(missing))
