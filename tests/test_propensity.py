@@ -54,3 +54,14 @@ def test_propensity_ranks_held_out_customers(spark, tmp_path):
         assert all(0.0 <= r["probability"] <= 1.0 for r in mine)
         assert any(r["held_out"] and r["label"] is not None for r in mine)
         assert any(r["label"] is None for r in mine)
+
+
+def test_target_without_members_scores_null(spark, tmp_path):
+    lines, segments, customers = build(spark, customers=90)
+    churn_only = segments.where("segmentation_desc = 'CHURN'")
+    rows = segment_propensity(lines, churn_only, "2023-01-01", str(tmp_path / "f")).collect()
+    assert len(rows) == customers * len(TARGETS)
+    price = [r for r in rows if r["target"] == "price_sensitivity"]
+    assert price and all(r["probability"] is None and r["holdout_auc"] is None for r in price)
+    churn = [r for r in rows if r["target"] == "churn"]
+    assert all(r["probability"] is not None for r in churn)

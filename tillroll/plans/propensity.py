@@ -114,21 +114,29 @@ def _pipeline(reg: float) -> Pipeline:
 def score_target(features: DataFrame, segments: DataFrame, target: Target,
                  reg: float = 0.01) -> DataFrame:
     """Fit one target on the labelled customers outside the held-out set and
-    score every customer, with the area under ROC on the held-out set."""
+    score every customer, with the area under ROC on the held-out set (NULL
+    when no held-out customer is labelled; NULL scores when none is labelled
+    for training)."""
     labelled = (features.join(segment_labels(segments, target), ["country", "client_id"], "left")
                 .withColumn("held_out", holdout_flag()))
     train = labelled.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    model = _pipeline(reg).fit(train)
-    prepared = PipelineModel(model.stages[:-1]).transform(labelled)
-    scored = prepared.withColumn("probability", _probability(model.stages[-1], "features"))
-    test = scored.where(F.col("label").isNotNull() & F.col("held_out"))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
-                                        metricName="areaUnderROC").evaluate(test)
+    if train.isEmpty():
+        # Nobody to learn from: every customer is scored NULL.
+        scored = labelled.withColumn("probability", F.lit(None).cast("double"))
+        auc = None
+    else:
+        model = _pipeline(reg).fit(train)
+        prepared = PipelineModel(model.stages[:-1]).transform(labelled)
+        scored = prepared.withColumn("probability", _probability(model.stages[-1], "features"))
+        test = scored.where(F.col("label").isNotNull() & F.col("held_out"))
+        auc = None if test.isEmpty() else float(BinaryClassificationEvaluator(
+            rawPredictionCol="probability", labelCol="label",
+            metricName="areaUnderROC").evaluate(test))
     return scored.select(
         "country", "client_id", F.lit(target.name).alias("target"), "probability",
         (F.col("probability") > 0.5).cast("int").alias("predicted"),
         F.col("label").cast("int").alias("label"), "held_out",
-        F.lit(float(auc)).alias("holdout_auc"))
+        F.lit(auc).cast("double").alias("holdout_auc"))
 
 
 def _probability(model, features: str) -> F.Column:
