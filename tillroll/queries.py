@@ -166,8 +166,10 @@ def fmcg_product_scope(spark: SparkSession, root: str) -> DataFrame:
     """The FMCG scope of every country, written as one partition per country
     (replacing each country's previous scope) and read back."""
     path = join_path(output_root(spark, root, "tables"), "nom_FMCG")
-    replace_countries(scope_plan(spark, root), path, CODES)
-    return spark.read.parquet(path).select(*H.SCOPE_COLUMNS)
+    scope = scope_plan(spark, root)
+    replace_countries(scope, path, CODES)
+    # Read with the plan's schema, so that a table with no rows still reads.
+    return spark.read.schema(scope.schema).parquet(path).select(*H.SCOPE_COLUMNS)
 
 
 def local_to_group_hierarchy(spark: SparkSession, root: str) -> DataFrame:
@@ -202,7 +204,7 @@ def basket_lines(spark: SparkSession, root: str) -> DataFrame:
     lines = B.basket_lines(x.f_basket_detail, x.f_basket_header, x.d_basket_status, scope)
     path = join_path(output_root(spark, root, "tables"), "transaction")
     replace_countries(lines, path, CODES)
-    return spark.read.parquet(path).select(*B.LINE_COLUMNS)
+    return spark.read.schema(lines.schema).parquet(path).select(*B.LINE_COLUMNS)
 
 
 def basket_lines_distinct_scope(spark: SparkSession, root: str) -> DataFrame:
