@@ -121,3 +121,10 @@ def test_export_from_the_session_catalog(spark, tmp_path):
     finally:
         for name in names:
             spark.catalog.dropTempView(name)
+
+
+def test_all_empty_replacement_reads_back_with_its_schema(spark, tmp_path):
+    path = str(tmp_path / "empty_table")
+    df = spark.createDataFrame([(1, "ES")], "v int, country string").where("v > 1")
+    S.replace_countries(df, path, ["ES", "PT"])
+    assert spark.read.schema(df.schema).parquet(path).collect() == []
