@@ -7,8 +7,10 @@ a machine-local temporary folder.
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,3 +42,18 @@ def materialise(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def scratch_dir(spark: SparkSession) -> str:
+    """A new folder in the shared folder for tables that one run needs; it goes
+    when the application ends."""
+    path = work_dir(spark, "scratch", uuid.uuid4().hex)
+    atexit.register(_remove, spark, path)
+    return path
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    if spark.sparkContext._jsc is None:  # the session was stopped before
+        return
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
