@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import words
 from tillroll.llm.graph import connected_components
 from tillroll.llm.tables import corpus_table
+from tillroll.workspace import materialise, scratch_dir
 
 PERMUTATIONS = 200
 # Two documents whose similarity is 0.8 miss each other in all 40 bands of
@@ -125,7 +126,7 @@ def confirmed(pairs: DataFrame, documents: DataFrame, shingle_words: int, percen
                     keep[i // 2] = 100 * common >= percent * (len(own) + len(other) - common) > 0
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["u", "v"]).filter(pa.array(keep))
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
+    texts = documents.select("doc_id", "text")
     return (pairs.join(texts.toDF("u", "text_u"), "u").join(texts.toDF("v", "text_v"), "v")
             .select("u", "v", "text_u", "text_v").mapInArrow(batches, "u long, v long"))
 
@@ -206,19 +207,24 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     Rows of the same doc_id are one document with several texts and get one
     component.  Other columns are ignored.
     """
-    signed = signatures(documents, shingle_words).checkpoint()
+    folder = scratch_dir(documents.sparkSession)
+    signed = materialise(signatures(documents, shingle_words), f"{folder}/signed")
     usable = signed.where("n_shingles > 0 and doc_id is not null")
-    unique = (usable.groupBy("set_1", "set_2")
-              .agg(F.min_by(F.struct("doc_id", "bands", "sketch"), "doc_id").alias("r")).select("r.*"))
+    unique = materialise(usable.groupBy("set_1", "set_2")
+                         .agg(F.min_by(F.struct("doc_id", "bands", "sketch"), "doc_id").alias("r")).select("r.*"),
+                         f"{folder}/unique")
     copies = (usable.select("set_1", "set_2", F.col("doc_id").alias("u"))
               .join(usable.groupBy("set_1", "set_2").agg(F.min("doc_id").alias("v")), ["set_1", "set_2"])
               .select("u", "v").where("u != v"))
 
     entries = unique.select("doc_id", F.explode("bands").alias("band"))
     hubs = entries.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub != last")
-    shared = entries.join(hubs.select("band", "hub"), "band").checkpoint()
+    shared = materialise(entries.join(hubs.select("band", "hub"), "band"), f"{folder}/shared")
+    # Only documents that share a bucket are ever compared, so only their texts travel again.
+    texts = materialise(documents.select(F.col("doc_id").cast("long"), "text")
+                        .join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), f"{folder}/texts")
     stars = shared.select(F.col("doc_id").alias("u"), F.col("hub").alias("v")).where("u != v").distinct()
-    star_links = confirmed(stars, documents, shingle_words, percent).distinct().checkpoint()
+    star_links = materialise(confirmed(stars, texts, shingle_words, percent).distinct(), f"{folder}/star_links")
 
     # Documents that already hang on one hub need no comparing with each other.
     found = star_links.groupBy(F.col("u").alias("doc_id")).agg(F.min("v").alias("group"))
@@ -227,7 +233,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     mixed = grouped.groupBy("band").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b")
     rest = grouped.join(mixed.select("band"), "band").join(unique, "doc_id")
     others = close_pairs(rest, _allowed_differences(percent))
-    links = star_links.unionByName(confirmed(others, documents, shingle_words, percent)).unionByName(copies)
+    links = star_links.unionByName(confirmed(others, texts, shingle_words, percent)).unionByName(copies)
     components = connected_components(links)
     return (signed.select("doc_id", "n_shingles")
             .join(components.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")

@@ -21,8 +21,9 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Ends each document.
 END_ID = 2
-# Pieces, and words, that a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+# Pieces that a worker remembers, and words that it learns before it forgets
+# those which it hasn't needed meanwhile: about 100 MB.
+REMEMBERED = 150_000
 
 # Python parts words at these characters, the tokenizer doesn't.
 _ODD_SPACE = "\x1c\x1d\x1e\x1f"
@@ -46,6 +47,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(content)
         self._pieces: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
 
     def _ask(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -61,8 +63,10 @@ class TextEncoder:
             else:
                 parts[piece] = (piece,)
         if len(self._words) > REMEMBERED:
-            self._words.clear()
-        new = list({w for words in parts.values() for w in words if w not in self._words})
+            self._earlier, self._words = self._words, {}
+        new = {w for words in parts.values() for w in words if w not in self._words}
+        self._words.update((w, self._earlier[w]) for w in new if w in self._earlier)
+        new = [w for w in new if w not in self._words]
         self._words.update(zip(new, self._ask(new)))
         for piece, words in parts.items():
             self._pieces[piece] = b"".join([self._words[w] for w in words])

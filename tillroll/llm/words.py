@@ -31,7 +31,7 @@ ALPHANUMERIC = np.zeros(256, dtype=bool)
 ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 # Bytes of text hashed at once; one text may be longer.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 _powers = {"up": np.ones(1, dtype=U64), "down": np.ones(1, dtype=U64)}
 
