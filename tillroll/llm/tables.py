@@ -16,11 +16,11 @@ _LIBRARY = str(Path(tillroll.__file__).resolve().parents[1])
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of a corpus folder.
 
-    The Python workers of the session get the library's own folder on their
-    path, which they lack when the library is neither installed nor in the
-    folder they start in.
+    Python workers that wouldn't find the library get its folder on their path.  The
+    others are left as they are, since a changed environment starts new workers.
     """
-    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
-    if _LIBRARY not in paths:
-        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([_LIBRARY, *filter(None, paths)])
+    known = [os.getcwd(), *os.environ.get("PYTHONPATH", "").split(os.pathsep)]
+    environment = spark.sparkContext.environment
+    if _LIBRARY not in known and _LIBRARY not in environment.get("PYTHONPATH", "").split(os.pathsep):
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [_LIBRARY, environment.get("PYTHONPATH")]))
     return read_table(spark, root, name)
