@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import corpus_table
-from tillroll.llm.tokens import END_ID, default_tokenizer, share_tokenizer, text_encoder
+from tillroll.llm.tokens import END_ID, TextEncoder, default_tokenizer, share_tokenizer
 
 CAPACITY = 4096
 # Ids packed together: 32 MB in a task's memory.
@@ -123,7 +123,7 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, capacity:
     end = END_ID.to_bytes(_ID_BYTES, "little")
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(shared.value)
+        encoder = TextEncoder(shared.value)
         sequence = 0
 
         def packed(docs: list[tuple[int | None, bytes]]) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.entropy_coding import Model, decode, encode, scaled_frequencies
 from tillroll.llm.tables import corpus_table
-from tillroll.llm.tokens import END_ID, default_tokenizer, share_tokenizer, text_encoder
+from tillroll.llm.tokens import END_ID, TextEncoder, default_tokenizer, share_tokenizer
 from tillroll.workspace import scratch_dir
 
 BLOCK_IDS = 2_000_000
@@ -40,7 +40,7 @@ def _plain_blocks(documents: DataFrame, tokenizer: str) -> DataFrame:
     end = END_ID.to_bytes(4, "little")
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, inside = text_encoder(shared.value), 0
+        encoder, inside = TextEncoder(shared.value), 0
         docs: list[int | None] = []
         parts: list[bytes] = []
         held, part = 0, 0

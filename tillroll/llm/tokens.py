@@ -1,14 +1,13 @@
 """Token ids of whole texts with a tokenizer file of the ``tokenizers`` library.
 
 A text's white space parts it into pieces that are tokenized independently, so a
-worker keeps the ids of the pieces it has seen and asks the tokenizer only for
+task keeps the ids of the pieces it has seen and asks the tokenizer only for
 new ones.  That holds for tokenizers which drop white space.
 """
 
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 import numpy as np
 from pyspark import Broadcast
@@ -21,7 +20,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Ends each document.
 END_ID = 2
-# Pieces that a worker remembers, and words that it learns before it forgets
+# Pieces that a task remembers, and words that it learns before it forgets
 # those which it hasn't needed meanwhile: about 100 MB.
 REMEMBERED = 150_000
 
@@ -85,9 +84,3 @@ class TextEncoder:
                 self._pieces.clear()
             self._learn({p for p in pieces if p not in self._pieces})
             return b"".join(map(self._pieces.__getitem__, pieces))
-
-
-@lru_cache(maxsize=2)
-def text_encoder(content: str) -> TextEncoder:
-    """A worker's encoder for a tokenizer, kept from task to task."""
-    return TextEncoder(content)
