@@ -11,6 +11,8 @@ import os
 
 import duckdb
 
+from tillroll import queries, sql
+
 REL = 1e-9
 ABS = 1e-6
 
@@ -79,3 +81,10 @@ def assert_same_rows(actual, expected, label: str = "") -> None:
 
 def spark_rows(df):
     return [tuple(r) for r in df.collect()]
+
+
+def reference_rows(spark, con, root: str, name: str) -> list[tuple]:
+    """What a query's reference SQL returns; results that it reads come from Spark."""
+    for result in sql.reads(name):
+        con.register(result, getattr(queries, result)(spark, root).toArrow())
+    return con.execute(sql.load(name)).fetchall()

@@ -4,6 +4,7 @@ raises, and a restart of the same run computes only what is missing."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.plans import runs
 from tillroll.sources.tables import Extract
@@ -35,3 +36,27 @@ def test_failed_country_is_redone_on_restart(spark, tmp_path, monkeypatch):
     manifest = runs.transaction_run(inputs, out, "r1")
     assert calls == ["PT"]
     assert sorted(r["country"] for r in manifest.collect()) == ["ES", "FR", "HU", "PL", "PT", "RO"]
+
+
+def test_failed_write_keeps_the_old_table(spark, tmp_path):
+    path = str(tmp_path / "transaction_esp")
+    assert runs.write_counted(spark.range(5), path) == 5
+    # Made up for the test: the last rows fail after others were written.
+    broken = spark.range(0, 1000, 1, 4).select(F.when(F.col("id") < 990, F.col("id"))
+                                               .otherwise(F.raise_error(F.lit("disk lost"))).cast("long").alias("id"))
+    with pytest.raises(Exception, match="disk lost"):
+        runs.write_counted(broken, path)
+    assert spark.read.parquet(path).count() == 5
+    assert os.listdir(tmp_path) == ["transaction_esp"]
+
+
+def test_wrong_input_stops_a_run_before_any_write(spark, tmp_path):
+    class Renamed(Extract):
+        def __call__(self, name):
+            df = super().__call__(name)
+            return df.withColumnRenamed("basket_status_code", "code") if name == "d_basket_status" else df
+
+    out = tmp_path / "tables"
+    with pytest.raises(ValueError, match="d_basket_status.basket_status_code is missing"):
+        runs.transaction_run(runs.RunInputs(Renamed(spark, ROOT)), str(out), "r1")
+    assert not out.exists()

@@ -5,24 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.workspace import materialise, scratch_dir
+
 # Largest plan-time size estimate of a side that may be broadcast.  Catalyst's
 # estimate is an upper bound for scans, filters and projections (it never
 # shrinks on a filter), so a side under this bound is known to be small.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
+def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate of a plan, without running it."""
-    try:
-        stats = df._jdf.queryExecution().optimizedPlan().stats()
-        return int(stats.sizeInBytes().toString())
-    except Exception:
-        return None
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def is_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
-    size = estimated_bytes(df)
-    return size is not None and size <= limit
+    return estimated_bytes(df) <= limit
 
 
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -72,7 +69,12 @@ def salt_hot_keys(big: DataFrame, small: DataFrame, keys: list[str],
 def dimension_join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str = "inner",
                    hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Join a fact table to a dimension: a broadcast when the dimension is
-    known to be small, otherwise a shuffle join whose hot keys are salted."""
+    known to be small, otherwise a shuffle join whose hot keys are salted.
+
+    The estimate of a joined dimension is the product of its inputs' sizes, so one
+    that seems large is written once and judged by what it takes."""
+    if not is_small(dim):
+        dim = materialise(dim, f"{scratch_dir(dim.sparkSession)}/dimension")
     if is_small(dim):
         return fact.join(F.broadcast(dim), keys, how)
     salted_fact, salted_dim = salt_hot_keys(fact, dim, keys, hot_rows)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import dataclasses
 import logging
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -25,6 +26,7 @@ from tillroll.operators.hierarchy import product_scope
 from tillroll.operators.stores import store_master, store_typology
 from tillroll.plans.purchasing import product_margin
 from tillroll.rules import DEFAULT_COUNTRIES, DEFAULT_SINCE, FAMILIES, CountryRule, country
+from tillroll.schemas import violations
 from tillroll.sources.sinks import FileSystem, join_path
 from tillroll.sources.tables import Extract
 
@@ -67,6 +69,14 @@ class RunInputs:
     site_since: str | None = None
 
 
+def require_inputs(extract: Extract) -> None:
+    """Stop before anything is written if an input column is missing or of another type."""
+    found = violations(extract)
+    if found:
+        raise ValueError("input columns differ: " + "; ".join(f"{t}.{c} is {have or 'missing'}, not {want}"
+                                                               for t, c, want, have, _ in found))
+
+
 def table_name(family: str, rule: CountryRule) -> str:
     return f"{family}_{rule.suffix}"
 
@@ -78,7 +88,7 @@ def family_result(family: str, inputs: RunInputs, rule: CountryRule,
     code = F.lit(rule.code)
     if family == "marge":
         return product_margin(x.monthly_sales, x.products, x.lu_sku, x.nom_sku_all,
-                              markets=rule.markets, since=inputs.since)
+                              markets=rule.markets, since=inputs.since).drop("country")
     if family == "nom_FMCG":
         return product_scope(x.d_product_nomenclature_flat, x.nom_sku_all, (rule,)).drop("country")
     if family == "transaction":
@@ -90,13 +100,13 @@ def family_result(family: str, inputs: RunInputs, rule: CountryRule,
                             (rule,), inputs.since).drop("country")
     if family == "segmentation":
         return (customer_segments(x.d_customer_segmentation, inputs.since)
-                .where(F.col("country") == code))
+                .where(F.col("country") == code).drop("country"))
     if family == "sites":
         if inputs.site_tables is None:
             raise ValueError("the sites family needs the site tables")
         return (store_master(**inputs.site_tables.as_kwargs(),
                              since=inputs.site_since or inputs.since, as_of=inputs.as_of)
-                .where(F.col("ctry_code") == code))
+                .where(F.col("ctry_code") == code).drop("ctry_code"))
     if family == "magasins_typologie":
         if inputs.sizes is None:
             raise ValueError("the magasins_typologie family needs the size classes")
@@ -105,9 +115,19 @@ def family_result(family: str, inputs: RunInputs, rule: CountryRule,
 
 
 def write_counted(df: DataFrame, path: str) -> int:
-    """Replace a Parquet table and return the rows written, counted during the write."""
-    seen = Observation(f"rows_{abs(hash(path))}")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    """Replace a Parquet table and return the rows written, counted during the write.
+
+    The rows are computed into a folder of their own first, so a failure on the
+    way leaves the old table as it is.
+    """
+    spark = df.sparkSession
+    staging = f"{path}._staging-{uuid.uuid4().hex[:12]}"
+    seen = Observation(f"rows_{uuid.uuid4().hex[:12]}")
+    try:
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(staging)
+        spark.read.schema(df.schema).parquet(staging).write.mode("overwrite").parquet(path)
+    finally:
+        FileSystem(spark, staging).delete(staging)
     return int(seen.get.get("rows", 0))
 
 
@@ -131,6 +151,7 @@ def single_country_extract(inputs: RunInputs, out_root: str, family: str = "tran
     rule = dataclasses.replace(
         base, suffix=suffix or base.suffix,
         markets=tuple(markets) if markets is not None else base.markets)
+    require_inputs(inputs.extract)
     name, _ = replace_family_table(inputs, out_root, family, rule)
     return inputs.extract.spark.read.parquet(join_path(out_root, name))
 
@@ -171,6 +192,7 @@ def country_run(inputs: RunInputs, out_root: str, run: str,
     one row per written table.
     """
     spark = inputs.extract.spark
+    require_inputs(inputs.extract)
     families = tuple(families)
     done = {r["country"] for r in finished(spark, out_root, run).select("country").distinct().collect()}
     failed: list[str] = []

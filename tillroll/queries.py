@@ -28,7 +28,7 @@ from tillroll.rules import (
 )
 from tillroll.sources.sinks import join_path, replace_countries
 from tillroll.sources.tables import Extract
-from tillroll.workspace import extract_tag, work_dir
+from tillroll.workspace import extract_tag, materialise, work_dir
 
 RUN_DATE = "2023-01-01"
 CODES = tuple(c.code for c in DEFAULT_COUNTRIES)
@@ -51,11 +51,21 @@ def purchasing_report(spark: SparkSession, root: str) -> DataFrame:
                                 x.exchange_rates, x.nom_sku_all)
 
 
-def product_margin(spark: SparkSession, root: str) -> DataFrame:
+def margin_plan(spark: SparkSession, root: str) -> DataFrame:
     x = _x(spark, root)
     return PR.product_margin(x.monthly_sales, x.products, x.lu_sku, x.nom_sku_all)
 
 
+def replaced_table(spark: SparkSession, root: str, family: str, df: DataFrame, country: str = "country") -> DataFrame:
+    """Replace every country's partition of a result table and read it back."""
+    return materialise(df, join_path(output_root(spark, root, "tables"), family), (country,))
+
+
+def product_margin(spark: SparkSession, root: str) -> DataFrame:
+    """The margin of every country, replacing the margin table."""
+    return replaced_table(spark, root, "marge", margin_plan(spark, root))
+
+
 def product_margin_known_sku(spark: SparkSession, root: str) -> DataFrame:
     x = _x(spark, root)
     return PR.product_margin(x.monthly_sales, x.products, x.lu_sku, x.nom_sku_all,
@@ -148,11 +158,12 @@ def orphan_sales_skus(spark: SparkSession, root: str) -> DataFrame:
     x = _x(spark, root)
     usable = (P.conform_products(x.products, x.lu_sku, all_markets())
               .where(F.col("to_keep").eqNullSafe(True)).select("sid_sku").distinct())
+    # Summed first, so that a hot SKU is one row before it meets the products.
     return (x.monthly_sales.where(months_since("id_month_sld", DEFAULT_SINCE))
-            .join(usable, "sid_sku", "left_anti")
             .groupBy("sid_country", "sid_sku")
             .agg(F.count(F.lit(1)).alias("sales_rows"),
-                 F.sum("f_sal_amt_wo_tax").alias("turnover")))
+                 F.sum("f_sal_amt_wo_tax").alias("turnover"))
+            .join(usable, "sid_sku", "left_anti"))
 
 
 # --- product hierarchies ----------------------------------------------------------
@@ -254,7 +265,7 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_basket_spend(spark: SparkSession, root: str) -> DataFrame:
-    return R.segment_spend(lines_plan(spark, root), customer_segments(spark, root))
+    return R.segment_spend(lines_plan(spark, root), segments_plan(spark, root))
 
 
 def segment_propensity_model(spark: SparkSession, root: str) -> DataFrame:
@@ -262,7 +273,7 @@ def segment_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     learnt from published segments and basket behaviour before the run date."""
     from tillroll.plans.propensity import segment_propensity
     features = join_path(_fresh(spark, root, "segment_propensity"), "features")
-    return segment_propensity(lines_plan(spark, root), customer_segments(spark, root),
+    return segment_propensity(lines_plan(spark, root), segments_plan(spark, root),
                               RUN_DATE, features)
 
 
@@ -290,10 +301,15 @@ def frequent_sku_itemsets(spark: SparkSession, root: str) -> DataFrame:
 
 # --- customers and stores ----------------------------------------------------------
 
-def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+def segments_plan(spark: SparkSession, root: str) -> DataFrame:
     return segments_of(_x(spark, root).d_customer_segmentation)
 
 
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """The segment memberships of every country, replacing the segmentation table."""
+    return replaced_table(spark, root, "segmentation", segments_plan(spark, root))
+
+
 def open_sites_since(spark: SparkSession, root: str) -> DataFrame:
     return S.open_since(_x(spark, root).d_site_lifecycle)
 
@@ -324,16 +340,7 @@ def six_country_transaction_run(spark: SparkSession, root: str) -> DataFrame:
 
 def input_schema_check(spark: SparkSession, root: str) -> DataFrame:
     """Violations of the required input columns and types (empty when all pass)."""
-    x = _x(spark, root)
-    rows = []
-    for table, required in schemas.REQUIRED.items():
-        found = {f.name.lower(): f.dataType.simpleString() for f in x(table).schema.fields}
-        for column, accepted in required.items():
-            have = found.get(column)
-            if have is None:
-                rows.append((table, column, "|".join(accepted), None, "missing"))
-            elif not schemas.type_matches(have, accepted):
-                rows.append((table, column, "|".join(accepted), have, "type"))
+    rows = schemas.violations(_x(spark, root))
     schema = T.StructType([T.StructField(n, T.StringType()) for n in
                            ("table_name", "column_name", "expected_type", "found_type", "problem")])
     return spark.createDataFrame(rows, schema)
@@ -349,7 +356,7 @@ def _fresh(spark: SparkSession, root: str, job: str) -> str:
 def export_shards(spark: SparkSession, root: str) -> DataFrame:
     """The product margin as headerless gzip shards, decoded back."""
     from tillroll.sources.sinks import read_delimited, write_shards
-    df = product_margin(spark, root)
+    df = margin_plan(spark, root)
     path = _fresh(spark, root, "export_shards")
     write_shards(df, path)
     return read_delimited(spark, path, df.schema, header=False)

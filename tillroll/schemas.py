@@ -82,3 +82,18 @@ def type_matches(found: str, accepted: tuple[str, ...]) -> bool:
     """A Spark simple type string such as ``decimal(18,2)`` is one of the accepted kinds."""
     base = found.split("(", 1)[0]
     return base in accepted
+
+
+def violations(extract) -> list[tuple[str, str, str, str | None, str]]:
+    """Required columns that are missing or of another type: table, column,
+    accepted types, found type and problem."""
+    rows: list[tuple[str, str, str, str | None, str]] = []
+    for table, required in REQUIRED.items():
+        found = {f.name.lower(): f.dataType.simpleString() for f in extract(table).schema.fields}
+        for column, accepted in required.items():
+            have = found.get(column)
+            if have is None:
+                rows.append((table, column, "|".join(accepted), None, "missing"))
+            elif not type_matches(have, accepted):
+                rows.append((table, column, "|".join(accepted), have, "type"))
+    return rows

@@ -1,11 +1,9 @@
-"""Reference SQL of the queries, written for DuckDB over the same tables
+"""Reference SQL of queries, written for DuckDB over the same tables
 (registered as views under their table names).  Each file states what one
-query returns, independently of the Spark plan, and the tests compare the
-two.
+query returns, and the tests compare the two.
 
-A file may read the result of another query by its name; ``expanded`` turns
-such references into common table expressions, so that every statement runs
-over the input tables alone.
+Reports read the result they are built on by its name.  Those results have no SQL;
+whoever runs such a statement registers them first.
 """
 
 from __future__ import annotations
@@ -15,9 +13,8 @@ from pathlib import Path
 
 HERE = Path(__file__).parent
 
-# Queries whose results other reference statements read, in dependency order.
-SHARED = ("fmcg_product_scope", "basket_lines", "customer_segments", "purchasing_report",
-          "product_margin")
+# Results that statements read by name.
+RESULTS = ("fmcg_product_scope", "basket_lines", "customer_segments", "purchasing_report", "product_margin")
 
 
 def names() -> list[str]:
@@ -28,28 +25,12 @@ def load(name: str) -> str:
     return (HERE / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def _body(name: str) -> str:
-    return "\n".join(line for line in load(name).splitlines()
-                     if not line.lstrip().startswith("--")).strip()
+def reads(name: str) -> list[str]:
+    """The results that a statement reads besides the input tables."""
+    text = load(name)
+    return [r for r in RESULTS if r != name and re.search(rf"\b(FROM|JOIN)\s+{r}\b", text)]
 
 
-def _uses(text: str, other: str) -> bool:
-    return re.search(rf"\b(FROM|JOIN)\s+{other}\b", text) is not None
-
-
-def expanded(name: str) -> str:
-    """The statement with every query it reads inlined as a CTE."""
-    text = _body(name)
-    needed: list[str] = []
-
-    def visit(t: str) -> None:
-        for other in SHARED:
-            if other != name and other not in needed and _uses(t, other):
-                visit(_body(other))
-                needed.append(other)
-
-    visit(text)
-    if not needed:
-        return text
-    ctes = ",\n".join(f"{n} AS (\n{_body(n)}\n)" for n in needed)
-    return f"WITH {ctes}\nSELECT * FROM (\n{text}\n)"
+def over_tables() -> dict[str, str]:
+    """The statements that read input tables alone."""
+    return {name: load(name) for name in names() if not reads(name)}
