@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import words
 from tillroll.llm.tables import corpus_table
-from tillroll.workspace import scratch_dir
+from tillroll.workspace import materialise, scratch_dir
 
 # Smallest share of all words that a word of a stored pair has, and that a
 # stored pair has: at most 100,000 words and 5,000,000 pairs.
@@ -31,7 +31,7 @@ LEVEL = 1.25
 # For each stored level; with three probes about one in 150 answers is wrong.
 BITS_PER_ENTRY = 12
 PROBES = 3
-SEGMENT_BYTES = 16_000_000
+SEGMENT_BYTES = 8_000_000
 _END = np.uint64(0x5851F42D4C957F2D)
 _SEGMENT = "segment long, doc_ids array<long>, ends array<long>, learned array<boolean>, vocabulary binary, codes binary"
 
@@ -168,11 +168,11 @@ def score_documents(documents: DataFrame) -> DataFrame:
     (by word pairs).  A null or empty text has just the end word.  Other columns are ignored.
     """
     spark = documents.sparkSession
-    path = f"{scratch_dir(spark)}/segments"
-    _segments(documents).write.option("compression", "zstd").parquet(path)
-    segments = spark.read.schema(_SEGMENT).parquet(path)
+    folder = scratch_dir(spark)
+    _segments(documents).write.option("compression", "zstd").parquet(f"{folder}/segments")
+    segments = spark.read.schema(_SEGMENT).parquet(f"{folder}/segments")
     wanted = _word_counts(segments)
-    counts = wanted.groupBy("word").agg(F.sum("n").alias("c"))
+    counts = materialise(wanted.groupBy("word").agg(F.sum("n").alias("c")), f"{folder}/words")
     total, distinct = counts.where("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("c")).first()
     rows = counts.where(F.col("c") >= max(1, WORD_SHARE * total)).toPandas().sort_values("word")
     known = rows.word.to_numpy(dtype=np.int64).view(np.uint64)
@@ -229,6 +229,8 @@ def score_documents(documents: DataFrame) -> DataFrame:
                      pa.array(np.add.reduceat((c > 0)[codes].astype(np.int64), starts)), pa.array(np.full(n, total, dtype=np.int64)),
                      pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(best, starts))],
                     [c.split()[0] for c in schema.split(", ")])
+            del batch, found, row
+            pa.default_memory_pool().release_unused()
 
     answers = (wanted.drop("n").join(counts, "word").groupBy("segment")
                .agg(F.collect_list(F.struct("word", "c")).alias("counts")))

@@ -100,6 +100,7 @@ def chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.nda
         end = min(end, n)
         yield at, end, data[bounds[at]:bounds[end]], bounds[at:end + 1] - bounds[at]
         at = end
+    pa.default_memory_pool().release_unused()  # idle workers would keep it
 
 
 def shingles(hashes: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
