@@ -200,12 +200,13 @@ def score_documents(documents: DataFrame) -> DataFrame:
         pair_filter, left = model.value
         for batch in rows:
             for k in range(batch.num_rows):
-                found = batch.column(5)[k].values
+                found = batch.column("counts")[k].values
                 row = batch.slice(k, 1).drop_columns(["counts"]).to_pylist()[0]
-                vocabulary, codes, ends, _ = _arrays(row)
-                # The counts come in any order.
+                # The counts come in any order, and together they are the vocabulary.
                 word, c = (found.field(f).to_numpy() for f in ("word", "c"))
-                c = c[np.argsort(word.view(np.uint64))]
+                order = np.argsort(word.view(np.uint64))
+                c = c[order]
+                vocabulary, codes, ends, _ = _arrays(row | {"vocabulary": word.view(np.uint64)[order]})
                 single = np.log10((c + 1) / (total + distinct + 1))
                 base = single[codes]
                 best = base.copy()
@@ -235,7 +236,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
     answers = (wanted.drop("n").join(counts, "word").groupBy("segment")
                .agg(F.collect_list(F.struct("word", "c")).alias("counts")))
     return (segments.join(answers, "segment")
-            .select("doc_ids", "ends", "learned", "vocabulary", "codes", "counts").mapInArrow(batches, schema))
+            .select("doc_ids", "ends", "learned", "codes", "counts").mapInArrow(batches, schema))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
