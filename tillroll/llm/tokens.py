@@ -8,6 +8,7 @@ new ones.  That holds for tokenizers which drop white space.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 from pyspark import Broadcast
@@ -39,11 +40,17 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
         return spark.sparkContext.broadcast(f.read())
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(content: str) -> Tokenizer:
+    """A worker reads the tokenizer once; that takes longer than a small task."""
+    return Tokenizer.from_str(content)
+
+
 class TextEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids."""
 
     def __init__(self, content: str):
-        self._tokenizer = Tokenizer.from_str(content)
+        self._tokenizer = _tokenizer(content)
         self._pieces: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
         self._earlier: dict[str, bytes] = {}
