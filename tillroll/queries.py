@@ -163,7 +163,8 @@ def orphan_sales_skus(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("sid_country", "sid_sku")
             .agg(F.count(F.lit(1)).alias("sales_rows"),
                  F.sum("f_sal_amt_wo_tax").alias("turnover"))
-            .join(usable, "sid_sku", "left_anti"))
+            .join(usable, "sid_sku", "left_anti")
+            .select("sid_country", "sid_sku", "sales_rows", "turnover"))
 
 
 # --- product hierarchies ----------------------------------------------------------
