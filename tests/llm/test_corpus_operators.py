@@ -220,6 +220,15 @@ def test_replies_follow_what_they_quote(spark):
         (1, 3): (1, 0, 2, "Good."), (1, 4): (None, 4, 0, "Hello"), (2, None): (None, None, None, ""), (3, 0): (None, 0, 0, "x")}
 
 
+def test_long_threads_are_followed_to_their_beginning(spark):
+    # A made-up exchange in which each message quotes the one before, but for every 700th.
+    n = 1_500
+    text = [f"line {k}" if k % 700 == 0 else f"> line {k - 1}\nline {k}" for k in range(n)]
+    messages = spark.createDataFrame([(1, k, "user", t) for k, t in enumerate(text)], "conv_id long, turn long, role string, text string")
+    found = {r.turn: (r.thread, r.depth, r.text) for r in reply_ordered(messages).collect()}
+    assert found == {k: (k - k % 700, k % 700, f"line {k}") for k in range(n)}
+
+
 def test_language_of_unseen_texts(spark, none):
     # Made-up sentences from the commonest words of two languages.
     words = {"en": "the of and to in that is was for with this from have which".split(),

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Turns of a conversation whose replies are followed at once.
+BLOCK_TURNS = 128
+
 _MARKS = r"^\s*((?:>\s?)*)"
 
 
@@ -30,30 +33,46 @@ def _lines(level: Column) -> Column:
     return F.filter(lines, lambda x: (quote_level(x) == level) & (F.trim(F.regexp_replace(x, _MARKS, "")) != ""))
 
 
-def _link(messages: DataFrame) -> DataFrame:
-    """Each message with reply_to, the turn of the latest message that it quotes."""
+def _replies(messages: DataFrame) -> DataFrame:
+    """Every (conv_id, turn) with reply_to, the turn of the latest message that it quotes."""
     written = (messages.where("turn is not null")
                .select("conv_id", "turn", F.explode(F.array_distinct(F.transform(_lines(F.lit(0)), passage_key))).alias("passage"))
-               .groupBy("conv_id", "passage").agg(F.min("turn").alias("source")))
+               .groupBy("conv_id", "passage").agg(F.min("turn").alias("reply_to")))
     quoted = messages.select("conv_id", "turn", F.explode(F.array_distinct(F.transform(_lines(F.lit(1)), passage_key))).alias("passage"))
-    replies = (quoted.join(written, ["conv_id", "passage"]).where("source < turn")
-               .groupBy("conv_id", "turn").agg(F.max("source").alias("reply_to")))
-    return messages.join(replies, ["conv_id", "turn"], "left")
+    replies = quoted.join(written, ["conv_id", "passage"]).where("reply_to < turn").select("conv_id", "turn", "reply_to")
+    return (messages.select("conv_id", "turn", F.lit(None).cast("long").alias("reply_to")).unionByName(replies)
+            .where("conv_id is not null and turn is not null")
+            .groupBy("conv_id", "turn").agg(F.max("reply_to").alias("reply_to")))
 
 
 def _threads(turns: DataFrame) -> DataFrame:
-    """For each (conv_id, turn, reply_to) the turn that its thread begins with and
-    the number of replies in between, by doubling the steps each round."""
-    known = turns.select("conv_id", "turn", F.coalesce("reply_to", "turn").alias("thread"),
-                         F.when(F.col("reply_to").isNull(), 0).otherwise(1).cast("long").alias("depth")).checkpoint()
-    while True:
-        above = known.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("next"), F.col("depth").alias("more"))
-        moved = (known.join(above, ["conv_id", "thread"])
-                 .select("conv_id", "turn", F.col("next").alias("thread"), (F.col("depth") + F.col("more")).alias("depth"),
-                         (F.col("next") != F.col("thread")).alias("moved")).checkpoint())
-        known = moved.drop("moved")
-        if moved.where("moved").isEmpty():
-            return known
+    """Each (conv_id, turn, reply_to) with the turn that its thread begins with and the
+    number of replies in between.
+
+    Replies are followed within blocks of turns first, which settles most conversations.  Those
+    that lead out of a block are then followed by joins, twice as far each time.
+    """
+    def follow(done: Column, m: Column) -> Column:
+        above = F.get(F.filter(done, lambda d: d.turn == m.reply_to), F.lit(0))
+        depth = F.when(m.reply_to.isNull(), 0).otherwise(F.coalesce(above.depth, F.lit(0)) + 1)
+        return F.concat(done, F.array(F.struct(m.turn.alias("turn"), m.reply_to.alias("reply_to"),
+                                               F.coalesce(above.thread, m.reply_to, m.turn).alias("thread"),
+                                               depth.cast("long").alias("depth"))))
+
+    block = F.floor(F.col("turn") / BLOCK_TURNS)
+    nothing = F.array().cast("array<struct<turn: bigint, reply_to: bigint, thread: bigint, depth: bigint>>")
+    known = (turns.groupBy("conv_id", block.alias("block"))
+             .agg(F.array_sort(F.collect_list(F.struct("turn", "reply_to"))).alias("turns"))
+             .select("conv_id", "block", F.inline(F.aggregate("turns", nothing, follow)))
+             .withColumn("open", F.floor(F.col("thread") / BLOCK_TURNS) != F.col("block")).drop("block").checkpoint())
+    while not known.where("open").isEmpty():
+        above = known.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("next"),
+                             F.col("depth").alias("more"), F.col("open").alias("still"))
+        moved = (known.where("open").join(above, ["conv_id", "thread"])
+                 .select("conv_id", "turn", "reply_to", F.col("next").alias("thread"),
+                         (F.col("depth") + F.col("more")).alias("depth"), F.col("still").alias("open")))
+        known = known.where("not open").unionByName(moved).checkpoint()
+    return known.drop("open")
 
 
 def reply_ordered(messages: DataFrame) -> DataFrame:
@@ -69,10 +88,8 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     Other columns are ignored.
     """
     messages = messages.select("conv_id", F.col("turn").cast("long"), "role", "text").distinct()
-    turns = _link(messages).groupBy("conv_id", "turn").agg(F.max("reply_to").alias("reply_to"))
-    turns = turns.where("conv_id is not null and turn is not null").checkpoint()
     own = F.array_join(F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: quote_level(x) == 0), "\n")
     role = F.coalesce("role", F.lit("user"))
-    return (messages.join(turns.join(_threads(turns), ["conv_id", "turn"]), ["conv_id", "turn"], "left")
+    return (messages.join(_threads(_replies(messages)), ["conv_id", "turn"], "left")
             .select("conv_id", "thread", "depth", "turn", "reply_to", role.alias("role"), F.trim(own).alias("text"))
             .withColumn("chat", F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text")))
