@@ -10,7 +10,8 @@ from tillroll.plans.propensity import TARGETS, segment_propensity
 LINE_SCHEMA = ("country string, transaction_id string, prd_sku_code string, client_id string, "
                "store_id string, transaction_date date, caht double, uvc double, "
                "flag_promotion int")
-SEGMENT_SCHEMA = "country string, client_id string, segmentation_desc string, segment_desc string"
+SEGMENT_SCHEMA = ("country string, client_id string, segmentation_desc string, segment_desc string, "
+                  "cust_segmentation_validity_start_date date, cust_segmentation_validity_end_date date")
 
 
 def build(spark, customers=600, seed=3):
@@ -31,10 +32,12 @@ def build(spark, customers=600, seed=3):
                                f"st{c % 4}", day, round(rng.uniform(1, 20), 2), 1.0, promo))
         if c % 10:  # one customer in ten has no published segment
             segments.append((country, client, "CHURN", "High" if churner else
-                             rng.choice(["Low", "Medium"])))
+                             rng.choice(["Low", "Medium"]), date(2022, 1, 1), None))
+            # Everybody was at risk once; that is over.
+            segments.append((country, client, "CHURN", "High", date(2020, 1, 1), date(2021, 12, 31)))
             segments.append((country, client, "PRICE_SENSITIVITY",
                              rng.choice(["Sensitive", "Very sensitive"]) if sensitive
-                             else rng.choice(["Insensitive", "Neutral"])))
+                             else rng.choice(["Insensitive", "Neutral"]), date(2022, 1, 1), None))
     # Anonymous baskets are never scored.
     lines.append(("ES", "anon_1", "S1", "-1", "st0", end, 5.0, 1.0, 0))
     return (spark.createDataFrame(lines, LINE_SCHEMA),

@@ -84,11 +84,15 @@ def behaviour_features(lines: DataFrame, as_of: str) -> DataFrame:
         F.datediff("last_date", "first_date").cast("double").alias("tenure_days"))
 
 
-def segment_labels(segments: DataFrame, target: Target) -> DataFrame:
-    """1 for customers holding a positive segment of the target's type, 0 for
-    the other members of that type; customers outside the type stay unlabelled."""
+def segment_labels(segments: DataFrame, target: Target, as_of: str) -> DataFrame:
+    """1 for customers holding a positive segment of the target's type on
+    ``as_of``, 0 for that day's other members of that type; customers outside
+    the type stay unlabelled."""
+    day, end = F.lit(as_of).cast("date"), F.col("cust_segmentation_validity_end_date")
     return (segments.where((F.col("segmentation_desc") == target.segmentation)
-                           & F.col("client_id").isNotNull())
+                           & F.col("client_id").isNotNull()
+                           & (F.col("cust_segmentation_validity_start_date") <= day)
+                           & (end.isNull() | (end >= day)))
             .groupBy("country", "client_id")
             .agg(F.max(F.col("segment_desc").isin(list(target.positive)).cast("int"))
                  .cast("double").alias("label")))
@@ -111,13 +115,14 @@ def _pipeline(reg: float) -> Pipeline:
     ])
 
 
-def score_target(features: DataFrame, segments: DataFrame, target: Target,
+def score_target(features: DataFrame, segments: DataFrame, target: Target, as_of: str,
                  reg: float = 0.01) -> DataFrame:
-    """Fit one target on the labelled customers outside the held-out set and
+    """Fit one target on the customers labelled on ``as_of`` outside the held-out set and
     score every customer, with the area under ROC on the held-out set (NULL
     when no held-out customer is labelled; NULL scores when none is labelled
     for training)."""
-    labelled = (features.join(segment_labels(segments, target), ["country", "client_id"], "left")
+    labels = segment_labels(segments, target, as_of)
+    labelled = (features.join(labels, ["country", "client_id"], "left")
                 .withColumn("held_out", holdout_flag()))
     train = labelled.where(F.col("label").isNotNull() & ~F.col("held_out"))
     if train.isEmpty():
@@ -164,7 +169,7 @@ def segment_propensity(lines: DataFrame, segments: DataFrame, as_of: str,
     features = behaviour_features(lines, as_of)
     if features_path is not None:
         features = materialise(features, features_path)
-    out = [score_target(features, segments, t, reg) for t in targets]
+    out = [score_target(features, segments, t, as_of, reg) for t in targets]
     union = out[0]
     for df in out[1:]:
         union = union.unionByName(df)
