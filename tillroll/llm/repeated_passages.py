@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import words
 from tillroll.llm.tables import corpus_table
+from tillroll.workspace import materialise, scratch_dir
+
+# Largest share of all repeated runs that one task takes, so at most 1000 runs are dealt over several.
+TASK_SHARE = 1e-3
 
 _CLOSING = np.zeros(256, dtype=bool)
 _CLOSING[[*b".!?"]] = True
@@ -74,9 +78,17 @@ def repeated_spans(documents: DataFrame, min_words: int) -> DataFrame:
 
     runs = (documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
             .mapInArrow(batches, "doc_id long, run long, first_byte int, end_byte int, again boolean"))
-    owners = (runs.groupBy("run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), F.max("again").alias("twice"))
-              .where("owner < last or twice").select("run", "owner"))
-    return runs.join(owners, "run").where("doc_id > owner or again").select("doc_id", "first_byte", "end_byte")
+    owners = (runs.groupBy("run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), F.max("again").alias("twice"),
+                                       F.count("run").alias("n"))
+              .where("owner < last or twice").select("run", "owner", "n"))
+    owners = materialise(owners, f"{scratch_dir(documents.sparkSession)}/owners")
+    total = owners.agg(F.sum("n")).first()[0] or 0
+    owners = owners.withColumn("parts", F.ceil(F.col("n") / max(1.0, TASK_SHARE * total)).cast("long"))
+    # A run that very many documents share is dealt over several tasks.
+    dealt = runs.join(F.broadcast(owners.where("parts > 1").select("run", "parts")), "run", "left").withColumn(
+        "part", F.coalesce(F.pmod(F.xxhash64("doc_id", "first_byte"), "parts"), F.lit(0).cast("long")))
+    owners = owners.select("run", "owner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    return dealt.join(owners, ["run", "part"]).where("doc_id > owner or again").select("doc_id", "first_byte", "end_byte")
 
 
 def _cut(text: str | None, spans: np.ndarray | None) -> str | None:
