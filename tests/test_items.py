@@ -8,7 +8,7 @@ import pytest
 from tillroll.operators import baskets as B
 from tillroll.operators import hierarchy as H
 
-ITEMS = ("prd_item_code string, prd_item_unique_code string, prd_sku_unique_code string, "
+ITEMS = ("country string, prd_item_code string, prd_item_unique_code string, prd_sku_unique_code string, "
          "item_creation_date date, item_int_date date, item_discontinuation_date date")
 CREATED, INTEGRATED = date(1989, 6, 1), date(1990, 1, 1)
 
@@ -24,15 +24,15 @@ def scope_df(spark, rows):
 
 def test_repaired_keys(spark):
     items = spark.createDataFrame([
-        ("00000000000042", "HU_42", "HU_OLD_-1_00000042_1989-06-01", CREATED, INTEGRATED, None),
+        ("HU", "00000000000042", "HU_42", "HU_OLD_-1_00000042_1989-06-01", CREATED, INTEGRATED, None),
         # every occurrence is replaced, also inside other tokens
-        ("00000000000007", "HU_7", "OLD_OLD_x_007_1989-06-01", CREATED, INTEGRATED,
+        ("HU", "00000000000007", "HU_7", "OLD_OLD_x_007_1989-06-01", CREATED, INTEGRATED,
          date(2000, 1, 1)),
         # discontinued before the run date: not active
-        ("00000000000005", "HU_5", "HU_OLD_-1_005_1989-06-01", CREATED, INTEGRATED,
+        ("HU", "00000000000005", "HU_5", "HU_OLD_-1_005_1989-06-01", CREATED, INTEGRATED,
          date(1999, 12, 31)),
         # active but no SKU has the repaired key
-        ("00000000000009", "HU_9", "HU_OLD_-1_009_1989-06-01", CREATED, INTEGRATED, None),
+        ("HU", "00000000000009", "HU_9", "HU_OLD_-1_009_1989-06-01", CREATED, INTEGRATED, None),
     ], ITEMS)
     skus = spark.createDataFrame([("42", "HU_NEW_-1_42_1990-01-01"), ("7", "NEW_NEW_x_7_1990-01-01"),
                                   ("5", "HU_NEW_-1_5_1990-01-01")],
@@ -48,7 +48,7 @@ def test_repaired_keys(spark):
 
 def test_repaired_key_needs_an_integer_token(spark):
     items = spark.createDataFrame(
-        [("1", "HU_1", "HU_OLD_-1_abc_1989-06-01", CREATED, INTEGRATED, None)], ITEMS)
+        [("HU", "1", "HU_1", "HU_OLD_-1_abc_1989-06-01", CREATED, INTEGRATED, None)], ITEMS)
     skus = spark.createDataFrame([("1", "HU_NEW_-1_1_1990-01-01")],
                                  "prd_sku_code string, prd_sku_unique_code string")
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
@@ -58,14 +58,14 @@ def test_repaired_key_needs_an_integer_token(spark):
 def test_active_item_scope(spark):
     scope = scope_df(spark, [("HU", "HU_S1"), ("ES", "ES_S2")])
     items = spark.createDataFrame([
-        ("P1", "HU_I1", "HU_S1", CREATED, INTEGRATED, None),
-        ("P1", "HU_I1", "HU_S1", CREATED, INTEGRATED, None),           # repeated row
-        ("P2", "HU_I2", "HU_S1", CREATED, INTEGRATED, date(2000, 1, 1)),
-        ("P3", "HU_I3", "HU_S1", CREATED, INTEGRATED, date(1999, 1, 1)),  # inactive
-        ("P4", "ES_I4", "ES_S9", CREATED, INTEGRATED, None),           # SKU not in scope
+        ("HU", "P1", "HU_I1", "HU_S1", CREATED, INTEGRATED, None),
+        ("HU", "P1", "HU_I1", "HU_S1", CREATED, INTEGRATED, None),           # repeated row
+        ("HU", "P2", "HU_I2", "HU_S1", CREATED, INTEGRATED, date(2000, 1, 1)),
+        ("HU", "P3", "HU_I3", "HU_S1", CREATED, INTEGRATED, date(1999, 1, 1)),  # inactive
+        ("ES", "P4", "ES_I4", "ES_S9", CREATED, INTEGRATED, None),           # SKU not in scope
     ], ITEMS)
-    skus = spark.createDataFrame([("S1", "HU_S1"), ("S2", "ES_S2")],
-                                 "prd_sku_code string, prd_sku_unique_code string")
+    skus = spark.createDataFrame([("HU", "S1", "HU_S1"), ("ES", "S2", "ES_S2")],
+                                 "country string, prd_sku_code string, prd_sku_unique_code string")
     df = H.active_item_scope(scope, items, skus, "2000-01-01")
     got = sorted((r["prd_sku_unique_code"], r["product_id"], r["prd_item_unique_code"],
                   r["prd_sku_code"]) for r in df.collect())

@@ -122,21 +122,21 @@ def active_items(items: DataFrame, as_of: str | None = None) -> DataFrame:
     """Distinct items never discontinued, or discontinued on or after ``as_of``."""
     end = F.col("item_discontinuation_date")
     return (items.where(end.isNull() | (F.to_date(end) >= as_of_date(as_of)))
-            .select("prd_item_code", "prd_item_unique_code", "prd_sku_unique_code").distinct())
+            .select("country", "prd_item_code", "prd_item_unique_code", "prd_sku_unique_code").distinct())
 
 
 def active_item_scope(scope: DataFrame, items: DataFrame, skus: DataFrame,
                       as_of: str | None = None) -> DataFrame:
     """The scope extended with each SKU's active items.
 
-    SKU keys embed their country, so items, SKUs and scope meet on the key
-    alone.  A SKU without an active item drops out; one with several active
-    items gives several rows.
+    Items, SKUs and scope meet on country and SKU key.  A SKU without an
+    active item drops out; one with several active items gives several rows.
     """
     live = active_items(items, as_of).select(
-        F.col("prd_item_code").alias("product_id"), "prd_item_unique_code", "prd_sku_unique_code")
-    codes = skus.select("prd_sku_unique_code", "prd_sku_code")
-    return (scope.join(live, "prd_sku_unique_code").join(codes, "prd_sku_unique_code")
+        "country", F.col("prd_item_code").alias("product_id"), "prd_item_unique_code", "prd_sku_unique_code")
+    codes = skus.select("country", "prd_sku_unique_code", "prd_sku_code").distinct()
+    keys = ["country", "prd_sku_unique_code"]
+    return (scope.join(live, keys).join(codes, keys)
             .select(*SCOPE_COLUMNS, "product_id", "prd_item_unique_code", "prd_sku_code")
             .distinct())
 

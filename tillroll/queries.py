@@ -20,8 +20,11 @@ from tillroll.operators.joins import bounded_broadcast
 from tillroll.operators import products as P
 from tillroll.operators import stores as S
 from tillroll.operators.customers import customer_segments as segments_of
+from tillroll.operators.customers import segment_migration
 from tillroll.plans import basket_reports as R
+from tillroll.plans import margin_reviews as MR
 from tillroll.plans import purchasing as PR
+from tillroll.plans import range_reviews as RR
 from tillroll.plans import runs
 from tillroll.rules import (
     DEFAULT_COUNTRIES, DEFAULT_SINCE, MARKET_CURRENCY, all_markets,
@@ -100,6 +103,14 @@ def category_margin_rates(spark: SparkSession, root: str) -> DataFrame:
     return PR.category_margin_rates(purchasing_report(spark, root))
 
 
+def supplier_margin_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return MR.supplier_gaps(purchasing_report(spark, root), missing_exchange_rates(spark, root))
+
+
+def margin_change_drivers(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:
+    return MR.margin_drivers(purchasing_report(spark, root), year)
+
+
 def conformed_products(spark: SparkSession, root: str) -> DataFrame:
     x = _x(spark, root)
     return P.conform_products(x.products, x.lu_sku, all_markets())
@@ -198,6 +209,12 @@ def multi_row_scope_skus(spark: SparkSession, root: str) -> DataFrame:
     return H.multi_row_scope(scope_plan(spark, root))
 
 
+def active_item_scope(spark: SparkSession, root: str) -> DataFrame:
+    """The scope with every SKU's items that are on sale at the run date."""
+    x = _x(spark, root)
+    return H.active_item_scope(scope_plan(spark, root), x.d_product_item, x.d_product_sku, RUN_DATE)
+
+
 # --- baskets -------------------------------------------------------------------
 
 def lines_plan(spark: SparkSession, root: str, **options) -> DataFrame:
@@ -228,6 +245,27 @@ def basket_lines_sale_date(spark: SparkSession, root: str) -> DataFrame:
     return lines_plan(spark, root, countries=hu, date_basis="sale")
 
 
+def basket_lines_item_scope(spark: SparkSession, root: str) -> DataFrame:
+    x = _x(spark, root)
+    return B.item_scoped_lines(x.f_basket_detail, x.f_basket_header, x.d_basket_status,
+                               active_item_scope(spark, root))
+
+
+def assortment_abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    return RR.abc_classes(basket_lines_distinct_scope(spark, root))
+
+
+def store_space_productivity(spark: SparkSession, root: str) -> DataFrame:
+    x = _x(spark, root)
+    return RR.space_productivity(lines_plan(spark, root), x.d_site, x.d_site_activity_surface)
+
+
+def category_demand_forecast(spark: SparkSession, root: str, cutoff: str = "2022-10-31") -> DataFrame:
+    """Weekly units of each category in the eight weeks from the cutoff on."""
+    weekly = RR.weekly_category_units(lines_plan(spark, root), scope_plan(spark, root))
+    return RR.category_forecast(weekly, cutoff)
+
+
 def valid_basket_status(spark: SparkSession, root: str) -> DataFrame:
     return B.valid_baskets(_x(spark, root).d_basket_status)
 
@@ -311,6 +349,11 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     return replaced_table(spark, root, "segmentation", segments_plan(spark, root))
 
 
+def customer_segment_migration(spark: SparkSession, root: str, before: str = "2022-01-01",
+                               after: str = "2022-12-01") -> DataFrame:
+    return segment_migration(segments_plan(spark, root), before, after)
+
+
 def open_sites_since(spark: SparkSession, root: str) -> DataFrame:
     return S.open_since(_x(spark, root).d_site_lifecycle)
 

@@ -127,10 +127,6 @@ def join_path(*parts: str) -> str:
 
 # --- tables ----------------------------------------------------------------
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace a whole Parquet table, also with zero rows (the schema is kept)."""
-    df.write.mode("overwrite").parquet(path)
-
 
 def _sql_literal(value) -> str:
     if isinstance(value, bool):
@@ -198,17 +194,6 @@ def clear_partitions(spark: SparkSession, path: str, schema_of: DataFrame, colum
         spark.catalog.dropTempView(source)
 
 
-def overwrite_partitions(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Replace the partitions that ``df`` has rows for, leaving all others.
-
-    ``df`` is first written to a staging folder inside the table (hidden from
-    readers by its leading underscore), so that it may be computed from the
-    table's own current rows; the staging folder is removed afterwards.
-    """
-    staging, staged = stage_rows(df, path)
-    publish_staged(staged, staging, path, columns)
-
-
 def stage_rows(df: DataFrame, path: str) -> tuple[str, DataFrame]:
     """Write ``df`` to a new staging folder inside the table at ``path``
     (hidden from readers by its leading underscore) and read it back."""

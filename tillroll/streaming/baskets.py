@@ -29,6 +29,7 @@ from tillroll.operators.baskets import (
     status_facts,
 )
 from tillroll.operators.joins import bounded_broadcast
+from tillroll.plans.incremental import lines_schema
 from tillroll.rules import DEFAULT_COUNTRIES, DEFAULT_SINCE, CountryRule
 from tillroll.sources.sinks import FileSystem, join_path
 
@@ -78,7 +79,7 @@ def store_day_sales_stream(spark: SparkSession, detail_source: str, detail_schem
 def basket_line_totals(spark: SparkSession, output: str) -> DataFrame:
     """Current basket lines: the re-aggregation of all batches' partial lines."""
     if not FileSystem(spark, output).exists(output):
-        return None
+        return spark.createDataFrame([], lines_schema(spark))
     return (spark.read.parquet(output).groupBy(*LINE_KEYS)
             .agg(F.sum("caht").alias("caht"), F.sum("cattc").alias("cattc"),
                  F.sum("uvc").alias("uvc"), F.sum("reward").alias("reward"))
