@@ -184,6 +184,17 @@ def test_base_scores_are_exact_and_pairs_help(spark, documents, rows, none):
     assert scoring.score_documents(none).count() == 0
 
 
+def test_rare_pairs_of_a_large_corpus_count(spark):
+    # Made-up texts: one word very often, and a pair that occurs twice beside it.
+    learned = [k for k in range(20) if not scoring.is_held_out(k)][:3]
+    asked = [k for k in range(99) if scoring.is_held_out(k)][:2]
+    texts = ["often " * 600_000, "rare pair", "rare pair", "rare pair", "pair rare"]
+    rows = spark.createDataFrame(list(zip(learned + asked, texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in scoring.score_documents(rows).collect()}
+    seen, unseen = (found[k] for k in asked)
+    assert math.isclose(seen.base_score, unseen.base_score) and seen.score > unseen.score + 2
+
+
 def test_page_text_leaves_out_everything_around_the_article(spark):
     page = ("<html><head><title>T</title><script>var a='</p>'</script></head><body><nav><ul><li><a href=/x>Menu</a></li></ul></nav>"
             "<div class='ad'>Buy this</div><article><h1>Head &amp; line {0}</h1><p>First <b>bold\n text.<br><p>Second <a href=y>link</a>.</article>"

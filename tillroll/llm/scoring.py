@@ -4,9 +4,9 @@ The filter holds word pairs together with a level of their count: a pair of leve
 n is in it n times, as (pair, 1) to (pair, n).  Asking for one level after
 another until one is missing gives the count back, on a logarithmic scale.
 
-Words count exactly, by a join.  Pairs that make up too small a share of the corpus
-are not stored, which bounds the filter at any corpus size; their probability
-comes from the word alone, with the weight that the stored pairs leave.
+Words count exactly, by a join.  Every pair is stored.  The filter is cut into slices
+by the pairs' hashes, and their number grows with the corpus, so each stays small.
+A slice is built and asked where its pairs meet; only the levels travel back.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from tillroll.llm import words
 from tillroll.llm.tables import corpus_table
 from tillroll.workspace import materialise, scratch_dir
 
-# Smallest share of all words that a word of a stored pair has, and that a
-# stored pair has: at most 100,000 words and 5,000,000 pairs.
-WORD_SHARE = 1e-5
-PAIR_SHARE = 2e-7
+# Words of the corpus for each slice of the filter, and so its most pairs.
+SLICE_WORDS = 250_000
+# How many words' worth of single-word probability is mixed into what follows a word.
+PRIOR = 300.0
 LEVEL = 1.25
 # For each stored level; with three probes about one in 150 answers is wrong.
 BITS_PER_ENTRY = 12
@@ -97,34 +97,61 @@ def _word_counts(segments: DataFrame) -> DataFrame:
     return segments.mapInArrow(batches, "segment long, word long, n long")
 
 
-def _pairs(codes: np.ndarray, ends: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of words that follow another in their document, both frequent, and the pair as one number."""
-    ok = frequent[codes]
-    ok[1:] &= frequent[codes[:-1]]
-    ok[np.concatenate([[0], ends[:-1]])] = False
-    at = np.flatnonzero(ok)
-    return at, codes[at - 1].astype(np.int64) << 32 | codes[at]
+def _pairs(vocabulary: np.ndarray, codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of words that follow another in their document, the sorted hashes of
+    all such pairs, and each place's hash among them."""
+    follows = np.ones(len(codes), dtype=bool)
+    follows[np.concatenate([[0], ends[:-1]])] = False
+    at = np.flatnonzero(follows)
+    first = vocabulary * np.uint64(3)
+    hashes, back = np.unique(words.mix(first[codes[at - 1]] + words.mix(vocabulary)[codes[at]]), return_inverse=True)
+    return at, hashes, back
 
 
-def _pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return words.mix(first * np.uint64(3) + words.mix(second))
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of runs of values, one binary for each run."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _pair_counts(segments: DataFrame, frequent) -> DataFrame:
-    """Pairs of frequent words in the documents learned from."""
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = frequent.value[0]
+def _unpacked(column: pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of binaries, and the bounds of each one's."""
+    parts = [np.frombuffer(x.as_buffer(), kind) for x in column]
+    return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+
+
+def _pair_levels(segments: DataFrame, slices: int) -> DataFrame:
+    """For each segment and slice of the filter, the levels of the segment's pairs
+    in the order of their hashes, as bytes."""
+    def asked(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             for row in batch.to_pylist():
                 vocabulary, codes, ends, learned = _arrays(row)
-                at, pairs = _pairs(codes, ends, np.isin(vocabulary, known))
-                pairs, n = np.unique(pairs[learned[at]], return_counts=True)
-                first, second = vocabulary[pairs >> 32], vocabulary[pairs & 0xFFFFFFFF]
-                for a in range(0, len(n), 50_000):
-                    part = slice(a, a + 50_000)
-                    yield pa.RecordBatch.from_arrays([pa.array(x[part].view(np.int64)) for x in (first, second, n)], ["first", "second", "n"])
+                at, pairs, back = _pairs(vocabulary, codes, ends)
+                n = np.bincount(back[learned[at]], minlength=len(pairs)).astype("<u4")
+                # Slices are ranges of hashes, so each has a run of the sorted pairs.  A slice's pairs are
+                # few enough for the lower half of the hash to tell them apart, better than the filter does.
+                part = ((pairs >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
+                starts = np.flatnonzero(np.diff(part, prepend=-1))
+                bounds = np.append(starts, len(pairs))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(starts), row["segment"])), pa.array(part[starts]), _packed(pairs.astype("<u4"), bounds), _packed(n, bounds)],
+                    ["segment", "slice", "pairs", "n"])
+
+    def answered(rows: pa.Table) -> pa.Table:
+        pairs, bounds = _unpacked(rows["pairs"], "<u4")
+        pairs, back = np.unique(pairs, return_inverse=True)
+        n = np.bincount(back, _unpacked(rows["n"], "<u4")[0])
+        levels = np.zeros(len(n), dtype=np.int64)
+        levels[n > 0] = np.floor(np.log(n[n > 0]) / np.log(LEVEL) + 1e-9) + 1
+        stored = CountFilter(int(levels.sum()))
+        pairs = pairs.astype(np.uint64)
+        stored.add(pairs, levels)
+        return pa.table({"segment": rows["segment"], "slice": rows["slice"],
+                         "levels": _packed(stored.levels(pairs).astype(np.uint8)[back], bounds)})
 
-    return segments.mapInArrow(batches, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n"))
+    return (segments.mapInArrow(asked, "segment long, slice long, pairs binary, n binary")
+            .groupBy("slice").applyInArrow(answered, "segment long, slice long, levels binary"))
 
 
 class CountFilter:
@@ -174,34 +201,16 @@ def score_documents(documents: DataFrame) -> DataFrame:
     wanted = _word_counts(segments)
     counts = materialise(wanted.groupBy("word").agg(F.sum("n").alias("c")), f"{folder}/words")
     total, distinct = counts.where("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("c")).first()
-    rows = counts.where(F.col("c") >= max(1, WORD_SHARE * total)).toPandas().sort_values("word")
-    known = rows.word.to_numpy(dtype=np.int64).view(np.uint64)
-    order = np.argsort(known)
-    known, known_counts = known[order], rows.c.to_numpy(dtype=np.int64)[order]
-    frequent = spark.sparkContext.broadcast((known, known_counts))
-
-    least = max(1.0, PAIR_SHARE * total)
-    pairs = _pair_counts(segments, frequent).where(F.col("n") >= least).toPandas()
-    first, second = (pairs[c].to_numpy(dtype=np.int64).view(np.uint64) for c in ("first", "second"))
-    levels = np.floor(np.log(pairs.n.to_numpy(dtype=float) / least) / np.log(LEVEL) + 1e-9).astype(np.int64) + 1
-    stored = CountFilter(int(levels.sum()))
-    stored.add(_pair_hash(first, second), levels)
-    # What a word's stored followers leave to all others, in the pairs' terms and in single words'.
-    one, two = np.searchsorted(known, first), np.searchsorted(known, second)
-    taken = np.bincount(one, least * LEVEL ** (levels - 1) / known_counts[one] if len(one) else None, minlength=len(known))
-    alone = np.bincount(one, (known_counts[two] + 1) / (total + distinct + 1) if len(one) else None, minlength=len(known))
-    left = np.maximum(1 - taken, 1e-6) / np.maximum(1 - alone, 1e-6)
-    model = spark.sparkContext.broadcast((stored, left))
+    size = segments.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
+    levels = _pair_levels(segments, -(-size // SLICE_WORDS) or 1)
     schema = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
               "base_score double, score double")
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, known_counts = frequent.value
-        pair_filter, left = model.value
         for batch in rows:
             for k in range(batch.num_rows):
                 found = batch.column("counts")[k].values
-                row = batch.slice(k, 1).drop_columns(["counts"]).to_pylist()[0]
+                row = batch.slice(k, 1).drop_columns(["counts", "levels"]).to_pylist()[0]
                 # The counts come in any order, and together they are the vocabulary.
                 word, c = (found.field(f).to_numpy() for f in ("word", "c"))
                 order = np.argsort(word.view(np.uint64))
@@ -210,19 +219,11 @@ def score_documents(documents: DataFrame) -> DataFrame:
                 single = np.log10((c + 1) / (total + distinct + 1))
                 base = single[codes]
                 best = base.copy()
-                place = np.minimum(np.searchsorted(known, vocabulary), max(0, len(known) - 1))
-                common = known[place] == vocabulary if len(known) else np.zeros(len(vocabulary), bool)
-                # Behind a frequent word, single words weigh what its stored pairs leave.
-                after = np.flatnonzero(common[codes[:-1]]) + 1
-                after = after[~np.isin(after, ends[:-1])]
-                best[after] += np.log10(left[place[codes[after - 1]]])
-                at, pairs = _pairs(codes, ends, common)
-                pairs, back = np.unique(pairs, return_inverse=True)
-                before = pairs >> 32
-                level = pair_filter.levels(_pair_hash(vocabulary[before], vocabulary[pairs & 0xFFFFFFFF]))
-                chance = np.log10(np.minimum(1, least * LEVEL ** (level - 1.0) / c[before]))
-                there = level[back] > 0
-                best[at[there]] = chance[back][there]
+                at, _, back = _pairs(vocabulary, codes, ends)
+                parts = batch.column("levels")[k].values
+                level = _unpacked(parts.field("levels").take(np.argsort(parts.field("slice").to_numpy())), "u1")[0] if len(at) else back
+                often = np.where(level > 0, LEVEL ** (level - 1.0), 0)[back]
+                best[at] = np.log10((often + PRIOR * 10 ** base[at]) / (c[codes[at - 1]] + PRIOR))
                 starts = np.concatenate([[0], ends[:-1]])
                 n = len(ends)
                 yield pa.RecordBatch.from_arrays(
@@ -235,8 +236,9 @@ def score_documents(documents: DataFrame) -> DataFrame:
 
     answers = (wanted.drop("n").join(counts, "word").groupBy("segment")
                .agg(F.collect_list(F.struct("word", "c")).alias("counts")))
-    return (segments.join(answers, "segment")
-            .select("doc_ids", "ends", "learned", "codes", "counts").mapInArrow(batches, schema))
+    levels = levels.groupBy("segment").agg(F.collect_list(F.struct("slice", "levels")).alias("levels"))
+    return (segments.join(answers, "segment").join(levels, "segment", "left")
+            .select("doc_ids", "ends", "learned", "codes", "counts", "levels").mapInArrow(batches, schema))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
