@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.plans import runs
+from tillroll.sources.sinks import FileSystem
 from tillroll.sources.tables import Extract
 
 ROOT = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -50,6 +51,19 @@ def test_failed_write_keeps_the_old_table(spark, tmp_path):
     assert os.listdir(tmp_path) == ["transaction_esp"]
 
 
+def test_failed_publication_keeps_the_old_table(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "transaction_esp")
+    runs.write_counted(spark.range(5), path)
+    real = FileSystem.rename
+    # Made up for the test: the new table can't take its place.
+    monkeypatch.setattr(FileSystem, "rename", lambda self, src, dst: "staging" not in src and real(self, src, dst))
+    with pytest.raises(OSError, match="cannot rename"):
+        runs.write_counted(spark.range(7), path)
+    assert spark.read.parquet(path).count() == 5 and os.listdir(tmp_path) == ["transaction_esp"]
+    monkeypatch.undo()
+    assert runs.write_counted(spark.range(7), path) == 7 == spark.read.parquet(path).count()
+
+
 def test_wrong_input_stops_a_run_before_any_write(spark, tmp_path):
     class Renamed(Extract):
         def __call__(self, name):

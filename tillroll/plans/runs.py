@@ -27,7 +27,7 @@ from tillroll.operators.stores import store_master, store_typology
 from tillroll.plans.purchasing import product_margin
 from tillroll.rules import DEFAULT_COUNTRIES, DEFAULT_SINCE, FAMILIES, CountryRule, country
 from tillroll.schemas import violations
-from tillroll.sources.sinks import FileSystem, join_path
+from tillroll.sources.sinks import FileSystem, join_path, replace_table
 from tillroll.sources.tables import Extract
 
 log = logging.getLogger(__name__)
@@ -117,17 +117,10 @@ def family_result(family: str, inputs: RunInputs, rule: CountryRule,
 def write_counted(df: DataFrame, path: str) -> int:
     """Replace a Parquet table and return the rows written, counted during the write.
 
-    The rows are computed into a folder of their own first, so a failure on the
-    way leaves the old table as it is.
+    A failure on the way leaves the old table as it is.
     """
-    spark = df.sparkSession
-    staging = f"{path}._staging-{uuid.uuid4().hex[:12]}"
     seen = Observation(f"rows_{uuid.uuid4().hex[:12]}")
-    try:
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(staging)
-        spark.read.schema(df.schema).parquet(staging).write.mode("overwrite").parquet(path)
-    finally:
-        FileSystem(spark, staging).delete(staging)
+    replace_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
     return int(seen.get.get("rows", 0))
 
 

@@ -29,9 +29,9 @@ from tillroll.plans import runs
 from tillroll.rules import (
     DEFAULT_COUNTRIES, DEFAULT_SINCE, MARKET_CURRENCY, all_markets,
 )
-from tillroll.sources.sinks import join_path, replace_countries
+from tillroll.sources.sinks import join_path, replace_countries, replace_table
 from tillroll.sources.tables import Extract
-from tillroll.workspace import extract_tag, materialise, work_dir
+from tillroll.workspace import extract_tag, work_dir
 
 RUN_DATE = "2023-01-01"
 CODES = tuple(c.code for c in DEFAULT_COUNTRIES)
@@ -61,7 +61,9 @@ def margin_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def replaced_table(spark: SparkSession, root: str, family: str, df: DataFrame, country: str = "country") -> DataFrame:
     """Replace every country's partition of a result table and read it back."""
-    return materialise(df, join_path(output_root(spark, root, "tables"), family), (country,))
+    path = join_path(output_root(spark, root, "tables"), family)
+    replace_table(df, path, (country,))
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def product_margin(spark: SparkSession, root: str) -> DataFrame:

@@ -136,6 +136,33 @@ def _sql_literal(value) -> str:
     return "'" + str(value).replace("'", "''") + "'"
 
 
+def replace_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
+    """Replace a whole Parquet table by renaming.
+
+    The rows are written to a folder beside the table first.  Then the old table is set aside
+    and the new one takes its place; if that fails, the old one is put back.  It stays beside
+    the new one as ``_replaced-...``, because only what this run made is removed here.
+    """
+    fs = FileSystem(df.sparkSession, path)
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    token = uuid.uuid4().hex[:12]
+    staging, old = (join_path(parent, f"_{kind}-{name}-{token}") for kind in ("staging", "replaced"))
+    try:
+        df.write.partitionBy(*partition_by).parquet(staging)
+        existed = fs.exists(path)
+        if existed and not fs.rename(path, old):
+            raise OSError(f"cannot set {path} aside")
+        try:
+            if not fs.rename(staging, path):
+                raise OSError(f"cannot rename {staging} to {path}")
+        except Exception:
+            if existed and not fs.rename(old, path):
+                raise OSError(f"cannot put {path} back; it is kept as {old}")
+            raise
+    finally:
+        fs.delete(staging)
+
+
 def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable) -> None:
     """Replace exactly the chosen partitions of a table partitioned by ``column``.
 
