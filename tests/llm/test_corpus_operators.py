@@ -231,6 +231,16 @@ def test_replies_follow_what_they_quote(spark):
         (1, 3): (1, 0, 2, "Good."), (1, 4): (None, 4, 0, "Hello"), (2, None): (None, None, None, ""), (3, 0): (None, 0, 0, "x")}
 
 
+def test_replies_use_deeper_quotes_and_the_latest_original(spark):
+    # Made-up exchanges: only a deeper quote is left, and a short message comes twice.
+    messages = spark.createDataFrame([
+        (1, 0, "user", "Where to?"), (1, 1, "assistant", "North."), (1, 2, "user", ">> Where to?\nSouth."),
+        (1, 3, "user", "> North.\n>> South.\nNo."), (2, 0, "user", "ok"), (2, 1, "assistant", "Well."), (2, 2, "user", "ok"),
+        (2, 3, "assistant", "> ok\nDone."), (2, 4, "user", "> ok\nok")], "conv_id long, turn long, role string, text string")
+    found = {(r.conv_id, r.turn): r.reply_to for r in reply_ordered(messages).collect()}
+    assert {k: v for k, v in found.items() if v is not None} == {(1, 2): 0, (1, 3): 1, (2, 3): 2, (2, 4): 2}
+
+
 def test_long_threads_are_followed_to_their_beginning(spark):
     # A made-up exchange in which each message quotes the one before, but for every 700th.
     n = 1_500

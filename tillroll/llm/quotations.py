@@ -1,14 +1,14 @@
 """Conversations rebuilt from the passages that messages quote.
 
 Lines that begin with ``>`` are quoted, and each further ``>`` is one level deeper.  A quoted line
-is matched by the hash of its normalised text with the first message of the
+is matched by the hash of its normalised text with the latest earlier message of the
 conversation that wrote it itself.  The message replies to the latest one it
-quotes.  Everything runs as Spark expressions.
+quotes at the shallowest level that has an original.  Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Turns of a conversation whose replies are followed at once.
@@ -27,19 +27,19 @@ def passage_key(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(F.regexp_replace(F.regexp_replace(line, _MARKS, ""), r"\s+", " "))))
 
 
-def _lines(level: Column) -> Column:
-    """The text's lines that say something, at one quote level."""
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    return F.filter(lines, lambda x: (quote_level(x) == level) & (F.trim(F.regexp_replace(x, _MARKS, "")) != ""))
+def _passages() -> Column:
+    """Quote level and key of the text's lines that say something."""
+    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: F.trim(F.regexp_replace(x, _MARKS, "")) != "")
+    return F.array_distinct(F.transform(lines, lambda x: F.struct(quote_level(x).alias("level"), passage_key(x).alias("passage"))))
 
 
 def _replies(messages: DataFrame) -> DataFrame:
-    """Every (conv_id, turn) with reply_to, the turn of the latest message that it quotes."""
-    written = (messages.where("turn is not null")
-               .select("conv_id", "turn", F.explode(F.array_distinct(F.transform(_lines(F.lit(0)), passage_key))).alias("passage"))
-               .groupBy("conv_id", "passage").agg(F.min("turn").alias("reply_to")))
-    quoted = messages.select("conv_id", "turn", F.explode(F.array_distinct(F.transform(_lines(F.lit(1)), passage_key))).alias("passage"))
-    replies = quoted.join(written, ["conv_id", "passage"]).where("reply_to < turn").select("conv_id", "turn", "reply_to")
+    """Every (conv_id, turn) with reply_to, the turn of the message that it answers."""
+    earlier = Window.partitionBy("conv_id", "passage").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    replies = (messages.where("conv_id is not null and turn is not null").select("conv_id", "turn", F.inline(_passages()))
+               .withColumn("reply_to", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier))
+               .where("level > 0 and reply_to is not null")
+               .groupBy("conv_id", "turn").agg(F.max(F.struct(-F.col("level"), "reply_to")).reply_to.alias("reply_to")))
     return (messages.select("conv_id", "turn", F.lit(None).cast("long").alias("reply_to")).unionByName(replies)
             .where("conv_id is not null and turn is not null")
             .groupBy("conv_id", "turn").agg(F.max("reply_to").alias("reply_to")))
