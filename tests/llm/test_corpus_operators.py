@@ -93,6 +93,21 @@ def test_repeated_passages_stay_in_their_first_document(documents, rows, none):
     assert remove_repeated_passages(none).count() == 0
 
 
+def test_repeated_speech_and_unspaced_text_are_found(spark):
+    # Made-up speech and random Chinese characters between differing sentences of one line.
+    rng = random.Random(8)
+    def speech(n):
+        return " ".join(f'"{sentence(rng)}"' for _ in range(n))
+    def chinese(n):
+        return "".join("「" + "".join(chr(rng.randrange(0x4E00, 0x9F00)) for _ in range(12)) + "。」" for _ in range(n))
+    rows = []
+    for make, gap in ((speech, " "), (chinese, "")):
+        passage = make(5)
+        rows += [(gap.join([a, passage, b]), gap.join([a, b])) for a, b in ((make(1), make(1)) for _ in range(2))]
+    found = remove_repeated_passages(spark.createDataFrame([(k, t) for k, (t, _) in enumerate(rows)], "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {k: whole if k % 2 == 0 else rest for k, (whole, rest) in enumerate(rows)}
+
+
 def test_contamination_equals_brute_force(spark, documents, rows):
     items = [(1, rows[3][1]), (2, " ".join(rows[9][1].split()[2:20])), (3, "one"), (10, None), (11, "nowhere to be found")]
     windows = {}

@@ -23,24 +23,60 @@ from tillroll.workspace import materialise, scratch_dir
 # Largest share of all repeated runs that one task takes, so at most 1000 runs are dealt over several.
 TASK_SHARE = 1e-3
 
-_CLOSING = np.zeros(256, dtype=bool)
-_CLOSING[[*b".!?"]] = True
+
+
+def _codes(marks: str) -> dict[int, list[int]]:
+    """Marks as numbers made of their UTF-8 bytes, by their length."""
+    found = [m.encode() for m in marks]
+    return {n: [int.from_bytes(m) for m in found if len(m) == n] for n in (1, 2, 3)}
+
+
+_STOPS = _codes(".!?。！？．｡।॥؟۔።")
+_CLOSERS = _codes("\"')]}»”’›」』）］】》〉｣“‘«")  # some languages close with the last three
+
+
+def _mark_size(data: np.ndarray, ends: np.ndarray, marks: dict[int, list[int]]) -> np.ndarray:
+    """Bytes of the mark that ends at each place, or 0."""
+    size = np.zeros(len(ends), dtype=np.int64)
+    for n, codes in marks.items():
+        code = np.zeros(len(ends), dtype=np.int64)
+        for k in range(n):
+            code = code << 8 | data[np.maximum(ends - n + k, 0)]
+        size[np.isin(code, codes)] = n
+    return size
+
+
+def _closes(data: np.ndarray, ends: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Whether a stop ends at each place, or before the quotation marks and brackets there."""
+    at, left = ends.copy(), np.arange(len(ends))
+    while len(left):
+        size = _mark_size(data, at[left], _CLOSERS)
+        more = (size > 0) & (at[left] - size > begins[left])
+        left = left[more]
+        at[left] -= size[more]
+    size = _mark_size(data, at, _STOPS)
+    return (size > 0) & (at - size >= begins)
 
 
 def sentence_runs(data: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
     """Runs of sentences as text, hash, first byte and end byte in the text.
 
-    A sentence ends at a word that closes with ``.``, ``!`` or ``?`` and at a line's end; the
-    white space behind it belongs to it.
+    A sentence ends at a word that closes with a stop, also within quotation marks or brackets,
+    and at a line's end; the white space behind it belongs to it.  In scripts without spaces
+    each character counts as a word.
     """
-    hashes, starts, ends, firsts = words.hash_words(data, bounds)
+    hashes, starts, ends, firsts = words.hash_words(data, bounds, breaks=words.unspaced(data))
     n = len(hashes)
     if n == 0:
         none = np.zeros(0, np.int64)
         return none, np.zeros(0, np.uint64), none, none
     lines = np.concatenate([[0], np.cumsum(data == 10)])
     opens = np.ones(n, dtype=bool)
-    opens[1:] = _CLOSING[data[ends[:-1] - 1]] | (lines[starts[1:]] > lines[ends[:-1]])
+    begins = bounds[np.searchsorted(bounds, starts, "right") - 1]
+    # Without spaces, a mark right behind a stop still belongs to the sentence.
+    size = ends[1:] - starts[1:]
+    goes_on = (starts[1:] == ends[:-1]) & ((_mark_size(data, ends[1:], _CLOSERS) == size) | (_mark_size(data, ends[1:], _STOPS) == size))
+    opens[1:] = _closes(data, ends[:-1], begins[:-1]) & ~goes_on | (lines[starts[1:]] > lines[ends[:-1]])
     opens[firsts[:-1][firsts[:-1] < n]] = True
     first = np.append(np.flatnonzero(opens), n)  # each sentence's first word, and the end
     text = np.searchsorted(firsts, first[:-1], "right") - 1

@@ -68,10 +68,22 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return data[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def hash_words(data: np.ndarray, bounds: np.ndarray, kind: np.ndarray = SPACED,
+def unspaced(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts without spaces (Chinese, Japanese, Thai and others) begin and end."""
+    lead = np.flatnonzero(data >= 0xE0)
+    a, b = data[lead], data[np.minimum(lead + 1, len(data) - 1)]
+    alone = ((a >= 0xE3) & (a <= 0xE9) | (a == 0xE0) & (b >= 0xB8) | (a == 0xE1) & np.isin(b, [0x80, 0x81, 0x9E, 0x9F])
+             | (a == 0xEF) & (b >= 0xBC) & (b <= 0xBE) | (a == 0xF0) & (b >= 0xA0) & (b <= 0xB2))
+    at = lead[alone]
+    breaks = np.zeros(len(data) + 1, dtype=bool)
+    breaks[at] = breaks[at + 3 + (data[at] == 0xF0)] = True
+    return breaks[:-1]
+
+
+def hash_words(data: np.ndarray, bounds: np.ndarray, kind: np.ndarray = SPACED, breaks: np.ndarray | None = None,
                ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes, first byte and end byte of each word, and the index of each
-    text's first word (with the end of the last text)."""
+    text's first word (with the end of the last text).  Words also part at ``breaks``."""
     n = len(data)
     if n == 0:
         none = np.zeros(0, np.int64)
@@ -80,6 +92,9 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, kind: np.ndarray = SPACED,
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
+    if breaks is not None:
+        first |= breaks & inside
+        last[:-1] |= breaks[1:] & inside[:-1]
     begin = bounds[:-1][bounds[:-1] < bounds[1:]]  # of the texts that aren't empty
     first[begin] = inside[begin]
     last[begin[1:] - 1] = inside[begin[1:] - 1]
