@@ -138,6 +138,19 @@ def test_proximity_finds_words_near_their_place(spark, tmp_path):
     assert find_phrases(spark, str(tmp_path / "index"), items, slop=1).count() == 2
 
 
+def test_text_ids_equal_the_tokenizer():
+    # Made-up strings of capitals that change their length, loose accents, odd spaces, special tokens and many scripts.
+    rng = random.Random(6)
+    parts = ["'s", "'LL", "'", " ", "\n", "a", "B", "12", "!", "é", "e\u0301", "\u0301", "日", "😀", "\u3000", "\x1f", "\x85", "ŞEHRİ.", "İ,",
+             "ΑΣ", "Σ", "<|endoftext|>"]
+    points = [*range(0xD800), *range(0xE000, 0x20000)]
+    texts = ["".join(rng.choice(parts) if rng.random() < 0.9 else chr(rng.choice(points)) for _ in range(rng.randint(0, 40)))
+             for _ in range(5000)]
+    content = open(default_tokenizer(), encoding="utf-8").read()
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in TextEncoder(content).encode([None, *texts])]
+    assert found == [[], *(e.ids for e in Tokenizer.from_str(content).encode_batch(texts, add_special_tokens=False))]
+
+
 def test_packing_holds_each_id_once(documents, rows, none):
     tokenizer = Tokenizer.from_file(default_tokenizer())
     ids = {d: np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [END_ID], "<u4").tobytes() for d, t, *_ in rows}
@@ -166,11 +179,12 @@ def test_shards_are_packed_whole_with_little_padding(seed):
 
 
 def test_token_files_round_trip(spark, documents, rows, none, tmp_path):
-    encoder = TextEncoder(open(default_tokenizer(), encoding="utf-8").read())
+    tokenizer = Tokenizer.from_file(default_tokenizer())
     write_token_files(documents, str(tmp_path / "store"))
     start = 0
     for r in sorted(read_token_files(spark, str(tmp_path / "store")).collect(), key=lambda r: r.doc_id):
-        assert (r.start, r.ids) == (start, encoder.encode(rows[r.doc_id][1]) + END_ID.to_bytes(4, "little"))
+        ids = tokenizer.encode(rows[r.doc_id][1] or "", add_special_tokens=False).ids + [END_ID]
+        assert (r.start, r.ids) == (start, np.array(ids, "<u4").tobytes())
         start += len(r.ids) // 4
     write_token_files(none, str(tmp_path / "empty"))
     assert read_token_files(spark, str(tmp_path / "empty")).count() == 0

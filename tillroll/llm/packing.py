@@ -145,8 +145,8 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, capacity:
 
         shard, held = [], 0
         for batch in rows:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                shard.append((doc_id, encoder.encode(text) + end))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+                shard.append((doc_id, ids + end))
                 held += len(shard[-1][1])
                 if held >= SHARD_IDS * _ID_BYTES:
                     yield from packed(shard)

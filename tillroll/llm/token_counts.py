@@ -1,6 +1,6 @@
 """Counting a byte-level BPE tokenizer's tokens.
 
-Texts are cut into pre-tokens with array operations.  A batch's distinct pre-tokens are
+Texts are cut into pre-tokens (see ``pre_tokens``).  A batch's distinct pre-tokens are
 merged together (see ``pair_merges``), and the symbols that survive are counted.
 """
 
@@ -8,16 +8,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import pre_tokenizers
 
 from tillroll.llm.pair_merges import PairMerger, distinct_pieces, merger_of
+from tillroll.llm.pre_tokens import spaced_starts
 from tillroll.llm.tables import corpus_table
 from tillroll.llm.tokens import share_tokenizer
 
@@ -25,56 +24,12 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Characters handled at once; one text may be longer.
 CHUNK_CHARS = 1_000_000
 
-OTHER, LETTER, NUMBER, SPACE = range(4)
 
 def default_byte_tokenizer() -> str:
     """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-@lru_cache(maxsize=1)
-def character_kinds() -> np.ndarray:
-    """Each code point's kind as the tokenizers library sees it, which follows its own version of Unicode."""
-    splitter = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
-    kinds = np.zeros(0x110000, dtype=np.uint8)
-    # The planes from 4 on have no letters, numbers or spaces.
-    for points in (range(0xD800), range(0xE000, 0x40000)):
-        # In a text of all characters, neighbours of one kind stay together; so the first tells them all.
-        for _, (start, end) in splitter.pre_tokenize_str("".join(map(chr, points)).replace(" ", "!")):
-            first = chr(points[start])
-            # Behind an a, a letter goes on, and so does a number before a 1; before a mark, another mark does.
-            same = [len(splitter.pre_tokenize_str(text)) == 1 for text in (f"a{first}", f"{first}1", f"!{first}")]
-            kinds[points[start]:points[start] + end - start] = (LETTER, NUMBER, OTHER, SPACE)[(same + [True]).index(True)]
-    kinds[ord(" ")] = SPACE
-    return kinds
-
-
-def token_starts(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where each pre-token begins in texts given by their code points and bounds."""
-    kinds = character_kinds()[codes]
-    n = len(codes)
-    begins = np.zeros(n + 1, dtype=bool)  # of a text, and the end of the last
-    begins[bounds] = True
-    opens = begins.copy()
-    opens[1:n] |= kinds[1:] != kinds[:-1]
-    space = kinds == SPACE
-    # White space before a word gives up its last character, which the word takes if it is a plain space.
-    last = np.flatnonzero(space & opens[1:] & ~begins[1:])
-    opens[last] = True
-    opens[last[codes[last] == 32] + 1] = False
-    # An apostrophe alone begins a contraction, unless a space belongs to it.
-    mark = np.flatnonzero((codes == 39) & opens[:-1])
-    text_end = bounds[np.searchsorted(bounds, mark, "right")]
-    after = [np.where(mark + k < text_end, codes[np.minimum(mark + k, n - 1)], 0) for k in (1, 2)]
-    size = np.where(np.isin(after[0], [ord(c) for c in "stmd"]), 2, 0)
-    for a, b in ("re", "ve", "ll"):
-        size[(after[0] == ord(a)) & (after[1] == ord(b))] = 3
-    mark, size = mark[size > 0], size[size > 0]
-    opens[mark + 1] = False
-    opens[mark + size] = True
-    return np.flatnonzero(opens[:-1])
-
-
 def count_tokens(texts: list[str | None], merger: PairMerger) -> np.ndarray:
     """Tokens of each text; a special token's string counts as that token."""
     found = np.zeros(len(texts), dtype=np.int64)
@@ -90,7 +45,7 @@ def count_tokens(texts: list[str | None], merger: PairMerger) -> np.ndarray:
     codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
     data = np.frombuffer(joined.encode(), np.uint8)
     bounds = np.append(0, np.cumsum([len(p) for p in parts]))
-    opens = token_starts(codes, bounds)
+    opens = spaced_starts(codes, bounds)
     byte_at = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
     first, end = byte_at[opens], byte_at[np.append(opens[1:], len(codes))]
     pieces, starts, same = distinct_pieces(data, first, end)

@@ -53,9 +53,9 @@ def _plain_blocks(documents: DataFrame, tokenizer: str) -> DataFrame:
 
         for batch in rows:
             part = batch.column(2)[0].as_py() if batch.num_rows else part
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
                 docs.append(doc_id)
-                parts.append(encoder.encode(text) + end)
+                parts.append(ids + end)
                 held += len(parts[-1]) // 4
                 if held >= BLOCK_IDS:
                     yield full()
