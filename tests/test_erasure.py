@@ -3,6 +3,7 @@
 from tests.helpers import assert_same_rows, spark_rows
 from tillroll.functions.columns import pseudonymise
 from tillroll.plans.erasure import erase_customers
+from tillroll.sources.sinks import previous_copy, replace_table
 from tillroll.workspace import materialise, scratch_dir
 
 
@@ -28,3 +29,16 @@ def test_sales_stay_and_memberships_go(spark):
         assert_same_rows(spark_rows(left), [("ES", "-1", 1.0), ("ES", "-1", 1.0), ("ES", bob, 2.0), ("ES", None, 4.0), ("PT", bob, 3.0)])
         left = spark.read.schema(s.schema).parquet(member).select("country", "client_id", "segment")
         assert_same_rows(spark_rows(left), [("ES", bob, "Low"), ("RO", bob, "Low"), ("RO", None, "Low")])
+
+
+def test_older_versions_forget_them_too(spark):
+    folder = scratch_dir(spark)
+    sold, member = f"{folder}/transaction", f"{folder}/segmentation"
+    ann = spark.createDataFrame([("ES", "ann")], "country string, person string").select("country", pseudonymise("person").alias("client_id"))
+    for path in (sold, member):
+        for _ in range(2):
+            replace_table(ann, path, ("country",))
+    erase_customers(ann, sold, ann, member, spark.createDataFrame([("ann",)], "person_unique_code string"))
+    for path, left in ((sold, ["-1"]), (member, [])):
+        for version in (path, previous_copy(path)):
+            assert [r.client_id for r in spark.read.schema(ann.schema).parquet(version).collect()] == left

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.plans import runs
-from tillroll.sources.sinks import FileSystem
+from tillroll.sources.sinks import FileSystem, previous_copy
 from tillroll.sources.tables import Extract
 
 ROOT = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -56,7 +56,7 @@ def test_failed_publication_keeps_the_old_table(spark, tmp_path, monkeypatch):
     runs.write_counted(spark.range(5), path)
     real = FileSystem.rename
     # Made up for the test: the new table can't take its place.
-    monkeypatch.setattr(FileSystem, "rename", lambda self, src, dst: "staging" not in src and real(self, src, dst))
+    monkeypatch.setattr(FileSystem, "rename", lambda self, src, dst: not src.endswith("_previous-transaction_esp") and real(self, src, dst))
     with pytest.raises(OSError, match="cannot rename"):
         runs.write_counted(spark.range(7), path)
     assert spark.read.parquet(path).count() == 5 and os.listdir(tmp_path) == ["transaction_esp"]
@@ -71,6 +71,26 @@ def test_wrong_input_stops_a_run_before_any_write(spark, tmp_path):
             return df.withColumnRenamed("basket_status_code", "code") if name == "d_basket_status" else df
 
     out = tmp_path / "tables"
+    inputs = runs.RunInputs(Renamed(spark, ROOT))
     with pytest.raises(ValueError, match="d_basket_status.basket_status_code is missing"):
-        runs.transaction_run(runs.RunInputs(Renamed(spark, ROOT)), str(out), "r1")
+        runs.transaction_run(inputs, str(out), "r1")
     assert not out.exists()
+    # Families that never read that table run.
+    assert runs.country_run(inputs, str(out), "r2", ["nom_FMCG", "segmentation"]).count() == 12
+
+
+def test_site_tables_are_checked_too(spark, tmp_path):
+    site = spark.createDataFrame([], "site_unique_code string")
+    inputs = runs.RunInputs(Extract(spark, ROOT), runs.SiteTables(*[site] * 9), site)
+    for family, column in (("sites", "affiliation.affiliation_type_code"), ("magasins_typologie", "sizes.id_site")):
+        with pytest.raises(ValueError, match=f"{column} is missing"):
+            runs.country_run(inputs, str(tmp_path / "tables"), "r1", [family])
+
+
+def test_repeated_runs_keep_one_older_version(spark, tmp_path):
+    path = str(tmp_path / "transaction_esp")
+    for n in (3, 4, 5, 6):
+        runs.write_counted(spark.range(n), path)
+        assert spark.read.parquet(path).count() == n
+    assert sorted(os.listdir(tmp_path)) == ["_previous-transaction_esp", "transaction_esp"]
+    assert spark.read.parquet(previous_copy(path)).count() == 5

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import pseudonymise
 from tillroll.rules import ANONYMOUS_CLIENT
-from tillroll.sources.sinks import clear_partitions, publish_staged, stage_rows
+from tillroll.sources.sinks import FileSystem, clear_partitions, previous_copy, publish_staged, stage_rows
 
 
 def requested_clients(people: DataFrame) -> DataFrame:
@@ -20,27 +22,46 @@ def _countries(rows: DataFrame) -> list[str]:
     return [r.country for r in rows.select("country").distinct().collect()]
 
 
-def erase_customers(transactions: DataFrame, transaction_path: str, segments: DataFrame, segment_path: str,
-                    people: DataFrame) -> None:
-    """Carry out erasure requests in the transaction and segmentation tables, both partitioned by country.
+def _versions(df: DataFrame, path: str) -> Iterator[tuple[DataFrame, str]]:
+    """A table, and the older version that is kept of it."""
+    yield df, path
+    older = previous_copy(path)
+    if FileSystem(df.sparkSession, older).exists(older):
+        yield df.sparkSession.read.schema(df.schema).parquet(older).select(*df.columns), older
 
-    A requested customer's sales stay, as anonymous ones, so no sales figure changes.  The
-    customer's segment memberships are removed.  Only countries that know a
-    requested customer are rewritten, so running it again changes nothing.
-    """
-    clients = requested_clients(people)
+
+def _anonymise_sales(transactions: DataFrame, path: str, clients: DataFrame) -> None:
     sold = _countries(transactions.join(clients, "client_id", "left_semi"))
     if sold:
         known = clients.withColumn("_erased", F.lit(True))
         client = F.when(F.col("_erased"), F.lit(ANONYMOUS_CLIENT)).otherwise(F.col("client_id"))
         cleaned = (transactions.where(F.col("country").isin(sold)).join(known, "client_id", "left")
                    .withColumn("client_id", client).select(*transactions.columns))
-        staging, staged = stage_rows(cleaned, transaction_path)
-        publish_staged(staged, staging, transaction_path, ["country"])
+        staging, staged = stage_rows(cleaned, path)
+        publish_staged(staged, staging, path, ["country"])
+
+
+def _remove_memberships(segments: DataFrame, path: str, clients: DataFrame) -> None:
     member = _countries(segments.join(clients, "client_id", "left_semi"))
     if member:
         left = segments.where(F.col("country").isin(member)).join(clients, "client_id", "left_anti").select(*segments.columns)
-        staging, staged = stage_rows(left, segment_path)
+        staging, staged = stage_rows(left, path)
         emptied = set(member) - set(_countries(staged))
-        publish_staged(staged, staging, segment_path, ["country"])
-        clear_partitions(segments.sparkSession, segment_path, segments, ["country"], [(c,) for c in sorted(emptied)])
+        publish_staged(staged, staging, path, ["country"])
+        clear_partitions(segments.sparkSession, path, segments, ["country"], [(c,) for c in sorted(emptied)])
+
+
+def erase_customers(transactions: DataFrame, transaction_path: str, segments: DataFrame, segment_path: str,
+                    people: DataFrame) -> None:
+    """Carry out erasure requests in the transaction and segmentation tables, both partitioned by
+    country, and in the older versions kept beside them.
+
+    A requested customer's sales stay, as anonymous ones, so no sales figure changes.  The
+    customer's segment memberships are removed.  Only countries that know a
+    requested customer are rewritten, so running it again changes nothing.
+    """
+    clients = requested_clients(people)
+    for table, path in _versions(transactions, transaction_path):
+        _anonymise_sales(table, path, clients)
+    for table, path in _versions(segments, segment_path):
+        _remove_memberships(table, path, clients)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import market_country
+from tillroll.operators.margins import extrapolated
 
 
 def _year(month: str = "id_month_sld") -> Column:
@@ -56,3 +57,23 @@ def margin_drivers(report: DataFrame, year: int) -> DataFrame:
         summed(F.when(stays, m1 - F.try_divide(m0 * q1, q0))).alias("unit_margin_effect"),
         summed(F.when(~stays, m1)).alias("new_products"),
         summed(F.when(~stays, -m0)).alias("dropped_products"))
+
+
+def margin_subtotals(stage1: DataFrame) -> DataFrame:
+    """Yearly euro turnover and 3-net margin by country, group level-4 category and brand, with
+    every subtotal and the year's total.
+
+    ``by_country``, ``by_category`` and ``by_brand`` tell a subtotal's empty column from a real NULL.
+    Turnover, eligible turnover and margin are summed once per finest group and added
+    up from there; each row then extrapolates the margin from its own sums.
+    """
+    split = ["country", "category", "brand"]
+    sums = {"turnover": "turnover", "eligible": "eligible", "margin": "marge_3net"}
+    finest = (stage1.groupBy(_year().alias("year"), market_country("sid_country").alias("country"),
+                             F.col("id_nom_lv4_intl").alias("category"), F.col("ds_supplier_brand").alias("brand"))
+              .agg(*[F.sum(F.col(c) * F.col("rate")).alias(name) for name, c in sums.items()]))
+    subsets = [["year", *[c for k, c in enumerate(split) if n >> k & 1]] for n in range(2 ** len(split))]
+    return (finest.groupingSets([[F.col(c) for c in subset] for subset in subsets], "year", *split)
+            .agg(*[(F.grouping(c) == 0).alias(f"by_{c}") for c in split], F.sum("turnover").alias("to_eur"),
+                 extrapolated(F.sum("margin"), F.sum("eligible"), F.sum("turnover")).alias("marge_3net_eur"))
+            .select("year", *[f"by_{c}" for c in split], *split, "to_eur", "marge_3net_eur"))

@@ -56,18 +56,15 @@ def product_dimension(products: DataFrame, hierarchy: DataFrame) -> DataFrame:
     return products.join(bounded_broadcast(nodes), ["product_market", "sid_nom_cty"])
 
 
-def purchasing_report(sales: DataFrame, products: DataFrame, sku_lookup: DataFrame,
-                      suppliers: DataFrame, rates: DataFrame, hierarchy: DataFrame,
-                      markets: Iterable[str] | None = None, since: str = DEFAULT_SINCE,
-                      categories: Iterable[int] = PURCHASING_CATEGORIES,
-                      hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Monthly turnover, quantity and 2- to 5-net margins per product, in local
-    currency and euros, for the chosen group level-4 categories.
+def site_month_margins(sales: DataFrame, products: DataFrame, sku_lookup: DataFrame, rates: DataFrame,
+                       hierarchy: DataFrame, markets: Iterable[str] | None = None, since: str = DEFAULT_SINCE,
+                       categories: Iterable[int] = PURCHASING_CATEGORIES,
+                       hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Stage 1 of the purchasing report: sums per market, month, product, barcode and site,
+    with the month's euro rate (1 if there is none).
 
     The category test rejects NULLs, so products and hierarchy act as inner
     joins and both are joined to each other before meeting the sales fact.
-    The supplier list depends only on (SKU, barcode), both stage-1 keys, so
-    it is attached to the stage-1 result instead of to every sales row.
     When the product dimension is not known to be small, SKUs with at least
     ``hot_rows`` sales rows are salted in the product join.
     """
@@ -85,13 +82,27 @@ def purchasing_report(sales: DataFrame, products: DataFrame, sku_lookup: DataFra
     stage1_keys = ("sid_country", "prd_sku_code", "id_month_sld", "sid_sku", "sid_ean", "sid_site",
                    "id_supplier_holding", "ds_supplier_holding", "ds_supplier_brand", "ean",
                    "ds_ean", *_CTY, *_INTL)
-    stage1 = (fact.groupBy(*stage1_keys)
-              .agg(F.sum("f_sal_amt").alias("cattc"),
-                   F.sum("f_sal_amt_wo_tax").alias("turnover"),
-                   F.coalesce(F.min("f_exchange_rat_eur"), F.lit(1.0)).alias("rate"),
-                   *[v.alias(k) for k, v in ladder_sums().items()],
-                   eligible_sum().alias("eligible"),
-                   F.sum("f_qty_sld").alias("qty_sld")))
+    return (fact.groupBy(*stage1_keys)
+            .agg(F.sum("f_sal_amt").alias("cattc"),
+                 F.sum("f_sal_amt_wo_tax").alias("turnover"),
+                 F.coalesce(F.min("f_exchange_rat_eur"), F.lit(1.0)).alias("rate"),
+                 *[v.alias(k) for k, v in ladder_sums().items()],
+                 eligible_sum().alias("eligible"),
+                 F.sum("f_qty_sld").alias("qty_sld")))
+
+
+def purchasing_report(sales: DataFrame, products: DataFrame, sku_lookup: DataFrame,
+                      suppliers: DataFrame, rates: DataFrame, hierarchy: DataFrame,
+                      markets: Iterable[str] | None = None, since: str = DEFAULT_SINCE,
+                      categories: Iterable[int] = PURCHASING_CATEGORIES,
+                      hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Monthly turnover, quantity and 2- to 5-net margins per product, in local
+    currency and euros, for the chosen group level-4 categories.
+
+    The supplier list depends only on (SKU, barcode), both stage-1 keys, so
+    it is attached to the stage-1 result instead of to every sales row.
+    """
+    stage1 = site_month_margins(sales, products, sku_lookup, rates, hierarchy, markets, since, categories, hot_rows)
     lists = supplier_lists(sales, suppliers).select(
         "sid_sku", "sid_ean", F.col("ds_activity_department").alias("fournisseurs_achats"))
     stage1 = stage1.join(lists, ["sid_sku", "sid_ean"], "left")

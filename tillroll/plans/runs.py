@@ -26,7 +26,7 @@ from tillroll.operators.hierarchy import product_scope
 from tillroll.operators.stores import store_master, store_typology
 from tillroll.plans.purchasing import product_margin
 from tillroll.rules import DEFAULT_COUNTRIES, DEFAULT_SINCE, FAMILIES, CountryRule, country
-from tillroll.schemas import violations
+from tillroll.schemas import SITE_COLUMNS, SIZE_COLUMNS, column_violations, violations
 from tillroll.sources.sinks import FileSystem, join_path, replace_table
 from tillroll.sources.tables import Extract
 
@@ -69,11 +69,29 @@ class RunInputs:
     site_since: str | None = None
 
 
-def require_inputs(extract: Extract) -> None:
-    """Stop before anything is written if an input column is missing or of another type."""
-    found = violations(extract)
+_SCOPE_TABLES = ("d_product_nomenclature_flat", "nom_sku_all")
+# What each family reads of the extract.
+FAMILY_TABLES = {
+    "marge": ("monthly_sales", "products", "lu_sku", "nom_sku_all"),
+    "nom_FMCG": _SCOPE_TABLES,
+    "transaction": ("f_basket_detail", "f_basket_header", "d_basket_status", *_SCOPE_TABLES),
+    "segmentation": ("d_customer_segmentation",),
+    "sites": (),
+    "magasins_typologie": (),
+}
+
+
+def require_inputs(inputs: RunInputs, families: Iterable[str]) -> None:
+    """Stop before anything is written if a column that the families read is missing or of another type."""
+    families = tuple(families)
+    found = violations(inputs.extract, dict.fromkeys(t for f in families for t in FAMILY_TABLES.get(f, ())))
+    if "sites" in families and inputs.site_tables:
+        for name, df in inputs.site_tables.as_kwargs().items():
+            found += column_violations(name, df, SITE_COLUMNS[name])
+    if "magasins_typologie" in families and inputs.sizes is not None:
+        found += column_violations("sizes", inputs.sizes, SIZE_COLUMNS)
     if found:
-        raise ValueError("input columns differ: " + "; ".join(f"{t}.{c} is {have or 'missing'}, not {want}"
+        raise ValueError("input columns differ: " + "; ".join(f"{t}.{c} is {have or 'missing'}, not {want or 'there'}"
                                                                for t, c, want, have, _ in found))
 
 
@@ -144,7 +162,7 @@ def single_country_extract(inputs: RunInputs, out_root: str, family: str = "tran
     rule = dataclasses.replace(
         base, suffix=suffix or base.suffix,
         markets=tuple(markets) if markets is not None else base.markets)
-    require_inputs(inputs.extract)
+    require_inputs(inputs, [family])
     name, _ = replace_family_table(inputs, out_root, family, rule)
     return inputs.extract.spark.read.parquet(join_path(out_root, name))
 
@@ -185,8 +203,8 @@ def country_run(inputs: RunInputs, out_root: str, run: str,
     one row per written table.
     """
     spark = inputs.extract.spark
-    require_inputs(inputs.extract)
     families = tuple(families)
+    require_inputs(inputs, families)
     done = {r["country"] for r in finished(spark, out_root, run).select("country").distinct().collect()}
     failed: list[str] = []
     for rule in countries:

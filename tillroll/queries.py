@@ -17,6 +17,7 @@ from tillroll.operators import baskets as B
 from tillroll.operators import hierarchy as H
 from tillroll.operators import margins as M
 from tillroll.operators.joins import bounded_broadcast
+from tillroll.operators.label_search import suggest_nodes
 from tillroll.operators import products as P
 from tillroll.operators import stores as S
 from tillroll.operators.customers import customer_segments as segments_of
@@ -26,14 +27,19 @@ from tillroll.plans import margin_reviews as MR
 from tillroll.plans import purchasing as PR
 from tillroll.plans import range_reviews as RR
 from tillroll.plans import runs
+from tillroll.plans import store_days as SD
+from tillroll.plans.customer_reach import customer_reach, store_day_sketches
+from tillroll.plans.customer_returns import return_curves
 from tillroll.rules import (
     DEFAULT_COUNTRIES, DEFAULT_SINCE, MARKET_CURRENCY, all_markets,
 )
 from tillroll.sources.sinks import join_path, replace_countries, replace_table
 from tillroll.sources.tables import Extract
+from tillroll.streaming.baskets import store_day_partials
 from tillroll.workspace import extract_tag, work_dir
 
 RUN_DATE = "2023-01-01"
+REACH_PERIODS = (("2021-01-01", "2021-12-31"), ("2022-02-10", "2022-03-09"), ("2021-07-01", "2022-12-31"))
 CODES = tuple(c.code for c in DEFAULT_COUNTRIES)
 RULED = tuple(c.code for c in DEFAULT_COUNTRIES if c.valid_statuses)
 
@@ -113,6 +119,11 @@ def margin_change_drivers(spark: SparkSession, root: str, year: int = 2022) -> D
     return MR.margin_drivers(purchasing_report(spark, root), year)
 
 
+def margin_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    x = _x(spark, root)
+    return MR.margin_subtotals(PR.site_month_margins(x.monthly_sales, x.products, x.lu_sku, x.exchange_rates, x.nom_sku_all))
+
+
 def conformed_products(spark: SparkSession, root: str) -> DataFrame:
     x = _x(spark, root)
     return P.conform_products(x.products, x.lu_sku, all_markets())
@@ -207,6 +218,11 @@ def unmatched_local_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     return H.unmatched_local(x.d_product_nomenclature_flat, x.nom_sku_all)
 
 
+def group_node_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    x = _x(spark, root)
+    return suggest_nodes(x.d_product_nomenclature_flat, x.nom_sku_all)
+
+
 def multi_row_scope_skus(spark: SparkSession, root: str) -> DataFrame:
     return H.multi_row_scope(scope_plan(spark, root))
 
@@ -262,6 +278,10 @@ def store_space_productivity(spark: SparkSession, root: str) -> DataFrame:
     return RR.space_productivity(lines_plan(spark, root), x.d_site, x.d_site_activity_surface)
 
 
+def price_elasticity_by_sku(spark: SparkSession, root: str) -> DataFrame:
+    return RR.price_elasticity(basket_lines_distinct_scope(spark, root))
+
+
 def category_demand_forecast(spark: SparkSession, root: str, cutoff: str = "2022-10-31") -> DataFrame:
     """Weekly units of each category in the eight weeks from the cutoff on."""
     weekly = RR.weekly_category_units(lines_plan(spark, root), scope_plan(spark, root))
@@ -285,6 +305,20 @@ def late_ingested_lines(spark: SparkSession, root: str) -> DataFrame:
     return B.ingestion_lag(_x(spark, root).f_basket_detail)
 
 
+def store_state_at_sale(spark: SparkSession, root: str) -> DataFrame:
+    x = _x(spark, root)
+    return SD.sales_with_status(lines_plan(spark, root), x.d_site, x.d_site_lifecycle)
+
+
+def unusual_store_days(spark: SparkSession, root: str) -> DataFrame:
+    return SD.unusual_days(store_day_partials(_x(spark, root).f_basket_detail))
+
+
+def customer_reach_sketches(spark: SparkSession, root: str, periods: tuple[tuple[str, str], ...] = REACH_PERIODS) -> DataFrame:
+    """Distinct customers of each period, from the stored summaries that this run replaces."""
+    return customer_reach(replaced_table(spark, root, "customer_reach", store_day_sketches(lines_plan(spark, root))), periods)
+
+
 def store_day_basket_kpis(spark: SparkSession, root: str) -> DataFrame:
     return R.store_day_kpis(lines_plan(spark, root))
 
@@ -305,6 +339,10 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return R.cohort_retention(lines_plan(spark, root))
 
 
+def customer_return_curves(spark: SparkSession, root: str, as_of: str = "2022-12-31") -> DataFrame:
+    return return_curves(lines_plan(spark, root), segments_plan(spark, root), as_of)
+
+
 def segment_basket_spend(spark: SparkSession, root: str) -> DataFrame:
     return R.segment_spend(lines_plan(spark, root), segments_plan(spark, root))
 

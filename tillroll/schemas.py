@@ -8,6 +8,10 @@ codes must be strings.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+
 STRING = ("string",)
 LONG = ("bigint",)
 DOUBLE = ("double", "decimal")
@@ -75,25 +79,52 @@ REQUIRED: dict[str, dict[str, tuple[str, ...]]] = {
     },
 }
 
+DAY = ("date", "timestamp", "timestamp_ntz")
+ANY: tuple[str, ...] = ()
+
+
+def _versioned(name: str, *values: str) -> dict[str, tuple[str, ...]]:
+    """Columns of a site dimension whose versions have a current flag, an end and a deleted flag."""
+    return {"site_unique_code": STRING, **{v: STRING for v in values},
+            f"{name}_current_flg": BOOLEAN, f"{name}_end_date": DAY, "is_deleted": BOOLEAN}
+
+
+# The site tables and store size classes that a run gets as DataFrames.
+SITE_COLUMNS: dict[str, dict[str, tuple[str, ...]]] = {
+    "sites": {"site_unique_code": STRING, "site_code": STRING, "ctry_code": STRING, "site_del_flg": BOOLEAN},
+    "lifecycle": REQUIRED["d_site_lifecycle"],
+    "site_type": _versioned("site_type", "site_type_code", "site_type_sde"),
+    "description": _versioned("site_sde", "site_sde"),
+    "format_link": _versioned("site_format", "site_format_unique_code"),
+    "formats": {"site_format_unique_code": STRING, "site_format_code": STRING, "site_format_sde": STRING},
+    "affiliation": _versioned("affiliation_type", "affiliation_type_code"),
+    "surface": {"site_unique_code": STRING, "surface_code": STRING, "surface_value": DOUBLE, "is_deleted": BOOLEAN},
+    "address": {"site_unique_code": STRING, "site_address_zip_code": STRING, "site_address_city": STRING,
+                "site_geo_coordinate_x_value": ANY, "site_geo_coordinate_y_value": ANY,
+                "coordinate_type_code": STRING, "site_address_current_flg": BOOLEAN},
+}
+SIZE_COLUMNS = {"country": STRING, "id_offer_format_box_size": ANY, "id_site": ANY, "id_box_size_grp": ANY, "id_offer_class_lvl": ANY}
+
 INPUT_TABLES: tuple[str, ...] = tuple(REQUIRED)
 
 
+Violation = tuple[str, str, str, str | None, str]
+
+
 def type_matches(found: str, accepted: tuple[str, ...]) -> bool:
     """A Spark simple type string such as ``decimal(18,2)`` is one of the accepted kinds."""
-    base = found.split("(", 1)[0]
-    return base in accepted
+    return not accepted or found.split("(", 1)[0] in accepted
 
 
-def violations(extract) -> list[tuple[str, str, str, str | None, str]]:
+def column_violations(table: str, df: DataFrame, required: dict[str, tuple[str, ...]]) -> list[Violation]:
     """Required columns that are missing or of another type: table, column,
     accepted types, found type and problem."""
-    rows: list[tuple[str, str, str, str | None, str]] = []
-    for table, required in REQUIRED.items():
-        found = {f.name.lower(): f.dataType.simpleString() for f in extract(table).schema.fields}
-        for column, accepted in required.items():
-            have = found.get(column)
-            if have is None:
-                rows.append((table, column, "|".join(accepted), None, "missing"))
-            elif not type_matches(have, accepted):
-                rows.append((table, column, "|".join(accepted), have, "type"))
-    return rows
+    found = {f.name.lower(): f.dataType.simpleString() for f in df.schema.fields}
+    return [(table, column, "|".join(accepted), found.get(column), "type" if column in found else "missing")
+            for column, accepted in required.items()
+            if column not in found or not type_matches(found[column], accepted)]
+
+
+def violations(extract, tables: Iterable[str] = INPUT_TABLES) -> list[Violation]:
+    """The column violations of an extract's tables."""
+    return [v for table in tables for v in column_violations(table, extract(table), REQUIRED[table])]

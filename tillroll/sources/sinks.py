@@ -136,31 +136,41 @@ def _sql_literal(value) -> str:
     return "'" + str(value).replace("'", "''") + "'"
 
 
+def previous_copy(path: str) -> str:
+    """Where the version that :func:`replace_table` replaced last is kept, beside the table."""
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return join_path(parent, f"_previous-{name}")
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
-    """Replace a whole Parquet table by renaming.
+    """Replace a whole Parquet table by renaming, keeping one older version beside it.
 
-    The rows are written to a folder beside the table first.  Then the old table is set aside
-    and the new one takes its place; if that fails, the old one is put back.  It stays beside
-    the new one as ``_replaced-...``, because only what this run made is removed here.
+    The rows are written over the older version first.  Then the two change places; if that
+    fails, the table is put back.  So the table is whole at any time, and however often
+    it is replaced, it never takes more than twice its room.
     """
     fs = FileSystem(df.sparkSession, path)
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    token = uuid.uuid4().hex[:12]
-    staging, old = (join_path(parent, f"_{kind}-{name}-{token}") for kind in ("staging", "replaced"))
+    new = previous_copy(path)
+    aside = f"{new}-{uuid.uuid4().hex[:12]}"
+    own = not fs.exists(new)
     try:
-        df.write.partitionBy(*partition_by).parquet(staging)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(new)
         existed = fs.exists(path)
-        if existed and not fs.rename(path, old):
+        if existed and not fs.rename(path, aside):
             raise OSError(f"cannot set {path} aside")
         try:
-            if not fs.rename(staging, path):
-                raise OSError(f"cannot rename {staging} to {path}")
+            if not fs.rename(new, path):
+                raise OSError(f"cannot rename {new} to {path}")
         except Exception:
-            if existed and not fs.rename(old, path):
-                raise OSError(f"cannot put {path} back; it is kept as {old}")
+            if existed and not fs.rename(aside, path):
+                raise OSError(f"cannot put {path} back; it is kept as {aside}")
             raise
-    finally:
-        fs.delete(staging)
+    except Exception:
+        if own:
+            fs.delete(new)
+        raise
+    if existed and not fs.rename(aside, new):
+        raise OSError(f"{path} is replaced, but its older version is kept as {aside}")
 
 
 def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable) -> None:

@@ -14,7 +14,7 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 # Results that statements read by name.
-RESULTS = ("fmcg_product_scope", "basket_lines", "customer_segments", "purchasing_report", "product_margin")
+RESULTS = ("fmcg_product_scope", "basket_lines", "basket_lines_distinct_scope", "customer_segments", "purchasing_report", "product_margin")
 
 
 def names() -> list[str]:

@@ -8,6 +8,9 @@ nothing is dropped for lateness.  A replayed batch overwrites its own
 folder, and the checkpoint records which input files were consumed, so a
 restart neither loses nor double-counts rows.
 
+The watermarked store-day stream instead keeps running sums in Spark's state, which
+forgets a day once its lines are due, and writes per batch the sums that changed.
+
 The basket-line stream joins lines and headers as two streams without a
 watermark, because a line may arrive any time before or after its header;
 Spark then keeps both sides in its state store.  On a cluster, use the
@@ -36,8 +39,8 @@ from tillroll.sources.sinks import FileSystem, join_path
 STORE_DAY_KEYS = ("country", "site_code", "basket_sales_date")
 
 
-def _run(stream: DataFrame, sink, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(sink)
+def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "append") -> None:
+    query = (stream.writeStream.foreachBatch(sink).outputMode(mode)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -76,6 +79,52 @@ def store_day_sales_stream(spark: SparkSession, detail_source: str, detail_schem
     return store_day_totals(spark, output)
 
 
+def watermarked_store_days(lines: DataFrame, bound_days: int, disorder_days: int = 1,
+                           since: str = DEFAULT_SINCE) -> DataFrame:
+    """Running turnover and line counts per store, sale day and lateness, as a stream with bounded state.
+
+    ``clock`` is the day that Spark's watermark follows: the sale day of a line on time, the
+    ingestion day of a late one.  It never lies ahead of the feed, whatever sale dates
+    say, and at most ``bound_days`` behind it.  So no line comes behind the watermark if files lag at most
+    ``disorder_days`` behind earlier ones, and a day's sums leave the state once no line on time can come.
+    """
+    ingested, sold = F.to_date("partition_time"), F.col("basket_sales_date")
+    late = sold.isNull() | (F.datediff(ingested, sold) > bound_days)
+    clock = F.when(late | (sold > ingested), ingested).otherwise(sold).cast("timestamp")
+    return (lines.where(timestamp_on_or_after("partition_time", since))
+            .withColumns({"late": late, "clock": clock}).withWatermark("clock", f"{bound_days + disorder_days} days")
+            .groupBy("clock", *STORE_DAY_KEYS, "late")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("final_amt_w_disc_wo_tax").alias("caht")))
+
+
+def watermarked_store_day_totals(spark: SparkSession, output: str) -> DataFrame:
+    """Turnover per store and sale day so far, with the lines that came later than the bound apart."""
+    schema = "clock timestamp, country string, site_code string, basket_sales_date date, late boolean, lines bigint, caht double, batch bigint"
+    if not FileSystem(spark, output).exists(output):
+        return spark.createDataFrame([], schema).drop("clock", "batch")
+    # Each batch wrote the running sums that it changed, so the last one of a state row counts.
+    latest = (spark.read.schema(schema).parquet(output).groupBy("clock", *STORE_DAY_KEYS, "late")
+              .agg(F.max_by(F.struct("lines", "caht"), "batch").alias("last")))
+    return (latest.groupBy(*STORE_DAY_KEYS, "late")
+            .agg(F.sum("last.lines").alias("lines"), F.sum("last.caht").alias("caht")))
+
+
+def store_day_sales_watermarked(spark: SparkSession, detail_source: str, detail_schema: StructType,
+                                output: str, checkpoint: str, bound_days: int = 30, disorder_days: int = 1,
+                                since: str = DEFAULT_SINCE, files_per_trigger: int = 1) -> DataFrame:
+    """Run the line feed's stream with bounded state up to the input available now, then
+    return turnover and line counts per store and sale day, late lines apart.
+
+    A line is late if it was ingested more than ``bound_days`` after its sale day, or has none.
+    Files must arrive in the order of their lines' ingestion days; ``disorder_days`` (1 or more) says how
+    many days a file may lag behind those before it.  Lines that lag more would be lost.
+    """
+    stream = (spark.readStream.schema(detail_schema)
+              .option("maxFilesPerTrigger", files_per_trigger).parquet(detail_source))
+    _run(watermarked_store_days(stream, bound_days, disorder_days, since), _partials_writer(output, lambda b: b), checkpoint, "update")
+    return watermarked_store_day_totals(spark, output)
+
+
 def basket_line_totals(spark: SparkSession, output: str) -> DataFrame:
     """Current basket lines: the re-aggregation of all batches' partial lines."""
     if not FileSystem(spark, output).exists(output):
