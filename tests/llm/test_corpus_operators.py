@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -11,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tillroll.llm import entropy_coding, language, page_text, scoring
+from tillroll.llm import near_duplicates as near_duplicates_module
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.packing import pack_documents, pack_shard
 from tillroll.llm.phrase_index import contamination, find_phrases, write_index
@@ -82,6 +84,20 @@ def test_near_duplicates_equal_brute_force(documents, rows, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_chains_of_near_duplicates_are_followed_in_blocks(spark, monkeypatch):
+    # Made-up chain: each text is near the next ones only, so a bucket's smallest document is far from most of it.
+    rng = random.Random(12)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+    texts = []
+    for _ in range(150):
+        words[rng.randrange(300)] = f"w{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    rng.shuffle(texts)
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_BYTES", 60_000)  # a few blocks
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4).collect()
+    assert {r.component_id for r in found} == {0} and sum(r.kept for r in found) == 1
+
+
 def test_repeated_passages_stay_in_their_first_document(documents, rows, none):
     found = {r.doc_id: r for r in remove_repeated_passages(documents).collect()}
     passage = rows[160][1].split("\n")[1]
@@ -93,6 +109,16 @@ def test_repeated_passages_stay_in_their_first_document(documents, rows, none):
     assert remove_repeated_passages(none).count() == 0
 
 
+def test_texts_of_one_id_are_cut_each_for_itself(spark):
+    # Made-up rows that share an id, and columns named like the operator's own.
+    rng = random.Random(21)
+    passage, other = (" ".join(sentence(rng) for _ in range(4)) for _ in range(2))
+    rows = [(1, passage), (2, f"Ééé.\n{passage}\nEnd."), (2, f"{other} 日本 {other[:9]}"), (None, passage)]
+    table = spark.createDataFrame([(d, t, 7, 8) for d, t in rows], "doc_id long, text string, spans int, Key int")
+    found = sorted(map(tuple, remove_repeated_passages(table).collect()), key=str)
+    assert found == sorted([(1, passage, 7, 8, 0), (2, "Ééé.\nEnd.", 7, 8, 2), (2, rows[2][1], 7, 8, 0), (None, passage, 7, 8, 0)], key=str)
+
+
 def test_repeated_speech_and_unspaced_text_are_found(spark):
     # Made-up speech and random Chinese characters between differing sentences of one line.
     rng = random.Random(8)
@@ -234,11 +260,34 @@ def test_page_text_leaves_out_everything_around_the_article(spark):
     assert (found[30], found[31]) == ("", "")
 
 
+def test_page_text_of_bare_and_unmarked_pages(spark):
+    # Made-up pages: text without any block, and a table in which no author marked the main text.
+    marked = "<body><nav><a href=x>Menu</a></nav><article><h1>Title {0}</h1><p>Some text of it.</p></article><footer>About</footer></body>"
+    pages = [(k, marked.format(k)) for k in range(20)] + [
+        (20, "Just &lt; text"), (21, "<body>Hello <b>big</b> world.<br>And more.<div class=menu><a href=1>Home</a></div>Last words.</body>")]
+    table = spark.createDataFrame(pages, "page_id long, html string")
+    found = {r.page_id: r.text for r in page_text.extract_text(table, page_text.train(table)).collect()}
+    assert found[3] == "Title 3\n\nSome text of it."
+    assert (found[20], found[21]) == ("Just < text", "Hello big world. And more.\n\nLast words.")
+    bare = spark.createDataFrame([(1, "<nav>Menu</nav><p>One</p><div class=ads>Buy</div><div>Two</div>")], "page_id long, html string")
+    assert page_text.extract_text(bare, page_text.train(bare)).first().text == "One\n\nTwo"
+    assert page_text.extract_text(bare.limit(0), page_text.train(bare.limit(0))).count() == 0
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!", "<a '", "<span>a", "<li><span></b>"])
+def test_broken_markup_takes_linear_time(part):
+    # Made-up broken pages of two megabytes; comparing each tag with all others would take hours.
+    begin = time.monotonic()
+    page_text.parse(part * (2_000_000 // len(part)))
+    assert time.monotonic() - begin < 60
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-9, 9, (900, 6))
     vectors[100:400] = vectors[100]  # one vector many times
     table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)] + [(900, None), (901, [1, 2])], "vec_id long, vector array<long>")
+    table = table.union(table.where("vec_id % 30 = 0"))  # repeated rows count once
     found = top_inner_products(table, table.where("vec_id % 50 = 0")).collect()
     for query in range(0, 900, 50):
         scores = vectors @ vectors[query]

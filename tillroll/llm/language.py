@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import corpus_table
+from tillroll.llm.tables import corpus_table, unused_name
 
 UNDETERMINED = "und"
 BUCKET_BITS = 15
@@ -137,9 +137,10 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
         names, scores = shared.value.predict([t if isinstance(t, str) else None for t in texts])
         return pd.DataFrame({"lang_pred": names, "lang_score": scores})
 
-    kept = [c for c in documents.columns if c not in ("lang_pred", "lang_score")]
-    return (documents.select(*[F.col(f"`{c}`") for c in kept], predicted("text").alias("_found"))
-            .select(*[F.col(f"`{c}`") for c in kept], "_found.lang_pred", "_found.lang_score"))
+    kept = [F.col(f"`{c}`") for c in documents.columns if c not in ("lang_pred", "lang_score")]
+    found = unused_name(documents, "found")
+    return (documents.select(*kept, predicted("text").alias(found))
+            .select(*kept, f"{found}.lang_pred", f"{found}.lang_score"))
 
 
 def held_out(fifth: int = 5) -> Column:

@@ -10,12 +10,13 @@ Large buckets never turn into all of their pairs:
 1. documents with equal sets are one from here on;
 2. each document is compared with its buckets' smallest document (their hub);
 3. only where documents that share a bucket have found different hubs, their
-   compact signatures are compared block by block, and what is close is confirmed.
+   compact signatures are compared block by block.  The full sets of those with a close
+   partner then meet in one task, which links what isn't linked yet: fewer links than documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,11 @@ _DRAW = np.random.default_rng(8_191)
 _XOR = _DRAW.integers(0, 2**63, PERMUTATIONS, dtype=np.uint64)
 _FACTOR = _DRAW.integers(0, 2**63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOW_BITS = 0x1111111111111111
-# Documents of a bucket that are compared at once.
-BLOCK_ROWS = 1024
+# Bytes of shingle hashes that are compared at once, and the fewest that a document counts for.
+BLOCK_BYTES = 32_000_000
+LEAST_BYTES = 4_000
+# Sets that one set is compared with at a time.
+_SETS_AT_ONCE = 64
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,13 +142,16 @@ def _allowed_differences(percent: int) -> int:
     return int(n * p + 4.5 * (n * p * (1 - p)) ** 0.5) + 1
 
 
-def _close_pairs(run: pa.Table, allowed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of two blocks of one bucket, the pairs of documents with different hubs
-    whose signatures are close; each pair only in its first common bucket."""
+_BLOCK = ["band", "one", "other"]
+_MEMBER = "band long, one int, other int, block int, doc_id long, group long, bands array<long>, sketch array<long>"
+
+
+def _close_to(run: pa.Table, allowed: int) -> Iterator[np.ndarray]:
+    """For each document of two blocks of one bucket, those with smaller ids and another hub whose
+    signatures are close; each pair only in its first common bucket."""
     ids, groups, blocks = (run.column(c).to_numpy() for c in ("doc_id", "group", "block"))
     sketch, bands = (run.column(c).combine_chunks().values.to_numpy().reshape(len(ids), -1) for c in ("sketch", "bands"))
-    band, one_block = run.column("band")[0].as_py(), blocks.min() == blocks.max() == run.column("other")[0].as_py()
-    us, vs = [], []
+    band, one_block = run.column("band")[0].as_py(), run.column("one")[0] == run.column("other")[0]
     for k in range(len(ids)):
         other = (ids < ids[k]) & (groups != groups[k])
         if not one_block:
@@ -155,44 +162,76 @@ def _close_pairs(run: pa.Table, allowed: int) -> tuple[np.ndarray, np.ndarray]:
         x |= x >> 2
         rows = rows[np.bitwise_count((x & _LOW_BITS).view(np.uint64)).sum(axis=1) <= allowed]
         same = bands[rows] == bands[k]
-        rows = rows[bands[k][same.argmax(axis=1)] == band]
-        us.append(np.full(len(rows), ids[k]))
-        vs.append(ids[rows])
-    return np.concatenate(us), np.concatenate(vs)
+        yield rows[bands[k][same.argmax(axis=1)] == band]
+
+
+def _members_with_close_ones(run: pa.Table, allowed: int) -> pa.Table:
+    found = np.zeros(run.num_rows, dtype=bool)
+    for k, rows in enumerate(_close_to(run, allowed)):
+        found[rows] = True
+        found[k] |= len(rows) > 0
+    return run.filter(pa.array(found))
+
+
+def _new_links(run: pa.Table, allowed: int, shingle_words: int, percent: int) -> pa.Table:
+    """Links (u, v) between documents of two blocks whose full sets are similar enough; none between
+    documents that hubs or other links of this task join already."""
+    ids = run.column("doc_id").to_numpy()
+    parts = [shingle_sets(data, bounds, shingle_words) for _, _, data, bounds in words.chunks(run.column("text"))]
+    values = np.concatenate([v for v, _ in parts])
+    sizes = np.concatenate([np.diff(at) for _, at in parts])
+    ends = np.cumsum(sizes)
+    joined = np.unique(run.column("group").to_numpy(), return_inverse=True)[1]
+    us, vs = [], []
+    for k, rows in enumerate(_close_to(run, allowed)):
+        own = values[ends[k] - sizes[k]:ends[k]]
+        while len(rows := rows[joined[rows] != joined[k]]):
+            some, rows = rows[:_SETS_AT_ONCE], rows[_SETS_AT_ONCE:]
+            theirs = np.concatenate([values[ends[i] - sizes[i]:ends[i]] for i in some])
+            found = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+            common = np.add.reduceat(found, np.cumsum(sizes[some]) - sizes[some], dtype=np.int64)
+            for i in some[100 * common >= percent * (len(own) + sizes[some] - common)]:
+                if joined[i] != joined[k]:
+                    us.append(ids[k])
+                    vs.append(ids[i])
+                    joined[joined == joined[i]] = joined[k]
+    return pa.table({"u": pa.array(us, pa.int64()), "v": pa.array(vs, pa.int64())})
+
+
+def _map_blocks(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``work`` to the rows of each pair of blocks, held in memory one at a time."""
+    def batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: pa.Table | None = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if rest is None else pa.concat_tables([rest, table])
+            key = np.stack([table.column(k).to_numpy() for k in _BLOCK])
+            cuts = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1
+            for a, b in zip([0, *cuts[:-1]], cuts):
+                yield from work(table.slice(a, b - a)).to_batches(10_000)
+            rest = table.slice(cuts[-1]) if len(cuts) else table
+        if rest is not None and rest.num_rows:
+            yield from work(rest).to_batches(10_000)
+
+    return rows.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK).mapInArrow(batches, schema)
 
 
-def close_pairs(entries: DataFrame, allowed: int) -> DataFrame:
-    """Pairs (u, v) of documents that share a bucket, have different hubs and have
-    close signatures.
+def remaining_links(entries: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (u, v) that join documents of common buckets with different hubs, as far as they are similar enough.
 
-    A bucket is compared in pairs of blocks, each in memory for itself, so that
-    the work on a large one spreads over tasks and only what is close comes out.
+    A bucket is compared in pairs of blocks, so that the work on a large one spreads over tasks.
     """
-    sizes = entries.groupBy("band").agg(F.ceil(F.count("doc_id") / BLOCK_ROWS).cast("int").alias("blocks"))
+    allowed = _allowed_differences(percent)
+    weight = F.greatest(8 * F.col("n_shingles"), F.lit(LEAST_BYTES))
+    sizes = entries.groupBy("band").agg(F.ceil(F.sum(weight) / BLOCK_BYTES).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     dealt = (entries.join(sizes, "band").withColumn("block", block)
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("band", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"),
                      "block", "doc_id", "group", "bands", "sketch"))
-    keys = ["band", "one", "other"]
-
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def out(run: pa.Table) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in _close_pairs(run, allowed)], ["u", "v"])
-
-        rest: pa.Table | None = None
-        for batch in rows:
-            table = pa.Table.from_batches([batch])
-            table = table if rest is None else pa.concat_tables([rest, table])
-            key = np.stack([table.column(k).to_numpy() for k in keys])
-            cuts = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1
-            for a, b in zip([0, *cuts[:-1]], cuts):
-                yield out(table.slice(a, b - a))
-            rest = table.slice(cuts[-1]) if len(cuts) else table
-        if rest is not None and rest.num_rows:
-            yield out(rest)
-
-    return (dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(batches, "u long, v long"))
+    close = _map_blocks(dealt, lambda run: _members_with_close_ones(run, allowed), _MEMBER)
+    return _map_blocks(close.join(texts, "doc_id").select(*[c.split()[0] for c in _MEMBER.split(", ")], "text"),
+                       lambda run: _new_links(run, allowed, shingle_words, percent), "u long, v long")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -211,7 +250,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     signed = materialise(signatures(documents, shingle_words), f"{folder}/signed")
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     unique = materialise(usable.groupBy("set_1", "set_2")
-                         .agg(F.min_by(F.struct("doc_id", "bands", "sketch"), "doc_id").alias("r")).select("r.*"),
+                         .agg(F.min_by(F.struct("doc_id", "n_shingles", "bands", "sketch"), "doc_id").alias("r")).select("r.*"),
                          f"{folder}/unique")
     copies = (usable.select("set_1", "set_2", F.col("doc_id").alias("u"))
               .join(usable.groupBy("set_1", "set_2").agg(F.min("doc_id").alias("v")), ["set_1", "set_2"])
@@ -232,8 +271,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
                .select("band", "doc_id", F.coalesce("group", "doc_id").alias("group")))
     mixed = grouped.groupBy("band").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b")
     rest = grouped.join(mixed.select("band"), "band").join(unique, "doc_id")
-    others = close_pairs(rest, _allowed_differences(percent))
-    links = star_links.unionByName(confirmed(others, texts, shingle_words, percent)).unionByName(copies)
+    links = star_links.unionByName(remaining_links(rest, texts, shingle_words, percent)).unionByName(copies)
     components = connected_components(links)
     return (signed.select("doc_id", "n_shingles")
             .join(components.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")

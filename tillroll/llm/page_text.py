@@ -6,7 +6,8 @@ passed up and then down the tree combine all of this into each element's exact
 probability.  Both kinds of potentials are learned from labelled pages.
 
 Pages label themselves where their author marked the main text up as ``article`` or
-``main``; the model carries that over to elements and pages without such marks.
+``main``; the model carries that over to elements and pages without such marks.  If no
+page has any, everything outside menus, adverts and the like is main text.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
 
 import pandas as pd
@@ -28,7 +29,8 @@ from tillroll.llm.tables import corpus_table
 # About so many pages are enough to learn from.
 TRAINING_PAGES = 2_000
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S)
+# A tag doesn't reach over another's "<" outside quotation marks, so broken tags are passed over quickly.
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^<>]*+>|[^<]+|<", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title noscript template iframe".split())
@@ -37,6 +39,7 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img i
 # Elements that close an open one of the second kind.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
+_OUTER = frozenset(["", "html", "body"])
 _SCOPES = frozenset("ul ol dl table body html article section div main nav aside".split())
 
 _MAIN_TAGS = frozenset(["article", "main"])
@@ -72,42 +75,68 @@ class Page:
     texts: list[tuple[int, int, str]] = field(default_factory=list)
 
 
+class _Open:
+    """The elements that are open at a place of a page, and where each tag's are among them."""
+
+    def __init__(self):
+        self.elements, self.tags = [0], [""]
+        self.places: dict[str, list[int]] = {}
+
+    def push(self, element: int, tag: str) -> None:
+        self.places.setdefault(tag, []).append(len(self.elements))
+        self.elements.append(element)
+        self.tags.append(tag)
+
+    def last(self, tags: Iterable[str]) -> int:
+        """Where the innermost element with one of these tags is; 0 if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
+
+    def close(self, place: int) -> None:
+        """Close everything from a place on, but never the page itself."""
+        while place and len(self.elements) > place:
+            self.elements.pop()
+            self.places[self.tags.pop()].pop()
+
+
 def parse(source: str) -> Page:
-    """The element tree of a page, however badly closed."""
-    page, open_, block, at = Page(), [0], 0, 0
+    """The element tree of a page, however badly closed, in a time that grows with its length.
+
+    Text and inline elements that stand outside any block get a paragraph of their own.
+    """
+    page, open_, block, at = Page(), _Open(), 0, 0
+
+    def add(tag: str, names: frozenset[str] = frozenset()) -> int:
+        page.elements.append(Element(tag, open_.elements[-1], names))
+        return len(page.elements) - 1
+
     while at < len(source):
         m = _MARKUP.match(source, at)
         at = m.end()
         closing, tag = m[1], (m[2] or "").lower()
+        if open_.tags[-1] in _OUTER and (tag in _INLINE and not closing if tag else not m[0].startswith(("<!", "<?")) and m[0].strip()):
+            open_.push(add("p"), "p")
         if not tag:
             if m[0][:2] in ("<!", "<?"):
                 continue
-            page.texts.append((open_[-1], block, html.unescape(m[0])))
+            page.texts.append((open_.elements[-1], block, html.unescape(m[0])))
         elif closing:
             block += tag not in _INLINE
-            for k in range(len(open_) - 1, 0, -1):
-                if page.elements[open_[k]].tag == tag:
-                    del open_[k:]
-                    break
+            open_.close(open_.last([tag]))
         elif tag == "br":
-            page.texts.append((open_[-1], block, " "))
+            page.texts.append((open_.elements[-1], block, " "))
         else:
             if tag not in _INLINE:
                 block += 1
                 closes = _CLOSES.get(tag, set()) | {"p"}
-                for k in range(len(open_) - 1, 0, -1):
-                    above = page.elements[open_[k]].tag
-                    if above in closes:
-                        del open_[k:]
-                    elif above in _SCOPES:
-                        break
+                while (place := open_.last(closes)) > open_.last(_SCOPES):
+                    open_.close(place)
             names = frozenset(re.findall(r"[a-z]+", " ".join("".join(x) for x in _NAMES.findall(m[3])).lower())) if "=" in m[3] else frozenset()
-            page.elements.append(Element(tag, open_[-1], names))
+            element = add(tag, names)
             if tag in _RAW and not m[3].endswith("/"):
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
                 at = end.end() if end else len(source)
             elif tag not in _VOID:
-                open_.append(len(page.elements) - 1)
+                open_.push(element, tag)
     for element, _, text in page.texts:
         page.elements[element].letters += len(text)
     for k in range(len(page.elements) - 1, 0, -1):
@@ -119,14 +148,25 @@ def parse(source: str) -> Page:
     return page
 
 
+def _is_other(e: Element) -> bool:
+    return e.tag in _OTHER_TAGS or bool(e.names & _OTHER_NAMES)
+
+
+def _unmarked(page: Page) -> list[bool]:
+    """Which elements lie outside menus, adverts and the like, by their tags and names alone."""
+    found = [True]
+    for e in page.elements[1:]:
+        found.append(found[e.parent] and not _is_other(e))
+    return found
+
+
 def own_labels(page: Page) -> list[bool] | None:
     """Which elements are main text by the author's marks; none if there are no marks."""
     if not any(e.tag in _MAIN_TAGS for e in page.elements):
         return None
     labels = [False]
     for e in page.elements[1:]:
-        other = e.tag in _OTHER_TAGS or bool(e.names & _OTHER_NAMES)
-        labels.append(not other and (labels[e.parent] or e.tag in _MAIN_TAGS))
+        labels.append(not _is_other(e) and (labels[e.parent] or e.tag in _MAIN_TAGS))
     return labels
 
 
@@ -185,11 +225,12 @@ class TreeModel:
     def main_text(self, source: str | None) -> str:
         """The blocks of main text, one empty line between them."""
         page = parse(source or "")
-        chances = self.probabilities(page)
+        chances = self.probabilities(page) if self.known else [float(x) for x in _unmarked(page)]
+        for k, e in enumerate(page.elements):
+            if e.tag in _INLINE:  # a link in a paragraph is part of it
+                chances[k] = chances[e.parent]
         blocks: dict[int, list[str]] = {}
         for element, block, text in page.texts:
-            while page.elements[element].tag in _INLINE:  # a link in a paragraph is part of it
-                element = page.elements[element].parent
             if chances[element] > 0.5:
                 blocks.setdefault(block, []).append(text)
         return "\n\n".join(filter(None, (" ".join("".join(b).split()) for b in blocks.values())))
@@ -210,6 +251,9 @@ def train(pages: DataFrame) -> TreeModel:
                         counts[f"label {label}"] += 1
                         counts[f"step {int(labels[e.parent])} {label}"] += 1
                         counts.update(f"has {f} {label}" for f in seen.features())
+                    # And as if the mark around it weren't there, so that it lay in the page's body.
+                    if page.elements[e.parent].tag in _MAIN_TAGS:
+                        counts[f"step 0 {label}"] += 1
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["what", "n"])
 
     found = pages.select("html").mapInArrow(batches, "what string, n long").groupBy("what").agg(F.sum("n").alias("n"))

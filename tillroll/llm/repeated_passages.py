@@ -17,14 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import words
-from tillroll.llm.tables import corpus_table
+from tillroll.llm.tables import corpus_table, unused_name
 from tillroll.workspace import materialise, scratch_dir
 
 # Largest share of all repeated runs that one task takes, so at most 1000 runs are dealt over several.
 TASK_SHARE = 1e-3
 
 
-
 def _codes(marks: str) -> dict[int, list[int]]:
     """Marks as numbers made of their UTF-8 bytes, by their length."""
     found = [m.encode() for m in marks]
@@ -97,8 +96,8 @@ def sentence_runs(data: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple
 
 
 def repeated_spans(documents: DataFrame, min_words: int) -> DataFrame:
-    """doc_id, first_byte and end_byte of each run that an earlier document, or an
-    earlier place in the same document, has too."""
+    """doc_id, text_hash, first_byte and end_byte of each run that an earlier document, or an
+    earlier place in the same text, has too."""
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             for a, _, data, bounds in words.chunks(batch.column(1)):
@@ -108,12 +107,12 @@ def repeated_spans(documents: DataFrame, min_words: int) -> DataFrame:
                 again = np.zeros(len(run), dtype=bool)
                 again[1:] = (run[1:] == run[:-1]) & (text[1:] == text[:-1])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(text + a)), pa.array(run.view(np.int64)),
+                    [batch.column(0).take(pa.array(text + a)), batch.column(2).take(pa.array(text + a)), pa.array(run.view(np.int64)),
                      pa.array(first.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(again)],
-                    ["doc_id", "run", "first_byte", "end_byte", "again"])
+                    ["doc_id", "text_hash", "run", "first_byte", "end_byte", "again"])
 
-    runs = (documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(batches, "doc_id long, run long, first_byte int, end_byte int, again boolean"))
+    runs = (documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", F.xxhash64("text"))
+            .mapInArrow(batches, "doc_id long, text_hash long, run long, first_byte int, end_byte int, again boolean"))
     owners = (runs.groupBy("run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), F.max("again").alias("twice"),
                                        F.count("run").alias("n"))
               .where("owner < last or twice").select("run", "owner", "n"))
@@ -124,7 +123,7 @@ def repeated_spans(documents: DataFrame, min_words: int) -> DataFrame:
     dealt = runs.join(F.broadcast(owners.where("parts > 1").select("run", "parts")), "run", "left").withColumn(
         "part", F.coalesce(F.pmod(F.xxhash64("doc_id", "first_byte"), "parts"), F.lit(0).cast("long")))
     owners = owners.select("run", "owner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    return dealt.join(owners, ["run", "part"]).where("doc_id > owner or again").select("doc_id", "first_byte", "end_byte")
+    return dealt.join(owners, ["run", "part"]).where("doc_id > owner or again").select("doc_id", "text_hash", "first_byte", "end_byte")
 
 
 def _cut(text: str | None, spans: np.ndarray | None) -> str | None:
@@ -143,20 +142,22 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 25) -> DataF
     Returns every row and column, with the text that is left, and n_removed: the runs that an
     earlier occurrence covers.  The document with the smallest doc_id keeps a passage, once.
     White space and the case of A-Z don't matter.  A text that repeats elsewhere as a
-    whole becomes empty; null texts stay null.  Rows of one doc_id count as one
-    document, and rows without an id are left alone.  An existing n_removed column is replaced.
+    whole becomes empty; null texts stay null.  Rows of one doc_id count as one document: they
+    keep what they share, and each text loses its own passages.  Rows without an id are
+    left alone.  An existing n_removed column is replaced.
     """
-    spans = (repeated_spans(documents, min_words).distinct().groupBy(F.col("doc_id").alias("_doc"))
-             .agg(F.collect_list(F.struct("first_byte", "end_byte")).alias("_spans")))
+    doc, key, found = (unused_name(documents, name) for name in ("doc", "key", "spans"))
+    spans = (repeated_spans(documents, min_words).distinct().groupBy(F.col("doc_id").alias(doc), F.col("text_hash").alias(key))
+             .agg(F.collect_list(F.struct("first_byte", "end_byte")).alias(found)))
 
     @F.pandas_udf("string")
-    def left(texts: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([_cut(t, s) for t, s in zip(texts, found)], dtype=object)
+    def left(texts: pd.Series, cuts: pd.Series) -> pd.Series:
+        return pd.Series([_cut(t, s) for t, s in zip(texts, cuts)], dtype=object)
 
-    joined = documents.join(spans, F.col("doc_id").cast("long") == F.col("_doc"), "left")
-    columns = [F.when(F.col("_spans").isNull(), F.col("text")).otherwise(left("text", "_spans")).alias(c) if c == "text"
+    joined = documents.join(spans, (F.col("doc_id").cast("long") == F.col(doc)) & (F.xxhash64("text") == F.col(key)), "left")
+    columns = [F.when(F.col(found).isNull(), F.col("text")).otherwise(left("text", found)).alias(c) if c == "text"
                else F.col(f"`{c}`") for c in documents.columns if c != "n_removed"]
-    return joined.select(*columns, F.coalesce(F.size("_spans"), F.lit(0)).alias("n_removed"))
+    return joined.select(*columns, F.coalesce(F.size(found), F.lit(0)).alias("n_removed"))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -24,3 +24,11 @@ def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if _LIBRARY not in known and _LIBRARY not in environment.get("PYTHONPATH", "").split(os.pathsep):
         environment["PYTHONPATH"] = os.pathsep.join(filter(None, [_LIBRARY, environment.get("PYTHONPATH")]))
     return read_table(spark, root, name)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """A column name like ``name`` that the table doesn't have."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -105,7 +105,11 @@ def _gathered(vectors: DataFrame, rows: int, name: str, pack) -> DataFrame:
     counts = vectors.groupBy("dim").agg(F.ceil(F.count("dim") / rows).cast("int").alias("groups"))
 
     def one(group: pd.DataFrame) -> pd.DataFrame:
-        packed = pack(group.vec_id.to_numpy(), np.stack(group.vector.to_numpy()))
+        ids, matrix = group.vec_id.to_numpy(), np.stack(group.vector.to_numpy())
+        if not group.vec_id.is_unique:  # equal rows are in one group
+            _, once = np.unique(np.column_stack([ids, matrix]), axis=0, return_index=True)
+            ids, matrix = ids[once], matrix[once]
+        packed = pack(ids, matrix)
         return pd.DataFrame({"dim": [group.dim[0]], name: [group.group[0]], "groups": [group.groups[0]],
                              f"{name}_data": [pickle.dumps(packed)]})
 
@@ -141,6 +145,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     Both tables have vec_id and vector (an array of whole numbers).  Returns query_id, rank
     from 1, vec_id and score; ties go to the smaller vec_id.  A query isn't its own
     answer, only vectors of its length are compared, and rows with a null id or vector are left out.
+    Repeated rows count once; a query id with several vectors is answered by the best matches of all of them.
     """
     ready = lambda t: (t.where("vec_id is not null and vector is not null")
                        .select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"), F.size("vector").alias("dim")))
