@@ -239,6 +239,27 @@ def test_base_scores_are_exact_and_pairs_help(spark, documents, rows, none):
     assert scoring.score_documents(none).count() == 0
 
 
+@pytest.mark.parametrize("broadcast", [None, 100])
+def test_pair_scores_equal_exact_counts(spark, documents, rows, monkeypatch, broadcast):
+    if broadcast:  # several rounds of small slices
+        monkeypatch.setattr(scoring, "BROADCAST_BYTES", broadcast)
+        monkeypatch.setattr(scoring, "SLICE_WORDS", 3_000)
+    tokens = {d: re.findall(r"[^\x20\x09-\x0D]+", lower(t)) + [None] for d, t, *_ in rows}
+    learned = [words for d, words in tokens.items() if not scoring.is_held_out(d)]
+    counts = Counter(w for words in learned for w in words)
+    pairs = Counter(p for words in learned for p in zip(words, words[1:]))
+    scale = sum(counts.values()) + len(counts) + 1
+    apart = []
+    for r in scoring.score_documents(documents).collect():
+        words = tokens[r.doc_id]
+        single = [(counts[w] + 1) / scale for w in words]
+        exact = math.log10(single[0]) + sum(
+            math.log10((pairs[a, b] + scoring.PRIOR * p) / (counts[a] + scoring.PRIOR)) for a, b, p in zip(words, words[1:], single[1:]))
+        apart.append((r.score - exact) / len(words))
+    # Counts are rounded down by less than a quarter, and few unseen pairs seem seen.
+    assert max(map(abs, apart)) < 0.3 and abs(sum(apart) / len(apart)) < 0.03
+
+
 def test_rare_pairs_of_a_large_corpus_count(spark):
     # Made-up texts: one word very often, and a pair that occurs twice beside it.
     learned = [k for k in range(20) if not scoring.is_held_out(k)][:3]

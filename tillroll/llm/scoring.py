@@ -4,15 +4,17 @@ The filter holds word pairs together with a level of their count: a pair of leve
 n is in it n times, as (pair, 1) to (pair, n).  Asking for one level after
 another until one is missing gives the count back, on a logarithmic scale.
 
-Words count exactly, by a join.  Every pair is stored.  The filter is cut into slices
-by the pairs' hashes, and their number grows with the corpus, so each stays small.
-A slice is built and asked where its pairs meet; only the levels travel back.
+Words count exactly, by a join.  Every pair is stored.  The filter is cut into slices by
+the pairs' hashes, whose number grows with the corpus.  As many slices as fit a fixed
+size are broadcast at a time; all texts ask them about their pairs, and the scores of
+the rounds add up.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +26,20 @@ from tillroll.llm.tables import corpus_table
 from tillroll.workspace import materialise, scratch_dir
 
 # Words of the corpus for each slice of the filter, and so its most pairs.
-SLICE_WORDS = 250_000
+SLICE_WORDS = 4_000_000
+# Slices that are broadcast at a time, together; a single slice takes less.
+BROADCAST_BYTES = 128_000_000
 # How many words' worth of single-word probability is mixed into what follows a word.
 PRIOR = 300.0
-LEVEL = 1.25
+# The counts that levels stand for, up to 10**13: each a quarter above the one before, in whole numbers.
+LEVELS = np.unique(np.ceil(1.25 ** np.arange(135))).astype(np.int64)
 # For each stored level; with three probes about one in 150 answers is wrong.
 BITS_PER_ENTRY = 12
 PROBES = 3
 SEGMENT_BYTES = 8_000_000
 _END = np.uint64(0x5851F42D4C957F2D)
 _SEGMENT = "segment long, doc_ids array<long>, ends array<long>, learned array<boolean>, vocabulary binary, codes binary"
+_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def is_held_out(doc_id: int | None, parts: int = 7, part: int = 2) -> bool:
@@ -42,7 +48,7 @@ def is_held_out(doc_id: int | None, parts: int = 7, part: int = 2) -> bool:
 
 
 def _segments(documents: DataFrame) -> DataFrame:
-    """Runs of documents as codes of their own sorted vocabulary; each ends with the end word."""
+    """Runs of documents as codes of their own vocabulary; each ends with the end word."""
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment, held = 0, 0
         ids: list[int | None] = []
@@ -50,9 +56,14 @@ def _segments(documents: DataFrame) -> DataFrame:
         sizes: list[np.ndarray] = []
 
         def full() -> pa.RecordBatch:
-            vocabulary, codes = np.unique(np.concatenate(parts), return_inverse=True)
+            vocabulary, codes, n = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+            # Frequent words have small codes, whose upper bytes take next to nothing.
+            order = np.argsort(-n, kind="stable")
+            code = np.empty(len(order), dtype="<u4")
+            code[order] = np.arange(len(order))
+            packed = pa.compress(code[codes].view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
             columns = [[segment], [ids], [np.cumsum(np.concatenate(sizes))], [[not is_held_out(i) for i in ids]],
-                       [vocabulary.tobytes()], [codes.astype("<u4").tobytes()]]
+                       [vocabulary[order].tobytes()], [packed]]
             kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.binary(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                               [c.split()[0] for c in _SEGMENT.split(", ")])
@@ -78,34 +89,22 @@ def _arrays(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A segment's vocabulary, codes, document ends, and which words are learned from."""
     ends = np.array(row["ends"], dtype=np.int64)
     learned = np.repeat(np.array(row["learned"], dtype=bool), np.diff(ends, prepend=0))
-    return np.frombuffer(row["vocabulary"], "<u8"), np.frombuffer(row["codes"], "<u4"), ends, learned
+    size = 4 * int(ends[-1])
+    codes = np.frombuffer(pa.decompress(row["codes"], size, "zstd"), np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0]
+    return np.frombuffer(row["vocabulary"], "<u8"), codes, ends, learned
 
 
-def _word_counts(segments: DataFrame) -> DataFrame:
-    """Each segment's words with their number in the documents learned from, also 0."""
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            for row in batch.to_pylist():
-                vocabulary, codes, _, learned = _arrays(row)
-                n = np.bincount(codes[learned], minlength=len(vocabulary))
-                for a in range(0, len(n), 50_000):
-                    part = slice(a, a + 50_000)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(n[part]), row["segment"])), pa.array(vocabulary[part].view(np.int64)), pa.array(n[part])],
-                        ["segment", "word", "n"])
-
-    return segments.mapInArrow(batches, "segment long, word long, n long")
+def _slices_of(hashes: np.ndarray, slices: int) -> np.ndarray:
+    """The slice of each hash; slices are ranges of hashes, so sorted ones stay together."""
+    return ((hashes >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
 
 
-def _pairs(vocabulary: np.ndarray, codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of words that follow another in their document, the sorted hashes of
-    all such pairs, and each place's hash among them."""
+def _pairs(vocabulary: np.ndarray, codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of words that follow another in their document, and the hash of each such pair."""
     follows = np.ones(len(codes), dtype=bool)
     follows[np.concatenate([[0], ends[:-1]])] = False
     at = np.flatnonzero(follows)
-    first = vocabulary * np.uint64(3)
-    hashes, back = np.unique(words.mix(first[codes[at - 1]] + words.mix(vocabulary)[codes[at]]), return_inverse=True)
-    return at, hashes, back
+    return at, words.mix((vocabulary * np.uint64(3))[codes[at - 1]] + words.mix(vocabulary)[codes[at]])
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -120,46 +119,69 @@ def _unpacked(column: pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
 
 
-def _pair_levels(segments: DataFrame, slices: int) -> DataFrame:
-    """For each segment and slice of the filter, the levels of the segment's pairs
-    in the order of their hashes, as bytes."""
+def _by_slice(segment: int, hashes: np.ndarray, n: np.ndarray, slices: int, kind: str) -> pa.RecordBatch:
+    """Sorted hashes and their counts as one row for each slice."""
+    part = _slices_of(hashes, slices)
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    bounds = np.append(starts, len(hashes))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(starts), segment)), pa.array(part[starts]), _packed(hashes.astype(kind), bounds), _packed(n.astype("<u4"), bounds)],
+        ["segment", "slice", "hashes", "n"])
+
+
+_ASKED = "segment long, slice long, hashes binary, n binary"
+
+
+def _word_counts(segments: DataFrame, slices: int) -> DataFrame:
+    """How often the words of each segment and slice occur in all documents learned from, in
+    the order of their hashes, and on one row of each slice how many of its words occur there."""
     def asked(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             for row in batch.to_pylist():
-                vocabulary, codes, ends, learned = _arrays(row)
-                at, pairs, back = _pairs(vocabulary, codes, ends)
-                n = np.bincount(back[learned[at]], minlength=len(pairs)).astype("<u4")
-                # Slices are ranges of hashes, so each has a run of the sorted pairs.  A slice's pairs are
-                # few enough for the lower half of the hash to tell them apart, better than the filter does.
-                part = ((pairs >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
-                starts = np.flatnonzero(np.diff(part, prepend=-1))
-                bounds = np.append(starts, len(pairs))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(starts), row["segment"])), pa.array(part[starts]), _packed(pairs.astype("<u4"), bounds), _packed(n, bounds)],
-                    ["segment", "slice", "pairs", "n"])
+                vocabulary, codes, _, learned = _arrays(row)
+                order = np.argsort(vocabulary)
+                yield _by_slice(row["segment"], vocabulary[order], np.bincount(codes[learned], minlength=len(order))[order], slices, "<u8")
 
     def answered(rows: pa.Table) -> pa.Table:
-        pairs, bounds = _unpacked(rows["pairs"], "<u4")
-        pairs, back = np.unique(pairs, return_inverse=True)
+        hashes, bounds = _unpacked(rows["hashes"], "<u8")
+        hashes, back = np.unique(hashes, return_inverse=True)
+        counts = np.bincount(back, _unpacked(rows["n"], "<u4")[0]).astype("<u8")
+        known = np.zeros(rows.num_rows, dtype=np.int64)
+        known[0] = (counts > 0).sum()
+        return pa.table({"segment": rows["segment"], "slice": rows["slice"], "counts": _packed(counts[back], bounds), "known": pa.array(known)})
+
+    return (segments.select("segment", "ends", "learned", "vocabulary", "codes").mapInArrow(asked, _ASKED)
+            .groupBy("slice").applyInArrow(answered, "segment long, slice long, counts binary, known long"))
+
+
+def _pair_filter(segments: DataFrame, slices: int) -> DataFrame:
+    """The filter's slices: slice, its number of bits, and the bits."""
+    def counted(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for row in batch.to_pylist():
+                vocabulary, codes, ends, learned = _arrays(row)
+                at, pairs = _pairs(vocabulary, codes, ends)
+                # Within a slice, the lower half of the hash tells pairs apart better than the filter does.
+                yield _by_slice(row["segment"], *np.unique(pairs[learned[at]], return_counts=True), slices, "<u4")
+
+    def stored(rows: pa.Table) -> pa.Table:
+        pairs, back = np.unique(_unpacked(rows["hashes"], "<u4")[0], return_inverse=True)
         n = np.bincount(back, _unpacked(rows["n"], "<u4")[0])
-        levels = np.zeros(len(n), dtype=np.int64)
-        levels[n > 0] = np.floor(np.log(n[n > 0]) / np.log(LEVEL) + 1e-9) + 1
-        stored = CountFilter(int(levels.sum()))
-        pairs = pairs.astype(np.uint64)
-        stored.add(pairs, levels)
-        return pa.table({"segment": rows["segment"], "slice": rows["slice"],
-                         "levels": _packed(stored.levels(pairs).astype(np.uint8)[back], bounds)})
+        levels = np.searchsorted(LEVELS, n, "right")
+        own = CountFilter(int(levels.sum()) * BITS_PER_ENTRY)
+        own.add(pairs.astype(np.uint64), levels)
+        return pa.table({"slice": rows["slice"][:1], "size": [own.size], "bits": pa.array([own.bits.tobytes()], pa.binary())})
 
-    return (segments.mapInArrow(asked, "segment long, slice long, pairs binary, n binary")
-            .groupBy("slice").applyInArrow(answered, "segment long, slice long, levels binary"))
+    return (segments.select("segment", "ends", "learned", "vocabulary", "codes").mapInArrow(counted, _ASKED)
+            .groupBy("slice").applyInArrow(stored, "slice long, size long, bits binary"))
 
 
 class CountFilter:
     """A Bloom filter of (key, level) entries."""
 
-    def __init__(self, entries: int):
-        self.size = max(64, entries * BITS_PER_ENTRY)
-        self.bits = np.zeros(self.size // 8 + 1, dtype=np.uint8)
+    def __init__(self, size: int, bits: bytes | None = None):
+        self.size = max(64, size)
+        self.bits = np.zeros(self.size // 8 + 1, dtype=np.uint8) if bits is None else np.frombuffer(bits, np.uint8)
 
     def _places(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
         key = words.mix(keys + words.mix(np.array([level], dtype=np.uint64)))
@@ -185,6 +207,55 @@ class CountFilter:
         return out
 
 
+def _rounds(filter_: DataFrame, slices: int) -> Iterator[tuple[int, int]]:
+    """Ranges of slices that are broadcast together."""
+    sizes = {r["slice"]: r["size"] // 8 for r in filter_.select("slice", "size").collect()}
+    first, held = 0, 0
+    for k in range(slices):
+        if held and held + sizes.get(k, 0) > BROADCAST_BYTES:
+            yield first, k
+            first, held = k, 0
+        held += sizes.get(k, 0)
+    yield first, slices
+
+
+def _partial_scores(ready: DataFrame, filter_: DataFrame, slices: int, first: int, end: int, total: int, distinct: int) -> DataFrame:
+    """What the pairs in a range of slices, and in the first one also all single words, add to each document's scores."""
+    rows = filter_.where(F.col("slice").between(first, end - 1)).collect()
+    shared = filter_.sparkSession.sparkContext.broadcast({r["slice"]: CountFilter(r["size"], r["bits"]) for r in rows})
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for row in batch.to_pylist():
+                vocabulary, codes, ends, _ = _arrays(row)
+                c = np.empty(len(vocabulary), dtype=np.int64)
+                c[np.argsort(vocabulary)] = np.concatenate([np.frombuffer(x["counts"], "<u8") for x in sorted(row["counts"], key=lambda x: x["slice"])])
+                single = np.log10((c + 1) / (total + distinct + 1))
+                starts = np.concatenate([[0], ends[:-1]])
+                score = np.zeros(len(codes))
+                if first == 0:
+                    score[starts] = single[codes[starts]]
+                at, pairs = _pairs(vocabulary, codes, ends)
+                part = _slices_of(pairs, slices)
+                for k in np.unique(part[(part >= first) & (part < end)]).tolist():
+                    here = np.flatnonzero(part == k)
+                    asked, back = np.unique(pairs[here] & np.uint64(0xFFFFFFFF), return_inverse=True)
+                    level = shared.value[k].levels(asked) if k in shared.value else np.zeros(len(asked), dtype=np.int64)
+                    often = np.append(0, LEVELS)[np.minimum(level, len(LEVELS))][back]
+                    here = at[here]
+                    before = c[codes[here - 1]]
+                    score[here] = np.log10((often + PRIOR * 10 ** single[codes[here]]) / (before + PRIOR))
+                base = single[codes] if first == 0 else np.zeros(len(codes))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(ends), row["segment"])), pa.array(np.arange(len(ends))), pa.array(row["doc_ids"], pa.int64()),
+                     pa.array([not x for x in row["learned"]]), pa.array(ends - starts), pa.array(np.add.reduceat((c > 0)[codes].astype(np.int64), starts)),
+                     pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(score, starts))],
+                    ["segment", "place", *(c.split()[0] for c in _SCORES.split(", "))])
+            pa.default_memory_pool().release_unused()
+
+    return ready.mapInArrow(batches, f"segment long, place long, {_SCORES}")
+
+
 def score_documents(documents: DataFrame) -> DataFrame:
     """Log10 probabilities of every whole text (doc_id, text), learned from the
     documents that ``is_held_out`` leaves.
@@ -198,47 +269,22 @@ def score_documents(documents: DataFrame) -> DataFrame:
     folder = scratch_dir(spark)
     _segments(documents).write.option("compression", "zstd").parquet(f"{folder}/segments")
     segments = spark.read.schema(_SEGMENT).parquet(f"{folder}/segments")
-    wanted = _word_counts(segments)
-    counts = materialise(wanted.groupBy("word").agg(F.sum("n").alias("c")), f"{folder}/words")
-    total, distinct = counts.where("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("c")).first()
-    size = segments.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
-    levels = _pair_levels(segments, -(-size // SLICE_WORDS) or 1)
-    schema = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-              "base_score double, score double")
-
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            for k in range(batch.num_rows):
-                found = batch.column("counts")[k].values
-                row = batch.slice(k, 1).drop_columns(["counts", "levels"]).to_pylist()[0]
-                # The counts come in any order, and together they are the vocabulary.
-                word, c = (found.field(f).to_numpy() for f in ("word", "c"))
-                order = np.argsort(word.view(np.uint64))
-                c = c[order]
-                vocabulary, codes, ends, _ = _arrays(row | {"vocabulary": word.view(np.uint64)[order]})
-                single = np.log10((c + 1) / (total + distinct + 1))
-                base = single[codes]
-                best = base.copy()
-                at, _, back = _pairs(vocabulary, codes, ends)
-                parts = batch.column("levels")[k].values
-                level = _unpacked(parts.field("levels").take(np.argsort(parts.field("slice").to_numpy())), "u1")[0] if len(at) else back
-                often = np.where(level > 0, LEVEL ** (level - 1.0), 0)[back]
-                best[at] = np.log10((often + PRIOR * 10 ** base[at]) / (c[codes[at - 1]] + PRIOR))
-                starts = np.concatenate([[0], ends[:-1]])
-                n = len(ends)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array([not x for x in row["learned"]]), pa.array(ends - starts),
-                     pa.array(np.add.reduceat((c > 0)[codes].astype(np.int64), starts)), pa.array(np.full(n, total, dtype=np.int64)),
-                     pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(best, starts))],
-                    [c.split()[0] for c in schema.split(", ")])
-            del batch, found, row
-            pa.default_memory_pool().release_unused()
-
-    answers = (wanted.drop("n").join(counts, "word").groupBy("segment")
-               .agg(F.collect_list(F.struct("word", "c")).alias("counts")))
-    levels = levels.groupBy("segment").agg(F.collect_list(F.struct("slice", "levels")).alias("levels"))
-    return (segments.join(answers, "segment").join(levels, "segment", "left")
-            .select("doc_ids", "ends", "learned", "codes", "counts", "levels").mapInArrow(batches, schema))
+    sizes = F.transform("ends", lambda end, k: end - F.when(k > 0, F.get("ends", k - 1)).otherwise(0))
+    learned = F.aggregate(F.zip_with(sizes, "learned", lambda n, yes: F.when(yes, n).otherwise(0)), F.lit(0).cast("long"), lambda a, n: a + n)
+    size, total = segments.agg(F.coalesce(F.sum(F.element_at("ends", -1)), F.lit(0)), F.coalesce(F.sum(learned), F.lit(0))).first()
+    slices = -(-size // SLICE_WORDS) or 1
+    counts = materialise(_word_counts(segments, slices), f"{folder}/words")
+    distinct = counts.agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
+    filter_ = materialise(_pair_filter(segments, slices), f"{folder}/filter")
+    ready = segments.join(counts.groupBy("segment").agg(F.collect_list(F.struct("slice", "counts")).alias("counts")), "segment")
+    rounds = list(_rounds(filter_, slices))
+    if len(rounds) > 1:
+        ready = materialise(ready, f"{folder}/ready")
+    found = reduce(DataFrame.unionByName, [_partial_scores(ready, filter_, slices, a, b, total, distinct) for a, b in rounds])
+    if len(rounds) > 1:
+        same = [F.first(c).alias(c) for c in ("doc_id", "held_out", "n_tokens", "n_known")]
+        found = found.groupBy("segment", "place").agg(*same, F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))
+    return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
