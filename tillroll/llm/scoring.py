@@ -221,7 +221,8 @@ def _rounds(filter_: DataFrame, slices: int) -> Iterator[tuple[int, int]]:
 
 def _partial_scores(ready: DataFrame, filter_: DataFrame, slices: int, first: int, end: int, total: int, distinct: int) -> DataFrame:
     """What the pairs in a range of slices, and in the first one also all single words, add to each document's scores."""
-    rows = filter_.where(F.col("slice").between(first, end - 1)).collect()
+    # One partition after another, so that the driver's JVM never holds all of them.
+    rows = filter_.where(F.col("slice").between(first, end - 1)).toLocalIterator()
     shared = filter_.sparkSession.sparkContext.broadcast({r["slice"]: CountFilter(r["size"], r["bits"]) for r in rows})
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
