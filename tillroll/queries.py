@@ -30,6 +30,8 @@ from tillroll.plans import runs
 from tillroll.plans import store_days as SD
 from tillroll.plans.customer_reach import customer_reach, store_day_sketches
 from tillroll.plans.customer_returns import return_curves
+from tillroll.plans.purchase_sequences import frequent_sequences
+from tillroll.plans.quarantine import quarantine_lines
 from tillroll.rules import (
     DEFAULT_COUNTRIES, DEFAULT_SINCE, MARKET_CURRENCY, all_markets,
 )
@@ -319,6 +321,12 @@ def customer_reach_sketches(spark: SparkSession, root: str, periods: tuple[tuple
     return customer_reach(replaced_table(spark, root, "customer_reach", store_day_sketches(lines_plan(spark, root))), periods)
 
 
+def till_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Sound till lines in a clean table, the others in a quarantine, and how many went where."""
+    x, out = _x(spark, root), output_root(spark, root, "till_lines")
+    return quarantine_lines(x.f_basket_detail, x.f_basket_header, join_path(out, "clean"), join_path(out, "quarantine"))
+
+
 def store_day_basket_kpis(spark: SparkSession, root: str) -> DataFrame:
     return R.store_day_kpis(lines_plan(spark, root))
 
@@ -378,6 +386,11 @@ def frequent_sku_itemsets(spark: SparkSession, root: str) -> DataFrame:
     return R.frequent_itemsets(lines_plan(spark, root), 0.02, RULED, work_path=baskets)
 
 
+def purchase_sequences(spark: SparkSession, root: str) -> DataFrame:
+    histories = join_path(_fresh(spark, root, "purchase_sequences"), "histories")
+    return frequent_sequences(lines_plan(spark, root), RULED, histories)
+
+
 # --- customers and stores ----------------------------------------------------------
 
 def segments_plan(spark: SparkSession, root: str) -> DataFrame:
