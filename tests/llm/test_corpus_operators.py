@@ -358,5 +358,32 @@ def test_language_of_unseen_texts(spark, none):
     model = language.train(spark.createDataFrame(rows[:200], "doc_id long, text string, lang string"))
     found = language.identify(spark.createDataFrame(rows[200:] + [(1, None, "en"), (2, "12 !", "en")], "doc_id long, text string, lang string"), model).collect()
     assert all(r.lang_pred == r.lang and 0 < r.lang_score <= 1 for r in found[:-2])
+    assert model.predict(["", "the", None, "12", "und"])[0] == ["und", "en", "und", "und", "de"]
+
+
+def test_language_probabilities_equal_brute_force():
+    # Made-up weights: each text's n-grams are counted one by one.
+    rng = np.random.default_rng(5)
+    model = language.LanguageModel(["a", "b", "c"], np.log([0.5, 0.3, 0.2]), np.log(rng.dirichlet(np.ones(1 << language.BUCKET_BITS), 3)))
+    texts = ["x", "Two words", "é 1-2 b", "日本 語"]
+    names, scores = model.predict(texts)
+    for text, name, score in zip(texts, names, scores):
+        spaced = "".join(c if c.isalpha() else " " for c in f" {text.lower()} ")
+        total = model.prior.copy()
+        for n in (1, 2, 3):
+            for gram in (spaced[k:k + n] for k in range(len(spaced) - n + 1)):
+                if gram.strip():
+                    key = 0
+                    for c in gram:
+                        key = (key * 0x01000193 + ord(c)) % 2**32
+                    total += model.weights[:, ((key ^ n) * 0x9E3779B1) % 2**32 >> 32 - language.BUCKET_BITS]
+        assert name == model.languages[total.argmax()] and math.isclose(score, 1 / np.exp(total - total.max()).sum(), rel_tol=1e-9)
+
+
+def test_undetermined_language(spark, none):
+    words = {"en": "the of and".split(), "de": "der die und".split()}
+    rows = [(k, " ".join(v), lang) for k in range(5) for lang, v in words.items()]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    found = language.identify(spark.createDataFrame([(1, None, "en"), (2, "12 !", "en")], "doc_id long, text string, lang string"), model).collect()
     assert [(r.lang_pred, r.lang_score) for r in found[-2:]] == [("und", 0.0)] * 2
     assert language.identify(none, language.train(none)).count() == 0

@@ -42,7 +42,7 @@ def hashed_ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
     Letters are lower-cased; everything else counts as a space.
     """
-    lowered = [(t or "").lower() + " " * LONGEST for t in texts]
+    lowered = [f" {(t or '').lower()} " for t in texts]
     codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), "<u4")
     owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in lowered])
     letter = _letters()[codes]
@@ -54,8 +54,9 @@ def hashed_ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
             key = key[:-1] * np.uint32(0x01000193) + codes[n - 1:]
             some = some[:-1] | letter[n - 1:]
         mixed = (key ^ np.uint32(n)) * np.uint32(0x9E3779B1)
-        buckets.append((mixed[some] >> np.uint32(32 - BUCKET_BITS)).astype(np.int32))
-        owners.append(owner[:len(some)][some])
+        inside = some & (owner[:len(some)] == owner[n - 1:])  # none reaches into the next text
+        buckets.append((mixed[inside] >> np.uint32(32 - BUCKET_BITS)).astype(np.int32))
+        owners.append(owner[:len(some)][inside])
     return np.concatenate(buckets), np.concatenate(owners)
 
 
@@ -77,7 +78,7 @@ class LanguageModel:
                 continue
             # The texts' sparse counts times the matrix, one language at a time.
             total = np.stack([np.bincount(owners, weights=row[buckets], minlength=b - a) for row in self.weights], axis=1)
-            total += self.prior
+            total = total + self.prior
             best = total.argmax(axis=1)
             chance = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
             known = np.bincount(owners, minlength=b - a) > 0
