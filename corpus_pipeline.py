@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before kept, and the folder of
 the corpus tables.  All but the last return the columns of the documents.
+
+Documents are told apart by their ids.  Rows without an id pass every stage but the first, which judges
+texts alone, since nothing could name them in a later decision.  An empty table stays empty.
 """
 
 from __future__ import annotations
