@@ -24,8 +24,8 @@ from tillroll.workspace import materialise, scratch_dir
 SHARD_BYTES = 8_000_000
 # Shares are whole numbers of billionths.
 SCALE = 1_000_000_000
-# Shares compared at once in a task: 32 MB.
-_BLOCK_SHARES = 4_000_000
+# Shares compared at once in a task; small blocks spread a large language over many tasks.
+_BLOCK_SHARES = 100_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
