@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.baskets import BASKET_KEY, LINE_COLUMNS, basket_lines
-from tillroll.plans.purchasing import MARGIN_COLUMNS, product_margin
+from tillroll.plans.purchasing import MARGIN_COLUMNS, margin_of_products
 from tillroll.rules import DEFAULT_COUNTRIES, DEFAULT_SINCE, CountryRule
 from tillroll.sources.sinks import (
     FileSystem, clear_partitions, publish_staged, replace_partitions, stage_rows,
@@ -30,6 +30,9 @@ from tillroll.sources.sinks import (
 
 LINE_PARTITIONS = ["country", "transaction_date"]
 
+# A broadcast passes through the driver with every load, so only a small product table is sent that way.
+UPSERT_BROADCAST_BYTES = 4 * 1024 * 1024
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     return FileSystem(spark, path).exists(path)
@@ -95,15 +98,17 @@ def merge_basket_increment(table: str, loaded_detail: DataFrame, loaded_header:
 
 
 def upsert_margin_months(table: str, loaded_sales: DataFrame, months: Iterable[int],
-                         products: DataFrame, sku_lookup: DataFrame, hierarchy: DataFrame,
-                         markets: Iterable[str] | None = None,
-                         since: str = DEFAULT_SINCE) -> None:
-    """Recompute the given months from all loaded sales and replace them."""
+                         products: DataFrame, since: str = DEFAULT_SINCE) -> None:
+    """Recompute the given months from all loaded sales and replace them.
+
+    ``products`` comes from :func:`~tillroll.plans.purchasing.margin_products`; a job that
+    loads several months writes it once.
+    """
     months = sorted(int(m) for m in months)
     if not months:
         return
-    fresh = product_margin(loaded_sales.where(F.col("id_month_sld").isin(months)), products,
-                           sku_lookup, hierarchy, markets, since)
+    fresh = margin_of_products(loaded_sales.where(F.col("id_month_sld").isin(months)), products, since,
+                               broadcast_limit=UPSERT_BROADCAST_BYTES)
     replace_partitions(fresh.select(*MARGIN_COLUMNS), table, "id_month_sld", months)
 
 
