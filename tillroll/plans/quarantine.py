@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.rules import DEFAULT_COUNTRIES, CountryRule
 from tillroll.sources.sinks import replace_table
+from tillroll.workspace import materialise, scratch_dir
 
 BAD_KEY, NO_BASKET, SOUND = "bad key", "no basket", "sound"
 # Tokens up to the SKU code in a SKU key.
@@ -28,11 +29,17 @@ def has_bad_key(countries: Iterable[CountryRule] = DEFAULT_COUNTRIES) -> Column:
 
 
 def judge_lines(detail: DataFrame, header: DataFrame, countries: Iterable[CountryRule] = DEFAULT_COUNTRIES) -> DataFrame:
-    """Every till line with its outcome: the first that applies of a bad key, no basket header, and sound."""
+    """Every till line with its outcome: the first that applies of a bad key, no basket header, and sound.
+
+    Baskets without a header are found by their keys alone and written once. They are few as a rule, so
+    the whole lines needn't be shuffled to meet them.
+    """
     basket = ["country", "basket_unique_code"]
-    known = header.select(*basket).distinct().withColumn("_known", F.lit(True))
-    outcome = F.when(has_bad_key(countries), BAD_KEY).when(F.col("_known").isNull(), NO_BASKET).otherwise(SOUND)
-    return detail.join(known, basket, "left").select(*[F.col(f"`{c}`") for c in detail.columns], outcome.alias("outcome"))
+    lost = detail.select(*basket).na.drop().distinct().join(header.select(*basket), basket, "left_anti")
+    lost = materialise(lost, f"{scratch_dir(detail.sparkSession)}/lost").withColumn("_lost", F.lit(True))
+    no_basket = F.col("_lost") | F.col("country").isNull() | F.col("basket_unique_code").isNull()
+    outcome = F.when(has_bad_key(countries), BAD_KEY).when(no_basket, NO_BASKET).otherwise(SOUND)
+    return detail.join(lost, basket, "left").select(*[F.col(f"`{c}`") for c in detail.columns], outcome.alias("outcome"))
 
 
 def quarantine_lines(detail: DataFrame, header: DataFrame, clean_path: str, quarantine_path: str,
@@ -42,7 +49,8 @@ def quarantine_lines(detail: DataFrame, header: DataFrame, clean_path: str, quar
     Both tables are partitioned by country.  Returns lines and turnover per country and outcome, read from the tables.
     """
     spark = detail.sparkSession
-    judged = judge_lines(detail, header, countries)
+    # Judged once for both tables.
+    judged = materialise(judge_lines(detail, header, countries), f"{scratch_dir(spark)}/judged")
     replace_table(judged.where(F.col("outcome") == SOUND).drop("outcome"), clean_path, ["country"])
     replace_table(judged.where(F.col("outcome") != SOUND), quarantine_path, ["country"])
     clean = spark.read.schema(detail.schema).parquet(clean_path).withColumn("outcome", F.lit(SOUND))
