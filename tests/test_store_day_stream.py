@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.helpers import assert_same_rows, spark_rows
-from tillroll.streaming.baskets import store_day_sales_watermarked
+from tillroll.streaming.baskets import STORE_DAY_PARTITIONS, store_day_sales_watermarked
 
 SCHEMA = "country string, site_code string, basket_sales_date date, partition_time timestamp, final_amt_w_disc_wo_tax double"
 FIRST = datetime(2021, 1, 1)
@@ -52,3 +52,18 @@ def test_any_cut_and_restart_gives_the_same_and_old_days_are_forgotten(spark, tm
         kept = spark.read.format("statestore").load(str(tmp_path / "saved")).selectExpr("min(key.clock)", "max(key.clock)").first()
         # The watermark moves after a batch, so the last one's days count from the batch before.
         assert kept[1] - kept[0] <= timedelta(days=10 + 1 + 100 - cuts[-2])
+
+
+def test_state_is_kept_in_few_partitions(spark, tmp_path, lines):
+    feed, schema = tmp_path / "feed", spark.createDataFrame([], SCHEMA).schema
+    spark.createDataFrame(lines, schema).coalesce(1).write.parquet(str(feed / "00"))
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "40")
+    try:
+        found = store_day_sales_watermarked(spark, f"{feed}/*/*.parquet", schema, str(tmp_path / "out"), str(tmp_path / "saved"), 10)
+        assert_same_rows(spark_rows(found), expected(lines))
+        assert spark.conf.get(key) == "40"
+    finally:
+        spark.conf.set(key, before)
+    assert len([p for p in (tmp_path / "saved" / "state" / "0").iterdir() if p.name.isdigit()]) <= STORE_DAY_PARTITIONS
