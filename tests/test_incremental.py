@@ -4,6 +4,8 @@ lines and its day must be emptied, and a repeated increment changes nothing."""
 
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from tillroll.operators.baskets import LINE_COLUMNS, basket_lines
 from tillroll.plans import incremental as I
 from tests.helpers import assert_same_rows, spark_rows
@@ -49,3 +51,16 @@ def test_merges_equal_full_recompute(spark, tmp_path):
                          spark_rows(full.select(*LINE_COLUMNS)), f"after increment {n}")
     got = spark_rows(I.read_lines_table(spark, table).select("transaction_id", "caht"))
     assert got == [("b1", 3.0)]
+
+
+def test_rows_of_few_baskets_are_found_before_the_shuffle(spark, tmp_path, monkeypatch):
+    """Lines made up for the test; one basket has no country."""
+    lines = spark.range(3000).selectExpr("IF(id % 1000 = 7, NULL, 'ES') AS country", "CAST(id % 1000 AS STRING) AS basket_unique_code", "id")
+    baskets = lines.where("basket_unique_code IN ('7', '8', '9')").select(*I.BASKET_KEY).distinct()
+    keys = I.materialise(baskets.withColumn("_hash", F.xxhash64(*I.BASKET_KEY)), str(tmp_path / "touched"))
+    want = [(i,) for i in (8, 9, 1008, 1009, 2008, 2009)]
+    found = I.rows_of_baskets(lines, keys)
+    assert "_hash" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert_same_rows(spark_rows(found.select("id")), want)
+    monkeypatch.setattr(I, "is_small", lambda df: False)
+    assert_same_rows(spark_rows(I.rows_of_baskets(lines, keys).select("id")), want)

@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.baskets import BASKET_KEY, LINE_COLUMNS, basket_lines
+from tillroll.operators.joins import is_small
 from tillroll.plans.purchasing import MARGIN_COLUMNS, margin_of_products
 from tillroll.rules import DEFAULT_COUNTRIES, DEFAULT_SINCE, CountryRule
 from tillroll.sources.sinks import (
-    FileSystem, clear_partitions, publish_staged, replace_partitions, stage_rows,
+    FileSystem, clear_partitions, join_path, publish_staged, replace_partitions, stage_rows,
 )
+from tillroll.workspace import materialise, scratch_dir
 
 LINE_PARTITIONS = ["country", "transaction_date"]
 
@@ -56,6 +58,18 @@ def touched_baskets(new_detail: DataFrame, new_header: DataFrame) -> DataFrame:
             .distinct())
 
 
+def rows_of_baskets(rows: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The rows of the given baskets, found without shuffling all others if the baskets are few enough.
+
+    ``baskets`` is a written table with a hash of each basket's key. The hashes go to every task and
+    leave few rows for the exact join on the key."""
+    hashes = baskets.select("_hash")
+    if is_small(hashes):
+        rows = (rows.withColumn("_hash", F.xxhash64(*BASKET_KEY))
+                .join(F.broadcast(hashes), "_hash", "left_semi").drop("_hash"))
+    return rows.join(baskets, list(BASKET_KEY), "left_semi")
+
+
 def merge_basket_increment(table: str, loaded_detail: DataFrame, loaded_header: DataFrame,
                            new_detail: DataFrame, new_header: DataFrame, status: DataFrame,
                            scope: DataFrame, countries: Iterable[CountryRule] = DEFAULT_COUNTRIES,
@@ -65,18 +79,19 @@ def merge_basket_increment(table: str, loaded_detail: DataFrame, loaded_header:
     ``loaded_*`` hold every row loaded so far, the increment included.
     """
     spark = loaded_detail.sparkSession
-    touched = touched_baskets(new_detail, new_header)
-    fresh = basket_lines(loaded_detail.join(touched, list(BASKET_KEY), "left_semi"),
-                         loaded_header.join(touched, list(BASKET_KEY), "left_semi"),
-                         status, scope, countries, since)
+    # Several steps need the touched baskets, so they are written once.
+    keys = materialise(touched_baskets(new_detail, new_header).withColumn("_hash", F.xxhash64(*BASKET_KEY)),
+                       join_path(scratch_dir(spark), "touched"))
+    touched = keys.drop("_hash")
+    header = rows_of_baskets(loaded_header, keys)
+    fresh = basket_lines(rows_of_baskets(loaded_detail, keys), header, status, scope, countries, since)
     if not _exists(spark, table):
         fresh.write.partitionBy(*LINE_PARTITIONS).parquet(table)
         return
     # The table holds a basket's lines under the sale dates of its loaded
     # headers, so only those (country, day) partitions are read: a handful
     # for a daily increment, found without scanning the table.
-    day_rows = (loaded_header.join(touched, list(BASKET_KEY), "left_semi")
-                .select("country", F.col("basket_sales_date").alias("transaction_date"))
+    day_rows = (header.select("country", F.col("basket_sales_date").alias("transaction_date"))
                 .distinct().collect())
     if not day_rows:
         return
