@@ -6,7 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import assert_same_rows, spark_rows
 from tillroll.plans import runs
+from tillroll.plans.purchasing import product_margin
+from tillroll.rules import DEFAULT_COUNTRIES
 from tillroll.sources.sinks import FileSystem, previous_copy
 from tillroll.sources.tables import Extract
 
@@ -94,3 +97,45 @@ def test_repeated_runs_keep_one_older_version(spark, tmp_path):
         assert spark.read.parquet(path).count() == n
     assert sorted(os.listdir(tmp_path)) == ["_previous-transaction_esp", "transaction_esp"]
     assert spark.read.parquet(previous_copy(path)).count() == 5
+
+
+SIZES = "country string, id_offer_format_box_size long, id_site long, id_box_size_grp long, id_offer_class_lvl long"
+
+
+def sized_inputs(spark):
+    """Size classes made up for the test; one country isn't part of any run."""
+    sizes = [("FR", 1, 1, None, 2), ("FR", 1, 1, None, 2), ("ES", 1, 2, 3, 4), ("HU", 2, 3, 3, 4), ("IT", 1, 4, 1, 1), (None, 1, 5, 1, 1)]
+    return runs.RunInputs(Extract(spark, ROOT), sizes=spark.createDataFrame(sizes, SIZES))
+
+
+@pytest.mark.parametrize("joint_fails", [False, True])
+def test_families_of_all_countries_are_computed_once(spark, tmp_path, monkeypatch, joint_fails):
+    families, out = ("marge", "segmentation", "magasins_typologie"), str(tmp_path / "tables")
+    inputs, real, calls = sized_inputs(spark), runs.joint_result, []
+
+    def counted(family, inputs, rules):
+        calls.append(family)
+        if joint_fails and len(rules) > 1:
+            raise OSError("executor lost")  # made-up failure for the test
+        return real(family, inputs, rules)
+
+    monkeypatch.setattr(runs, "joint_result", counted)
+    manifest = runs.country_run(inputs, out, "r1", families)
+    assert manifest.count() == 18
+    assert len(calls) == (21 if joint_fails else 3)
+    for family in families:
+        for rule in DEFAULT_COUNTRIES:
+            got = spark.read.parquet(f"{out}/{runs.table_name(family, rule)}")
+            want = runs.family_result(family, inputs, rule)
+            assert got.columns == want.columns
+            assert_same_rows(spark_rows(got), spark_rows(want), f"{family} {rule.code}")
+    assert spark.read.parquet(f"{out}/magasins_typologie_fra").count() == 1
+
+
+def test_country_margin_is_that_of_its_own_markets(spark):
+    x = Extract(spark, ROOT)
+    for rule in DEFAULT_COUNTRIES[:2]:
+        want = product_margin(x.monthly_sales, x.products, x.lu_sku, x.nom_sku_all, markets=rule.markets).drop("country")
+        joint = runs.joint_result("marge", runs.RunInputs(x), DEFAULT_COUNTRIES).where(F.col(runs.TABLE_COUNTRY) == rule.code)
+        assert want.count() > 0
+        assert_same_rows(spark_rows(joint.drop(runs.TABLE_COUNTRY)), spark_rows(want), rule.code)

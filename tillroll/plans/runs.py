@@ -1,9 +1,10 @@
 """Per-country runs: compute a result family for each country and replace its
 table ``<family>_<suffix>``.
 
-A run processes countries one after another, each as its own set of Spark
-jobs over that country's share of the inputs.  A failing country keeps its
-old table and does not stop the others.  Finished countries are recorded in
+A run replaces the tables of one country after another.  Families whose inputs
+aren't split by country are computed once for all countries, so that a run reads and
+joins them once; the others are computed from each country's share of the inputs.
+A failing country keeps its old table and does not stop the others.  Finished countries are recorded in
 a progress table, so a restarted run skips them and ends exactly as an
 uninterrupted one.
 """
@@ -11,10 +12,11 @@ uninterrupted one.
 from __future__ import annotations
 
 import dataclasses
+import functools
 import logging
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +26,12 @@ from tillroll.operators.baskets import basket_lines
 from tillroll.operators.customers import customer_segments
 from tillroll.operators.hierarchy import product_scope
 from tillroll.operators.stores import store_master, store_typology
-from tillroll.plans.purchasing import product_margin
+from tillroll.plans.purchasing import margin_of_products, margin_products
 from tillroll.rules import DEFAULT_COUNTRIES, DEFAULT_SINCE, FAMILIES, CountryRule, country
 from tillroll.schemas import SITE_COLUMNS, SIZE_COLUMNS, column_violations, violations
 from tillroll.sources.sinks import FileSystem, join_path, replace_table
 from tillroll.sources.tables import Extract
+from tillroll.workspace import materialise, scratch_dir
 
 log = logging.getLogger(__name__)
 
@@ -60,13 +63,15 @@ class SiteTables:
 @dataclass
 class RunInputs:
     """Everything a run reads: the extract, plus the site tables and store
-    size classes, which are kept apart from the sales extract."""
+    size classes, which are kept apart from the sales extract, and the results
+    that :func:`with_joint_results` has computed."""
     extract: Extract
     site_tables: SiteTables | None = None
     sizes: DataFrame | None = None
     since: str = DEFAULT_SINCE
     as_of: str | None = None
     site_since: str | None = None
+    joint: dict[str, DataFrame] = field(default_factory=dict)
 
 
 _SCOPE_TABLES = ("d_product_nomenclature_flat", "nom_sku_all")
@@ -99,37 +104,70 @@ def table_name(family: str, rule: CountryRule) -> str:
     return f"{family}_{rule.suffix}"
 
 
+# Families that one job computes for any number of countries.
+JOINT_FAMILIES = ("marge", "segmentation", "sites", "magasins_typologie")
+TABLE_COUNTRY = "table_country"
+
+
+def joint_result(family: str, inputs: RunInputs, rules: Iterable[CountryRule]) -> DataFrame:
+    """Rows of a joint family for the given countries, as their tables hold them, with
+    the code of the country whose table takes the row in ``table_country``."""
+    x = inputs.extract
+    rules = tuple(rules)
+    if family == "marge":
+        # A country's products decide which sales count for it.
+        products = [margin_products(x.products, x.lu_sku, x.nom_sku_all, rule.markets).withColumn(TABLE_COUNTRY, F.lit(rule.code))
+                    for rule in rules]
+        return margin_of_products(x.monthly_sales, functools.reduce(DataFrame.unionByName, products), inputs.since,
+                                  apart=[TABLE_COUNTRY]).drop("country")
+    if family == "segmentation":
+        rows, column = customer_segments(x.d_customer_segmentation, inputs.since), "country"
+    elif family == "sites":
+        if inputs.site_tables is None:
+            raise ValueError("the sites family needs the site tables")
+        rows, column = store_master(**inputs.site_tables.as_kwargs(),
+                                    since=inputs.site_since or inputs.since, as_of=inputs.as_of), "ctry_code"
+    elif family == "magasins_typologie":
+        if inputs.sizes is None:
+            raise ValueError("the magasins_typologie family needs the size classes")
+        rows, column = store_typology(inputs.sizes), "country"
+    else:
+        raise ValueError(f"unknown family {family!r}")
+    return rows.where(F.col(column).isin([r.code for r in rules])).withColumnRenamed(column, TABLE_COUNTRY)
+
+
+def with_joint_results(inputs: RunInputs, families: Iterable[str], rules: Iterable[CountryRule],
+                       folder: str) -> RunInputs:
+    """The inputs with the joint families of these countries computed and written to ``folder``.
+
+    If a family can't be computed for all countries at once, it is left out, and each country
+    computes its own rows, so that one country's failure stays its own.
+    """
+    joint = {}
+    for family in families:
+        if family in JOINT_FAMILIES:
+            try:
+                joint[family] = materialise(joint_result(family, inputs, rules), join_path(folder, family), (TABLE_COUNTRY,))
+            except Exception as exc:
+                log.warning("%s is computed country by country, because all at once failed: %s", family, exc)
+    return dataclasses.replace(inputs, joint=joint)
+
+
 def family_result(family: str, inputs: RunInputs, rule: CountryRule,
                   scope: DataFrame | None = None) -> DataFrame:
     """One country's rows of a result family, as its table holds them."""
     x = inputs.extract
-    code = F.lit(rule.code)
-    if family == "marge":
-        return product_margin(x.monthly_sales, x.products, x.lu_sku, x.nom_sku_all,
-                              markets=rule.markets, since=inputs.since).drop("country")
     if family == "nom_FMCG":
         return product_scope(x.d_product_nomenclature_flat, x.nom_sku_all, (rule,)).drop("country")
     if family == "transaction":
         if scope is None:
             scope = product_scope(x.d_product_nomenclature_flat, x.nom_sku_all, (rule,))
         elif "country" not in scope.columns:
-            scope = scope.withColumn("country", code)
+            scope = scope.withColumn("country", F.lit(rule.code))
         return basket_lines(x.f_basket_detail, x.f_basket_header, x.d_basket_status, scope,
                             (rule,), inputs.since).drop("country")
-    if family == "segmentation":
-        return (customer_segments(x.d_customer_segmentation, inputs.since)
-                .where(F.col("country") == code).drop("country"))
-    if family == "sites":
-        if inputs.site_tables is None:
-            raise ValueError("the sites family needs the site tables")
-        return (store_master(**inputs.site_tables.as_kwargs(),
-                             since=inputs.site_since or inputs.since, as_of=inputs.as_of)
-                .where(F.col("ctry_code") == code).drop("ctry_code"))
-    if family == "magasins_typologie":
-        if inputs.sizes is None:
-            raise ValueError("the magasins_typologie family needs the size classes")
-        return store_typology(inputs.sizes).where(F.col("country") == code).drop("country")
-    raise ValueError(f"unknown family {family!r}")
+    rows = inputs.joint[family] if family in inputs.joint else joint_result(family, inputs, (rule,))
+    return rows.where(F.col(TABLE_COUNTRY) == rule.code).drop(TABLE_COUNTRY)
 
 
 def write_counted(df: DataFrame, path: str) -> int:
@@ -206,10 +244,12 @@ def country_run(inputs: RunInputs, out_root: str, run: str,
     families = tuple(families)
     require_inputs(inputs, families)
     done = {r["country"] for r in finished(spark, out_root, run).select("country").distinct().collect()}
+    todo = [rule for rule in countries if rule.code not in done]
     failed: list[str] = []
-    for rule in countries:
-        if rule.code in done:
-            continue
+    folder = scratch_dir(spark)
+    if len(todo) > 1:
+        inputs = with_joint_results(inputs, families, todo, folder)
+    for rule in todo:
         try:
             rows = []
             for family in families:
