@@ -1,4 +1,4 @@
-"""The store-day stream with bounded state, on till lines made up for the test."""
+"""The store-day streams, on till lines made up for the test."""
 
 import random
 from collections import defaultdict
@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.helpers import assert_same_rows, spark_rows
-from tillroll.streaming.baskets import STORE_DAY_PARTITIONS, store_day_sales_watermarked
+from tillroll.streaming.baskets import STORE_DAY_PARTITIONS, store_day_sales_stream, store_day_sales_watermarked
 
 SCHEMA = "country string, site_code string, basket_sales_date date, partition_time timestamp, final_amt_w_disc_wo_tax double"
 FIRST = datetime(2021, 1, 1)
@@ -67,3 +67,12 @@ def test_state_is_kept_in_few_partitions(spark, tmp_path, lines):
     finally:
         spark.conf.set(key, before)
     assert len([p for p in (tmp_path / "saved" / "state" / "0").iterdir() if p.name.isdigit()]) <= STORE_DAY_PARTITIONS
+
+
+def test_batches_read_only_what_the_totals_need(spark, tmp_path):
+    """The basket codes are made unreadable for the test: the feed is said to hold numbers there."""
+    lines = [("ES", "1", FIRST.date(), FIRST, 2.5, "ES_1"), ("ES", "1", FIRST.date(), FIRST, None, "ES_2")]
+    spark.createDataFrame(lines, f"{SCHEMA}, basket_unique_code string").coalesce(1).write.parquet(str(tmp_path / "feed" / "00"))
+    said = spark.createDataFrame([], f"{SCHEMA}, basket_unique_code double").schema
+    found = store_day_sales_stream(spark, f"{tmp_path}/feed/*/*.parquet", said, str(tmp_path / "out"), str(tmp_path / "saved"))
+    assert_same_rows(spark_rows(found), [("ES", "1", FIRST.date(), 2, 2.5)])
