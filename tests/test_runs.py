@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, spark_rows
 from tillroll.plans import runs
 from tillroll.plans.purchasing import product_margin
-from tillroll.rules import DEFAULT_COUNTRIES
-from tillroll.sources.sinks import FileSystem, previous_copy
+from tillroll.rules import DEFAULT_COUNTRIES, country
+from tillroll.sources.sinks import FileSystem, move_table, previous_copy
 from tillroll.sources.tables import Extract
 
 ROOT = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -139,3 +139,49 @@ def test_country_margin_is_that_of_its_own_markets(spark):
         joint = runs.joint_result("marge", runs.RunInputs(x), DEFAULT_COUNTRIES).where(F.col(runs.TABLE_COUNTRY) == rule.code)
         assert want.count() > 0
         assert_same_rows(spark_rows(joint.drop(runs.TABLE_COUNTRY)), spark_rows(want), rule.code)
+
+
+def test_basket_lines_of_all_countries_are_computed_once(spark, tmp_path, monkeypatch):
+    inputs, real, calls = runs.RunInputs(Extract(spark, ROOT)), runs.joint_result, []
+
+    def counted(family, inputs, rules):
+        calls.append((family, len(rules)))
+        return real(family, inputs, rules)
+
+    monkeypatch.setattr(runs, "joint_result", counted)
+    manifest = runs.country_run(inputs, str(tmp_path), "r1", ("nom_FMCG", "transaction")).collect()
+    assert calls == [("nom_FMCG", 6), ("transaction", 6)]
+    assert sorted(os.listdir(tmp_path)) == sorted(["_runs", *(r["table_name"] for r in manifest)])
+    for row in manifest:
+        got = spark.read.parquet(str(tmp_path / row["table_name"]))
+        want = runs.family_result(row["family"], inputs, country(row["country"]))
+        assert got.columns == want.columns and got.count() == row["row_count"]
+        assert_same_rows(spark_rows(got), spark_rows(want), row["table_name"])
+
+
+def test_unreadable_item_keys_stop_only_their_country(spark, tmp_path):
+    class Unreadable(Extract):
+        """Item keys without a product id in Hungary, made up for the test."""
+
+        def __call__(self, name):
+            df = super().__call__(name)
+            key = F.when(F.col("country") == "HU", "HU").otherwise(F.col("prd_item_unique_code")) if name == "f_basket_detail" else None
+            return df if key is None else df.withColumn("prd_item_unique_code", key)
+
+    with pytest.raises(RuntimeError, match="countries HU failed"):
+        runs.transaction_run(runs.RunInputs(Unreadable(spark, ROOT)), str(tmp_path), "r1")
+    assert sorted(r["country"] for r in runs.finished(spark, str(tmp_path), "r1").collect()) == ["ES", "FR", "PL", "PT", "RO"]
+    assert spark.read.parquet(str(tmp_path / "transaction_esp")).count() > 0
+
+
+def test_moved_table_keeps_one_older_version(spark, tmp_path):
+    path, written = str(tmp_path / "marge_esp"), str(tmp_path / "written")
+    assert not move_table(spark, written, path)
+    for n in (3, 4):
+        spark.range(n).write.parquet(written)
+        assert move_table(spark, written, path)
+        assert spark.read.parquet(path).count() == n
+    assert spark.read.parquet(previous_copy(path)).count() == 3
+    spark.range(5).write.parquet(written)
+    assert not move_table(spark, written, path)
+    assert [spark.read.parquet(p).count() for p in (path, previous_copy(path), written)] == [4, 3, 5]

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tillroll.rules import FAMILIES
 from tillroll.sources.sinks import FileSystem, join_path, write_single_file
 from tillroll.sources.tables import CATALOG_PREFIX
+from tillroll.workspace import at_once
 
 MARGIN_ONLY = ("marge",)
 ALL_FAMILIES = (*FAMILIES, "produits")
@@ -66,8 +67,8 @@ def export_tables(spark: SparkSession, catalog: str, dest: str,
     Returns the manifest (table_name, file_name, row_count).
     """
     fs = FileSystem(spark, dest)
-    rows = []
-    for name in select_tables(catalog_tables(spark, catalog), include, exclude):
+
+    def deliver(name: str) -> tuple[str, str, int]:
         table = result_table(spark, catalog, name)
         file_name = f"{name}.csv.gz"
         target = join_path(dest, file_name)
@@ -75,5 +76,7 @@ def export_tables(spark: SparkSession, catalog: str, dest: str,
             count = table.count()
         else:
             count = write_single_file(table, target, staging_path(dest, name))
-        rows.append((name, file_name, count))
+        return name, file_name, count
+
+    rows = at_once(spark, deliver, select_tables(catalog_tables(spark, catalog), include, exclude))
     return spark.createDataFrame(rows, EXPORT_SCHEMA)

@@ -1,9 +1,9 @@
 """Per-country runs: compute a result family for each country and replace its
 table ``<family>_<suffix>``.
 
-A run replaces the tables of one country after another.  Families whose inputs
-aren't split by country are computed once for all countries, so that a run reads and
-joins them once; the others are computed from each country's share of the inputs.
+A run computes each family once for all countries, so that it reads and joins the inputs
+once, and then replaces the tables of one country after another.  If a family can't be
+computed for all at once, each country computes its own rows.
 A failing country keeps its old table and does not stop the others.  Finished countries are recorded in
 a progress table, so a restarted run skips them and ends exactly as an
 uninterrupted one.
@@ -29,9 +29,9 @@ from tillroll.operators.stores import store_master, store_typology
 from tillroll.plans.purchasing import margin_of_products, margin_products
 from tillroll.rules import DEFAULT_COUNTRIES, DEFAULT_SINCE, FAMILIES, CountryRule, country
 from tillroll.schemas import SITE_COLUMNS, SIZE_COLUMNS, column_violations, violations
-from tillroll.sources.sinks import FileSystem, join_path, replace_table
+from tillroll.sources.sinks import FileSystem, join_path, move_table, replace_table
 from tillroll.sources.tables import Extract
-from tillroll.workspace import materialise, scratch_dir
+from tillroll.workspace import at_once, materialise
 
 log = logging.getLogger(__name__)
 
@@ -63,15 +63,18 @@ class SiteTables:
 @dataclass
 class RunInputs:
     """Everything a run reads: the extract, plus the site tables and store
-    size classes, which are kept apart from the sales extract, and the results
-    that :func:`with_joint_results` has computed."""
+    size classes, which are kept apart from the sales extract, the SKUs in scope
+    where they are written already, and the results that :func:`with_joint_results`
+    has computed, with the folder that holds them."""
     extract: Extract
     site_tables: SiteTables | None = None
     sizes: DataFrame | None = None
     since: str = DEFAULT_SINCE
     as_of: str | None = None
     site_since: str | None = None
+    scope: DataFrame | None = None
     joint: dict[str, DataFrame] = field(default_factory=dict)
+    joint_folder: str | None = None
 
 
 _SCOPE_TABLES = ("d_product_nomenclature_flat", "nom_sku_all")
@@ -104,13 +107,11 @@ def table_name(family: str, rule: CountryRule) -> str:
     return f"{family}_{rule.suffix}"
 
 
-# Families that one job computes for any number of countries.
-JOINT_FAMILIES = ("marge", "segmentation", "sites", "magasins_typologie")
 TABLE_COUNTRY = "table_country"
 
 
 def joint_result(family: str, inputs: RunInputs, rules: Iterable[CountryRule]) -> DataFrame:
-    """Rows of a joint family for the given countries, as their tables hold them, with
+    """Rows of a family for the given countries, as their tables hold them, with
     the code of the country whose table takes the row in ``table_country``."""
     x = inputs.extract
     rules = tuple(rules)
@@ -120,7 +121,14 @@ def joint_result(family: str, inputs: RunInputs, rules: Iterable[CountryRule]) -
                     for rule in rules]
         return margin_of_products(x.monthly_sales, functools.reduce(DataFrame.unionByName, products), inputs.since,
                                   apart=[TABLE_COUNTRY]).drop("country")
-    if family == "segmentation":
+    if family == "nom_FMCG":
+        rows, column = product_scope(x.d_product_nomenclature_flat, x.nom_sku_all, rules), "country"
+    elif family == "transaction":
+        scope = inputs.scope
+        if scope is None:
+            scope = product_scope(x.d_product_nomenclature_flat, x.nom_sku_all, rules)
+        rows, column = basket_lines(x.f_basket_detail, x.f_basket_header, x.d_basket_status, scope, rules, inputs.since), "country"
+    elif family == "segmentation":
         rows, column = customer_segments(x.d_customer_segmentation, inputs.since), "country"
     elif family == "sites":
         if inputs.site_tables is None:
@@ -138,38 +146,40 @@ def joint_result(family: str, inputs: RunInputs, rules: Iterable[CountryRule]) -
 
 def with_joint_results(inputs: RunInputs, families: Iterable[str], rules: Iterable[CountryRule],
                        folder: str) -> RunInputs:
-    """The inputs with the joint families of these countries computed and written to ``folder``.
+    """The inputs with the families of these countries computed and written to ``folder``.
 
     If a family can't be computed for all countries at once, it is left out, and each country
     computes its own rows, so that one country's failure stays its own.
     """
-    joint = {}
-    for family in families:
-        if family in JOINT_FAMILIES:
-            try:
-                joint[family] = materialise(joint_result(family, inputs, rules), join_path(folder, family), (TABLE_COUNTRY,))
-            except Exception as exc:
-                log.warning("%s is computed country by country, because all at once failed: %s", family, exc)
-    return dataclasses.replace(inputs, joint=joint)
+    def computed(family: str) -> DataFrame | None:
+        try:
+            return materialise(joint_result(family, inputs, rules), join_path(folder, family), (TABLE_COUNTRY,))
+        except Exception as exc:
+            log.warning("%s is computed country by country, because all at once failed: %s", family, exc)
+            return None
+
+    families = tuple(families)
+    results = zip(families, at_once(inputs.extract.spark, computed, families))
+    return dataclasses.replace(inputs, joint={f: df for f, df in results if df is not None}, joint_folder=folder)
 
 
 def family_result(family: str, inputs: RunInputs, rule: CountryRule,
                   scope: DataFrame | None = None) -> DataFrame:
     """One country's rows of a result family, as its table holds them."""
-    x = inputs.extract
-    if family == "nom_FMCG":
-        return product_scope(x.d_product_nomenclature_flat, x.nom_sku_all, (rule,)).drop("country")
-    if family == "transaction":
-        if scope is None:
-            scope = product_scope(x.d_product_nomenclature_flat, x.nom_sku_all, (rule,))
-        elif "country" not in scope.columns:
-            scope = scope.withColumn("country", F.lit(rule.code))
-        return basket_lines(x.f_basket_detail, x.f_basket_header, x.d_basket_status, scope,
-                            (rule,), inputs.since).drop("country")
+    if scope is not None:
+        inputs = dataclasses.replace(inputs, scope=scope if "country" in scope.columns
+                                     else scope.withColumn("country", F.lit(rule.code)))
     rows = inputs.joint[family] if family in inputs.joint else joint_result(family, inputs, (rule,))
     return rows.where(F.col(TABLE_COUNTRY) == rule.code).drop(TABLE_COUNTRY)
 
 
+def written_scope(spark: SparkSession, out_root: str, rules: Iterable[CountryRule]) -> DataFrame:
+    """The SKUs in scope, as the countries' ``nom_FMCG`` tables hold them."""
+    tables = [spark.read.parquet(join_path(out_root, table_name("nom_FMCG", rule)))
+              .select(F.lit(rule.code).alias("country"), "prd_sku_unique_code") for rule in rules]
+    return functools.reduce(DataFrame.unionByName, tables)
+
+
 def write_counted(df: DataFrame, path: str) -> int:
     """Replace a Parquet table and return the rows written, counted during the write.
 
@@ -183,8 +193,14 @@ def write_counted(df: DataFrame, path: str) -> int:
 def replace_family_table(inputs: RunInputs, out_root: str, family: str, rule: CountryRule,
                          scope: DataFrame | None = None) -> tuple[str, int]:
     name = table_name(family, rule)
-    rows = write_counted(family_result(family, inputs, rule, scope), join_path(out_root, name))
-    return name, rows
+    path = join_path(out_root, name)
+    df = family_result(family, inputs, rule, scope)
+    if family in inputs.joint:
+        # The country's rows have a folder of their own, which can become the table.
+        written = join_path(inputs.joint_folder, family, f"{TABLE_COUNTRY}={rule.code}")
+        if move_table(df.sparkSession, written, path):
+            return name, df.sparkSession.read.schema(df.schema).parquet(path).count()
+    return name, write_counted(df, path)
 
 
 def single_country_extract(inputs: RunInputs, out_root: str, family: str = "transaction",
@@ -234,8 +250,8 @@ def country_run(inputs: RunInputs, out_root: str, run: str,
 
     A country is recorded as finished once all its tables are written; a
     restart of the same ``run`` skips finished countries.  With
-    ``scope_from_table`` the transaction family reads the country's
-    ``nom_FMCG`` table when the run has just written it.  A failing country
+    ``scope_from_table`` the transaction family reads the countries'
+    ``nom_FMCG`` tables when the run has just written them.  A failing country
     does not stop the others; afterwards the run raises, naming the failed
     countries, unless ``on_error`` takes the failures.  Returns the manifest:
     one row per written table.
@@ -246,24 +262,33 @@ def country_run(inputs: RunInputs, out_root: str, run: str,
     done = {r["country"] for r in finished(spark, out_root, run).select("country").distinct().collect()}
     todo = [rule for rule in countries if rule.code not in done]
     failed: list[str] = []
-    folder = scratch_dir(spark)
-    if len(todo) > 1:
-        inputs = with_joint_results(inputs, families, todo, folder)
-    for rule in todo:
-        try:
-            rows = []
-            for family in families:
-                scope = None
-                if family == "transaction" and scope_from_table and "nom_FMCG" in families:
-                    scope = spark.read.parquet(join_path(out_root, table_name("nom_FMCG", rule)))
-                name, n = replace_family_table(inputs, out_root, family, rule, scope)
-                rows.append((family, rule.code, name, n))
-            _record(spark, out_root, run, rows)
-        except Exception as exc:
-            log.warning("country %s failed: %s", rule.code, exc)
-            failed.append(rule.code)
-            if on_error is not None:
-                on_error(rule, exc)
+    rows: dict[str, list[tuple]] = {rule.code: [] for rule in todo}
+    # Transactions come last, because they read the scope tables.
+    steps = [step for step in ([f for f in families if f != "transaction"],
+                               [f for f in families if f == "transaction"]) if step]
+    # Beside the tables, so that results can be moved to them.
+    folder = join_path(out_root, f"_joint-{uuid.uuid4().hex[:12]}")
+    try:
+        for step in steps:
+            left = [rule for rule in todo if rule.code not in failed]
+            if left and "transaction" in step and scope_from_table and "nom_FMCG" in families:
+                inputs = dataclasses.replace(inputs, scope=written_scope(spark, out_root, left))
+            if len(left) > 1:
+                inputs = with_joint_results(inputs, step, left, folder)
+            for rule in left:
+                try:
+                    for family in step:
+                        name, n = replace_family_table(inputs, out_root, family, rule)
+                        rows[rule.code].append((family, rule.code, name, n))
+                    if step is steps[-1]:
+                        _record(spark, out_root, run, rows[rule.code])
+                except Exception as exc:
+                    log.warning("country %s failed: %s", rule.code, exc)
+                    failed.append(rule.code)
+                    if on_error is not None:
+                        on_error(rule, exc)
+    finally:
+        FileSystem(spark, folder).delete(folder)
     if failed and on_error is None:
         raise RuntimeError(f"run {run!r}: countries {', '.join(failed)} failed; the others are "
                            "recorded, so a restart of the same run computes only these")

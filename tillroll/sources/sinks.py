@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import gzip
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -149,12 +149,36 @@ def replace_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) ->
     fails, the table is put back.  So the table is whole at any time, and however often
     it is replaced, it never takes more than twice its room.
     """
-    fs = FileSystem(df.sparkSession, path)
+    _replace(FileSystem(df.sparkSession, path), path,
+             lambda new: df.write.mode("overwrite").partitionBy(*partition_by).parquet(new))
+
+
+def move_table(spark: SparkSession, written: str, path: str) -> bool:
+    """Replace a Parquet table as :func:`replace_table` does, by the files of a folder that this
+    run has written on the same file system.
+
+    Nothing is done, and the answer is False, if there is no such folder (no rows were written)
+    or if an older version is in the way, which only a write replaces.
+    """
+    fs = FileSystem(spark, path)
+    if not fs.exists(written) or fs.exists(previous_copy(path)):
+        return False
+
+    def moved(new: str) -> None:
+        if not fs.rename(written, new):
+            raise OSError(f"cannot rename {written} to {new}")
+
+    _replace(fs, path, moved)
+    return True
+
+
+def _replace(fs: FileSystem, path: str, put: Callable[[str], None]) -> None:
+    """``put`` brings the new version to the folder it is given, which then changes places with the table."""
     new = previous_copy(path)
     aside = f"{new}-{uuid.uuid4().hex[:12]}"
     own = not fs.exists(new)
     try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(new)
+        put(new)
         existed = fs.exists(path)
         if existed and not fs.rename(path, aside):
             raise OSError(f"cannot set {path} aside")
@@ -290,7 +314,7 @@ def write_single_file(df: DataFrame, target: str, staging: str | None = None) ->
     """
     spark = df.sparkSession
     staging = staging or f"{target}._staging"
-    seen = Observation("export_rows")
+    seen = Observation(f"export_{uuid.uuid4().hex[:12]}")
     write_shards(df.observe(seen, F.count(F.lit(1)).alias("rows")), staging)
     rows = int(seen.get["rows"])
     assemble_single_file(spark, staging, target, df.columns)
