erase_customers: rewrite countries one by one, without a sort that spills

Symptom: Erasing customers spilled to disk while the cleaned transaction table was written.
Evidence: At 50 times sf0.1 with a 3 GB heap, the sort by country before the partitioned write spilled 161 of 357 MB; the rows were shuffled twice, and the requests were computed again for every table.
Fix: Each country is staged and published on its own, so that its rows need neither a shuffle nor a sort, and the requested clients are written once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 685 -> 727 s, shuffle 3.51 -> 2.04 GB, spill 0.20 -> 0.00 GB, read 2.24 -> 2.08 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 940 -> 856 MB; at 6 GB of input CPU 3030 -> 2949 s, shuffle 21.24 -> 17.83 GB, spill 1.29 -> 0.24 GB, read 16.00 -> 15.12 GB, longest task 75 -> 15 s, peak JVM execution memory of a task 1108 -> 940 MB; with hot keys, at 1 GB of input CPU 756 -> 753 s, shuffle 3.17 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.89 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 856 -> 856 MB.

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import pseudonymise
 from tillroll.rules import ANONYMOUS_CLIENT
-from tillroll.sources.sinks import FileSystem, clear_partitions, previous_copy, publish_staged, stage_rows
+from tillroll.sources.sinks import FileSystem, clear_partitions, join_path, previous_copy, publish_staged, stage_rows
+from tillroll.workspace import materialise, scratch_dir
 
 
 def requested_clients(people: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def requested_clients(people: DataFrame) -> DataFrame:
 
 
 def _countries(rows: DataFrame) -> list[str]:
-    return [r.country for r in rows.select("country").distinct().collect()]
+    return sorted(r.country for r in rows.select("country").distinct().collect() if r.country is not None)
 
 
 def _versions(df: DataFrame, path: str) -> Iterator[tuple[DataFrame, str]]:
@@ -31,24 +32,24 @@ def _versions(df: DataFrame, path: str) -> Iterator[tuple[DataFrame, str]]:
 
 
 def _anonymise_sales(transactions: DataFrame, path: str, clients: DataFrame) -> None:
-    sold = _countries(transactions.join(clients, "client_id", "left_semi"))
-    if sold:
-        known = clients.withColumn("_erased", F.lit(True))
-        client = F.when(F.col("_erased"), F.lit(ANONYMOUS_CLIENT)).otherwise(F.col("client_id"))
-        cleaned = (transactions.where(F.col("country").isin(sold)).join(known, "client_id", "left")
+    known = clients.withColumn("_erased", F.lit(True))
+    client = F.when(F.col("_erased"), F.lit(ANONYMOUS_CLIENT)).otherwise(F.col("client_id"))
+    for country in _countries(transactions.join(clients, "client_id", "left_semi")):
+        cleaned = (transactions.where(F.col("country") == country).join(known, "client_id", "left")
                    .withColumn("client_id", client).select(*transactions.columns))
         staging, staged = stage_rows(cleaned, path)
-        publish_staged(staged, staging, path, ["country"])
+        publish_staged(staged, staging, path, ["country"], only=(country,))
 
 
 def _remove_memberships(segments: DataFrame, path: str, clients: DataFrame) -> None:
-    member = _countries(segments.join(clients, "client_id", "left_semi"))
-    if member:
-        left = segments.where(F.col("country").isin(member)).join(clients, "client_id", "left_anti").select(*segments.columns)
+    emptied = []
+    for country in _countries(segments.join(clients, "client_id", "left_semi")):
+        left = segments.where(F.col("country") == country).join(clients, "client_id", "left_anti").select(*segments.columns)
         staging, staged = stage_rows(left, path)
-        emptied = set(member) - set(_countries(staged))
-        publish_staged(staged, staging, path, ["country"])
-        clear_partitions(segments.sparkSession, path, segments, ["country"], [(c,) for c in sorted(emptied)])
+        if not _countries(staged):
+            emptied.append((country,))
+        publish_staged(staged, staging, path, ["country"], only=(country,))
+    clear_partitions(segments.sparkSession, path, segments, ["country"], emptied)
 
 
 def erase_customers(transactions: DataFrame, transaction_path: str, segments: DataFrame, segment_path: str,
@@ -59,8 +60,11 @@ def erase_customers(transactions: DataFrame, transaction_path: str, segments: Da
     A requested customer's sales stay, as anonymous ones, so no sales figure changes.  The
     customer's segment memberships are removed.  Only countries that know a
     requested customer are rewritten, so running it again changes nothing.
+    Countries are rewritten one by one, which needs no sort by country.
     """
-    clients = requested_clients(people)
+    spark = transactions.sparkSession
+    # Every table and country needs the requested clients, so they are written once.
+    clients = materialise(requested_clients(people), join_path(scratch_dir(spark), "clients"))
     for table, path in _versions(transactions, transaction_path):
         _anonymise_sales(table, path, clients)
     for table, path in _versions(segments, segment_path):

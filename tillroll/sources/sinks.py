@@ -263,14 +263,21 @@ def stage_rows(df: DataFrame, path: str) -> tuple[str, DataFrame]:
     return staging, df.sparkSession.read.parquet(staging)
 
 
-def publish_staged(staged: DataFrame, staging: str, path: str, columns: list[str]) -> None:
+def publish_staged(staged: DataFrame, staging: str, path: str, columns: list[str],
+                   only: tuple | None = None) -> None:
     """Replace the partitions the staged rows fall in, then remove the staging
     folder made by :func:`stage_rows`.
 
     Rows are rebalanced on the partition columns first, so each partition is
     written by few tasks (few files) while adaptive execution still splits a
-    hot partition across several tasks."""
-    (staged.hint("rebalance", *columns).write.mode("overwrite")
+    hot partition across several tasks.  If all rows fall in one partition, its
+    values can be given as ``only``: Spark then writes the rows as they come, without
+    a shuffle and without a sort by partition, which would hold a task's rows in memory or spill them."""
+    if only:
+        rows = staged.withColumns({c: F.lit(value).cast(staged.schema[c].dataType) for c, value in zip(columns, only)})
+    else:
+        rows = staged.hint("rebalance", *columns)
+    (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
     FileSystem(staged.sparkSession, staging).delete(staging)
 
