@@ -64,3 +64,27 @@ def test_rows_of_few_baskets_are_found_before_the_shuffle(spark, tmp_path, monke
     assert_same_rows(spark_rows(found.select("id")), want)
     monkeypatch.setattr(I, "is_small", lambda df: False)
     assert_same_rows(spark_rows(I.rows_of_baskets(lines, keys).select("id")), want)
+
+
+def test_headers_of_touched_baskets_are_searched_once(spark, tmp_path):
+    """Feeds made up for the test: one header comes twice, one has no country, and one basket loses its status and so its day."""
+    table = str(tmp_path / "transaction")
+    scope = spark.createDataFrame([("ES", "ES_E_-1_S1_d")], "country string, prd_sku_unique_code string")
+    detail = spark.createDataFrame([("ES", b, "ES_a_b_1_c", "ES_E_-1_S1_d", "st", 2.0, 3.0, 1.0, None, t(1)) for b in ("b1", "b2")], DETAIL)
+    header = spark.createDataFrame([("ES", "b1", None, date(2021, 3, 1), t(1), t(1))] * 2 + [
+        ("ES", "b2", "p2", date(2021, 3, 2), t(1), t(1)), (None, "b2", "p2", date(2021, 3, 3), t(1), t(1))], HEADER)
+    searched = spark.sparkContext.accumulator(0)
+
+    @F.udf("date")
+    def counted(day):
+        searched.add(1)
+        return day
+
+    for code in ("1", "0"):
+        status = spark.createDataFrame([("ES", "b1", "1", "ok"), ("ES", "b2", code, "ok")], STATUS)
+        before = searched.value
+        loaded = header.withColumn("basket_sales_date", counted("basket_sales_date"))
+        I.merge_basket_increment(table, detail, loaded, detail, header, status, scope)
+        assert searched.value - before <= header.count()
+        assert_same_rows(spark_rows(I.read_lines_table(spark, table)),
+                         spark_rows(basket_lines(detail, header, status, scope).select(*LINE_COLUMNS)))

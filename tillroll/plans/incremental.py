@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,6 +70,14 @@ def rows_of_baskets(rows: DataFrame, baskets: DataFrame) -> DataFrame:
     return rows.join(baskets, list(BASKET_KEY), "left_semi")
 
 
+def _lines_of_days(lines: DataFrame, days: list[Row]) -> DataFrame:
+    """The lines of the given (country, day) partitions; no other partition is read."""
+    wanted = lines.sparkSession.createDataFrame(days, "country string, transaction_date date")
+    return (lines.where(F.col("country").isin(sorted({r[0] for r in days}))
+                        & F.col("transaction_date").isin(sorted({r[1] for r in days})))
+            .join(wanted, LINE_PARTITIONS, "left_semi"))
+
+
 def merge_basket_increment(table: str, loaded_detail: DataFrame, loaded_header: DataFrame,
                            new_detail: DataFrame, new_header: DataFrame, status: DataFrame,
                            scope: DataFrame, countries: Iterable[CountryRule] = DEFAULT_COUNTRIES,
@@ -79,11 +87,12 @@ def merge_basket_increment(table: str, loaded_detail: DataFrame, loaded_header:
     ``loaded_*`` hold every row loaded so far, the increment included.
     """
     spark = loaded_detail.sparkSession
-    # Several steps need the touched baskets, so they are written once.
+    # Several steps need the touched baskets and their headers, so they are written once.
+    folder = scratch_dir(spark)
     keys = materialise(touched_baskets(new_detail, new_header).withColumn("_hash", F.xxhash64(*BASKET_KEY)),
-                       join_path(scratch_dir(spark), "touched"))
+                       join_path(folder, "touched"))
     touched = keys.drop("_hash")
-    header = rows_of_baskets(loaded_header, keys)
+    header = materialise(rows_of_baskets(loaded_header, keys), join_path(folder, "headers"))
     fresh = basket_lines(rows_of_baskets(loaded_detail, keys), header, status, scope, countries, since)
     if not _exists(spark, table):
         fresh.write.partitionBy(*LINE_PARTITIONS).parquet(table)
@@ -95,21 +104,19 @@ def merge_basket_increment(table: str, loaded_detail: DataFrame, loaded_header:
                 .distinct().collect())
     if not day_rows:
         return
-    days = spark.createDataFrame(day_rows, "country string, transaction_date date")
-    current = (read_lines_table(spark, table)
-               .where(F.col("country").isin(sorted({r[0] for r in day_rows}))
-                      & F.col("transaction_date").isin(sorted({r[1] for r in day_rows})))
-               .join(days, LINE_PARTITIONS, "left_semi"))
+    current = _lines_of_days(read_lines_table(spark, table), day_rows)
     baskets = touched.withColumnRenamed("basket_unique_code", "transaction_id")
-    old_days = (current.join(baskets, ["country", "transaction_id"], "left_semi")
-                .select(*LINE_PARTITIONS).distinct())
     kept = current.join(baskets, ["country", "transaction_id"], "left_anti")
     staging, merged = stage_rows(kept.unionByName(fresh), table)
-    # Days left with no line at all (few: only days a touched basket left).
-    emptied = [tuple(r) for r in old_days.join(merged.select(*LINE_PARTITIONS).distinct(),
-                                               LINE_PARTITIONS, "left_anti").collect()]
+    # Days left with no line at all (few: only days a touched basket left).  Only days that
+    # get no rows now can be such days, so no other day is read again.
+    filled = {tuple(r) for r in merged.select(*LINE_PARTITIONS).distinct().collect()}
+    unfilled = [r for r in day_rows if tuple(r) not in filled]
+    emptied = []
+    if unfilled:
+        emptied = [tuple(r) for r in _lines_of_days(current, unfilled).select(*LINE_PARTITIONS).distinct().collect()]
     publish_staged(merged, staging, table, LINE_PARTITIONS)
-    clear_partitions(spark, table, read_lines_table(spark, table), LINE_PARTITIONS, emptied)
+    clear_partitions(spark, table, current, LINE_PARTITIONS, emptied)
 
 
 def upsert_margin_months(table: str, loaded_sales: DataFrame, months: Iterable[int],
